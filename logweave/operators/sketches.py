@@ -1,0 +1,59 @@
+"""One-pass frequency summaries with bounded error.
+
+Misra-Gries summaries are mergeable: a summary of ``k`` counters over ``m``
+rows under-counts every value by at most ``m / (k + 1)``, and adding the
+summaries of disjoint parts under-counts by at most ``n / (k + 1)`` over all
+``n`` rows. Each task summarises its own rows; only ``k`` counters per task
+are shuffled, whatever the number of distinct values.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _summary_fn(col: str, counters: int):
+    def summarize(batches):
+        counts: pd.Series | None = None
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            vc = batch[col].value_counts(dropna=True)
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        if counts is None or rows == 0:
+            return
+        counts = counts.sort_values(ascending=False)
+        cut = counts.iloc[counters] if len(counts) > counters else 0
+        kept = counts.iloc[:counters] - cut
+        kept = kept[kept > 0]
+        out = pd.DataFrame({col: kept.index.astype(object), "count": kept.values.astype("int64"), "rows": 0})
+        total = pd.DataFrame({col: [None], "count": [0], "rows": [rows]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, error: float = 0.0025) -> DataFrame:
+    """Values with at least ``support`` of all rows, estimated in one pass.
+
+    Returns ``col`` and ``count_est`` with ``f - error * n <= count_est <= f``.
+    Every value with frequency ``>= support * n`` is returned, and none below
+    ``(support - error) * n``.
+    """
+    counters = int(math.ceil(1.0 / error)) - 1
+    schema = T.StructType(
+        [T.StructField(col, T.StringType()), T.StructField("count", T.LongType()), T.StructField("rows", T.LongType())]
+    )
+    summaries = df.select(col).mapInPandas(_summary_fn(col, counters), schema)
+    # The merged summaries hold at most ``counters`` rows per task plus one
+    # row-count row per task; they are kept so that the total and the
+    # candidates come from the single pass over the data.
+    merged = summaries.groupBy(col).agg(F.sum("count").alias("count_est"), F.sum("rows").alias("rows")).persist()
+    n = merged.agg(F.sum("rows")).first()[0] or 0
+    threshold = (support - error) * n
+    return merged.filter(F.col(col).isNotNull() & (F.col("count_est") >= F.lit(threshold))).select(col, "count_est")
