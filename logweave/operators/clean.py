@@ -128,25 +128,19 @@ def classify_lines(
     col: str = "value",
     keep: Sequence[str] = (),
     lenient: bool = False,
-    with_time: bool = False,
 ) -> DataFrame:
-    """Every line once, with its ``reasons``, the raw text and the converted record.
+    """Every line once: ``keep`` columns, ``raw``, the seven parsed text fields and ``reasons``.
 
-    The converted columns are NULL for rejected rows. Split with
-    :func:`clean_part` and :func:`rejected_part`; both read the same parse.
+    Split with :func:`clean_part` (converted records) and
+    :func:`rejected_part`; both read the same single parse.
     """
     parsed = parse_logs(raw, col=col, keep=keep, lenient=lenient, raw_alias="raw")
-    checked = with_reasons(parsed)
-    ok = F.size("reasons") == 0
-    names = list(FIELDS) + (["event_time", "log_date"] if with_time else [])
-    cols = [F.when(ok, c).alias(name) for c, name in zip(normalized_columns(with_time), names)]
-    return checked.select(*keep, "raw", "reasons", *cols)
+    return with_reasons(parsed).select(*keep, "raw", *FIELDS, "reasons")
 
 
 def clean_part(classified: DataFrame, keep: Sequence[str] = (), with_time: bool = False) -> DataFrame:
-    """The clean records of :func:`classify_lines`."""
-    names = list(FIELDS) + (["event_time", "log_date"] if with_time else [])
-    return classified.filter(F.size("reasons") == 0).select(*keep, *names)
+    """The clean, converted records of :func:`classify_lines`."""
+    return classified.filter(F.size("reasons") == 0).select(*keep, *normalized_columns(with_time))
 
 
 def rejected_part(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

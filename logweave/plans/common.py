@@ -20,6 +20,6 @@ def clean_with_time(spark: SparkSession, folder: str, keep: Sequence[str] = ("li
     return clean_logs(tables.access_lines(spark, folder), keep=keep, with_time=True)
 
 
-def classified(spark: SparkSession, folder: str, keep: Sequence[str] = ("line_id",), with_time: bool = False) -> DataFrame:
-    """Every access line once, with ``raw``, ``reasons`` and the converted record."""
-    return classify_lines(tables.access_lines(spark, folder), keep=keep, with_time=with_time)
+def classified(spark: SparkSession, folder: str, keep: Sequence[str] = ("line_id",)) -> DataFrame:
+    """Every access line once, with ``raw``, the parsed text fields and ``reasons``."""
+    return classify_lines(tables.access_lines(spark, folder), keep=keep)
