@@ -18,6 +18,10 @@ TIMESTAMP_PATTERN = r"\[(\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} -\d{4})]"
 REQUEST_PATTERN = r'"(\S+)\s(\S+)\s*(\S*)"'
 STATUS_PATTERN = r"\s(\d{3})\s"
 CONTENT_SIZE_PATTERN = r"(\d+)$"
+# The same match written so that the engine backtracks once from the end of
+# the line instead of retrying every digit run from every start position
+# (the unanchored form costs several times more per line).
+CONTENT_SIZE_ANCHORED = r"(?s)^(?:.*\D)?(\d+)$"
 
 # Lenient variants: any leading token as host, an offset of either sign.
 LENIENT_HOST_PATTERN = r"^(\S+)"
@@ -63,8 +67,8 @@ def extract_status(line: Column | str) -> Column:
 
 
 def extract_content_size(line: Column | str) -> Column:
-    """The digits that end the line."""
-    return F.regexp_extract(_col(line), CONTENT_SIZE_PATTERN, 1)
+    """The digits that end the line (the match of ``CONTENT_SIZE_PATTERN``)."""
+    return F.regexp_extract(_col(line), CONTENT_SIZE_ANCHORED, 1)
 
 
 def extract_utc_offset(line: Column | str) -> Column:

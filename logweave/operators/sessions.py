@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.operators.stage import materialize
+
 
 def mark_session_starts(
     rows: DataFrame,
@@ -44,8 +46,9 @@ def mark_session_starts(
     earlier bucket.
     """
     micros = F.unix_micros(F.col(time_col))
+    extra = [c for c in rows.columns if c not in (key, time_col, tie, *carry)]
     base = rows.select(
-        key, time_col, tie, *carry,
+        key, time_col, tie, *carry, *extra,
         F.floor(F.unix_seconds(F.col(time_col)) / bucket_seconds).alias("bucket"),
         F.lit(False).alias("_marker"),
     )
@@ -60,11 +63,12 @@ def mark_session_starts(
             F.col(f"_p.{time_col}").alias(time_col),
             F.col(f"_p.{tie}").alias(tie),
             *[F.col(f"_p.{c}").alias(c) for c in carry],
+            *[F.lit(None).alias(c) for c in extra],
             "bucket",
             F.lit(True).alias("_marker"),
         )
     )
-    both = base.unionByName(markers)
+    both = base.unionByName(markers, allowMissingColumns=True)
     w = Window.partitionBy(key, "bucket").orderBy(F.col(time_col), F.col(tie), F.col("_marker").desc())
     prev_micros = F.lag(micros).over(w)
     flagged = both.select(
@@ -81,14 +85,6 @@ def mark_session_starts(
     return counted.filter(~F.col("_marker")).drop("_marker")
 
 
-def stitch_partials(marked: DataFrame, key: str = "host", time_col: str = "event_time") -> DataFrame:
-    """Map every (key, bucket, local_session) to the start time of its whole session."""
-    partials = marked.groupBy(key, "bucket", "local_session").agg(F.min(time_col).alias("_start"))
-    opens = F.when(F.col("local_session") > 0, F.col("_start"))
-    w = Window.partitionBy(key).orderBy("bucket", "local_session").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return partials.select(key, "bucket", "local_session", F.last(opens, ignorenulls=True).over(w).alias("session_start"))
-
-
 def sessions(
     logs: DataFrame,
     key: str = "host",
@@ -99,37 +95,34 @@ def sessions(
 ) -> DataFrame:
     """One row per session: key, session_start, session_end, requests, bytes, endpoints.
 
-    ``endpoints`` counts distinct endpoint strings: (key, partial, endpoint)
-    triples are made distinct before being mapped to their session, so a long
-    session of a busy key costs one row per distinct endpoint, not per request.
+    The marked rows are reduced once to one row per (key, bucket, partial
+    session, endpoint); session boundaries and all statistics, including the
+    distinct endpoint count, come from that table. A long session of a busy
+    key therefore costs one row per distinct endpoint and bucket, not one per
+    request.
     """
-    marked = mark_session_starts(
-        logs.select(key, time_col, tie, "endpoint", "content_size"),
-        key, time_col, tie, carry=("endpoint", "content_size"),
-        gap_seconds=gap_seconds, bucket_seconds=bucket_seconds,
-    )
-    ids = stitch_partials(marked, key, time_col)
+    slim = materialize(logs.select(key, time_col, tie, "endpoint", "content_size"), "sessions-input")
+    marked = mark_session_starts(slim, key, time_col, tie, carry=(), gap_seconds=gap_seconds,
+                                 bucket_seconds=bucket_seconds)
     part_key = [key, "bucket", "local_session"]
-    partial_stats = marked.groupBy(*part_key).agg(
-        F.max(time_col).alias("_end"), F.count(F.lit(1)).alias("_n"), F.sum("content_size").alias("_bytes")
-    )
-    stats = (
-        partial_stats.join(ids, part_key)
-        .groupBy(key, "session_start")
-        .agg(
-            F.max("_end").alias("session_end"),
-            F.sum("_n").alias("requests"),
-            F.sum("_bytes").alias("bytes"),
-        )
+    per_endpoint = marked.groupBy(*part_key, "endpoint").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("content_size").alias("_bytes"),
+        F.min(time_col).alias("_start"),
+        F.max(time_col).alias("_end"),
     )
-    endpoints = (
-        marked.select(*part_key, "endpoint").distinct()
-        .join(ids, part_key)
-        .groupBy(key, "session_start")
-        .agg(F.count_distinct("endpoint").alias("endpoints"))
+    partials = per_endpoint.groupBy(*part_key).agg(F.min("_start").alias("_start"))
+    opens = F.when(F.col("local_session") > 0, F.col("_start"))
+    w = Window.partitionBy(key).orderBy("bucket", "local_session").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ids = partials.select(*part_key, F.last(opens, ignorenulls=True).over(w).alias("session_start"))
+    per_session_endpoint = per_endpoint.join(ids, part_key).groupBy(key, "session_start", "endpoint").agg(
+        F.sum("_n").alias("_n"), F.sum("_bytes").alias("_bytes"), F.max("_end").alias("_end")
     )
-    return stats.join(endpoints, [key, "session_start"]).select(
-        key, "session_start", "session_end", F.col("requests").cast("bigint").alias("requests"), "bytes", "endpoints"
+    return per_session_endpoint.groupBy(key, "session_start").agg(
+        F.max("_end").alias("session_end"),
+        F.sum("_n").cast("bigint").alias("requests"),
+        F.sum("_bytes").alias("bytes"),
+        F.count(F.lit(1)).alias("endpoints"),
     )
 
 
@@ -142,8 +135,9 @@ def transitions(
     bucket_seconds: int = 3600,
 ) -> DataFrame:
     """Counts of consecutive (from_endpoint, to_endpoint) pairs within sessions."""
+    slim = materialize(logs.select(key, time_col, tie, "endpoint"), "transitions-input")
     marked = mark_session_starts(
-        logs.select(key, time_col, tie, "endpoint"), key, time_col, tie, carry=("endpoint",),
+        slim, key, time_col, tie, carry=("endpoint",),
         gap_seconds=gap_seconds, bucket_seconds=bucket_seconds,
     )
     pairs = marked.filter(~F.col("new_session")).select(

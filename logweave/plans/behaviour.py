@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators import sessions as SE
 from logweave.operators.sketches import heavy_hitters
+from logweave.operators.stage import materialize
 from logweave.operators.walk import stationary_rank
 from logweave.plans.common import clean_with_time
 
@@ -47,7 +48,8 @@ def late_lines_report(spark: SparkSession, folder: str, late_seconds: int = 3600
     added as a marker row.
     """
     clean = clean_with_time(spark, folder, keep=("line_id", "file_name", "line_no"))
-    rows = clean.select(
+    slim = materialize(clean.select("line_id", "file_name", "line_no", "event_time"), "late-lines-input")
+    rows = slim.select(
         "line_id", "file_name", "line_no", "event_time",
         F.floor(F.col("line_no") / LATE_CHUNK_LINES).alias("chunk"), F.lit(False).alias("_marker"),
     )

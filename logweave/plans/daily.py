@@ -39,17 +39,15 @@ def requests_per_host_per_day(spark: SparkSession, folder: str) -> DataFrame:
 def new_hosts_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Hosts seen for the first time on each written date (0 on days with none).
 
-    First days come from one aggregation per host; the day list is the
-    distinct dates of the same per-host, per-day aggregate, so the input is
-    read and shuffled once.
+    One chain over the per-(host, day) aggregate: each host's first day is a
+    window minimum over its own days (at most one row per day of the span, so
+    even the busiest host is a small partition), then every day counts the
+    hosts whose first day it is. Days without new hosts keep their row.
     """
-    host_days = clean_with_time(spark, folder).groupBy("host", "log_date").agg(F.lit(1).alias("one")).select("host", "log_date")
-    firsts = host_days.groupBy("host").agg(F.min("log_date").alias("log_date"))
-    new = firsts.groupBy("log_date").agg(F.count(F.lit(1)).alias("new_hosts"))
-    days = host_days.select("log_date").distinct()
-    return days.join(new, "log_date", "left").select(
-        "log_date", F.coalesce(F.col("new_hosts"), F.lit(0)).cast("bigint").alias("new_hosts")
-    )
+    host_days = clean_with_time(spark, folder).groupBy("host", "log_date").agg(F.count(F.lit(1)).alias("_n"))
+    first = F.min("log_date").over(Window.partitionBy("host"))
+    flagged = host_days.select("log_date", (F.col("log_date") == first).alias("_first"))
+    return flagged.groupBy("log_date").agg(F.count_if("_first").cast("bigint").alias("new_hosts"))
 
 
 def status_mix_per_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,11 +36,11 @@ log = logging.getLogger(__name__)
 
 
 def _lines(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
-    return stream_table(spark, folder, "access_lines", S.ACCESS_LINES, max_files)
+    return stream_table(spark, folder, "access_lines", S.ACCESS_LINES, max_files, spark.sparkContext.defaultParallelism)
 
 
 def _messages(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
-    return stream_table(spark, folder, "topic_messages", S.TOPIC_ENVELOPE, max_files)
+    return stream_table(spark, folder, "topic_messages", S.TOPIC_ENVELOPE, max_files, spark.sparkContext.defaultParallelism)
 
 
 def _complete_result(stream: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:

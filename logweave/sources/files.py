@@ -50,9 +50,16 @@ def stream_table(
     name: str,
     schema: T.StructType,
     max_files: int | None = None,
+    spread_to: int | None = None,
 ) -> DataFrame:
-    """New Parquet files of table ``name`` (``<name>.parquet`` or ``<name>*.parquet``) in ``folder`` as a stream."""
+    """New Parquet files of table ``name`` (``<name>.parquet`` or ``<name>*.parquet``) in ``folder`` as a stream.
+
+    ``spread_to`` redistributes each micro-batch round-robin over that many
+    partitions, for landing folders of few large files that a micro-batch
+    would otherwise read with one task per file.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    df = reader.parquet(folder)
+    return df.repartition(spread_to) if spread_to else df
