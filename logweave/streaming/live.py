@@ -11,9 +11,10 @@ from logweave.operators import traffic as TR
 def live_traffic(clean: DataFrame, interval: str = "1 hour", delay: str = "2 hours") -> DataFrame:
     """Requests and bytes per event-time window, with a watermark of ``delay``.
 
-    In complete output mode the whole table is re-emitted each batch and no
-    late row is dropped; in append mode each window is emitted once, after the
-    watermark passes its end, and rows behind the watermark are ignored.
+    In complete output mode the whole table is re-emitted each batch and
+    state is kept for every window, so no late row is dropped. In append
+    mode each window is emitted once, after the watermark passes its end,
+    rows behind the watermark are ignored and closed windows leave the state.
     """
     agg = clean.withWatermark("event_time", delay).groupBy(F.window("event_time", interval).alias("w")).agg(
         *TR.requests_and_bytes()

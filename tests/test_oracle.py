@@ -59,6 +59,8 @@ JOBS = {
     "top_endpoints_per_day": daily.top_endpoints_per_day,
     "daily_bytes_running_total": daily.daily_bytes_running_total,
     "late_lines_report": behaviour.late_lines_report,
+    "host_sessions": behaviour.host_sessions,
+    "endpoint_transitions": behaviour.endpoint_transitions,
     "decode_topic_lines": topic.decode_topic_lines,
     "decode_chat_messages": topic.decode_chat_messages,
     "topic_logs_to_console": topic.topic_logs_to_console,
@@ -73,9 +75,13 @@ JOBS = {
 }
 # Jobs whose stream form must equal the batch SQL too.
 STREAM_JOBS = {
-    "live_traffic_per_hour": (live.live_traffic_per_hour, "traffic_per_hour"),
-    "stream_logs_to_table": (live.stream_logs_to_table, "clean_logs_by_date"),
+    "live_traffic_per_hour": (live.live_traffic_per_hour, "live_traffic_per_hour"),
+    "stream_logs_to_table": (live.stream_logs_to_table, "stream_logs_to_table"),
     "topic_logs_to_index_stream": (live.topic_logs_to_index, "topic_logs_to_index"),
+    "live_error_counts": (live.live_error_counts, "live_error_counts"),
+    "live_topic_status_counts": (live.live_topic_status_counts, "live_topic_status_counts"),
+    "live_quality_counts": (live.live_quality_counts, "live_quality_counts"),
+    "socket_logs_to_index": (live.socket_logs_to_index, "socket_logs_to_index"),
 }
 TABLES = ("access_lines", "topic_messages", "offset_commits", "file_log")
 
@@ -94,7 +100,8 @@ def folder(request, data_dir):
 
 
 def test_every_formulation_has_a_job():
-    missing = [n for n in available() if n not in JOBS and n not in ("traffic_summary_approx",
+    covered = set(JOBS) | {sql for _, sql in STREAM_JOBS.values()}
+    missing = [n for n in available() if n not in covered and n not in ("traffic_summary_approx",
                "publish_lines_to_topic", "encode_records_as_json")]
     assert not missing
 
