@@ -21,7 +21,12 @@ CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as headerless CSV files into ``path`` (fails if it exists)."""
+    """Write ``df`` as headerless CSV files into ``path`` (fails if it exists).
+
+    Quotes, commas, backslashes, blanks, line breaks and non-ASCII text
+    survive a round trip through :func:`read_csv`; an empty string and NULL
+    both read back as NULL.
+    """
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
