@@ -41,8 +41,13 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_line_end(line: Column | str) -> Column:
-    """The line without one final line terminator; NULL stays NULL."""
-    return F.regexp_replace(_col(line), FINAL_TERMINATOR, "")
+    """The line without one final line terminator; NULL stays NULL.
+
+    The regular expression only runs on lines that end in ``\r`` or ``\n``.
+    """
+    line = _col(line)
+    ends = line.endswith("\n") | line.endswith("\r")
+    return F.when(ends, F.regexp_replace(line, FINAL_TERMINATOR, "")).otherwise(line)
 
 
 def extract_host(line: Column | str, lenient: bool = False) -> Column:

@@ -1,10 +1,11 @@
 """Raw lines -> seven text fields.
 
-The extraction is one projection of regular-expression searches, wrapped in
-a one-row ``inline`` so that Catalyst keeps it as a single evaluation point:
-filters on the fields (completeness, conversion checks) are evaluated on the
-extracted values instead of being pushed below the projection, which would
-run every regular expression twice.
+The line terminator is removed once in a projection; the extraction is then
+one set of regular-expression searches wrapped in a one-row ``inline``, so
+that Catalyst keeps it as a single evaluation point: filters on the fields
+(completeness, conversion checks) are evaluated on the extracted values
+instead of being pushed below the projection, which would run every regular
+expression twice.
 """
 
 from __future__ import annotations
@@ -47,11 +48,9 @@ def parse_logs(
     (``'-'``) and a dash size (``'0'``) are accepted. ``raw_alias`` appends the
     stored line under that name.
     """
-    line = X.strip_line_end(F.col(col))
-    fields = _field_columns(line, lenient)
-    if raw_alias:
-        fields.append(F.col(col).alias(raw_alias))
-    return raw.select(*keep, F.inline(F.array(F.struct(*fields))))
+    stripped = raw.select(*keep, X.strip_line_end(F.col(col)).alias("_line"), *([F.col(col).alias(raw_alias)] if raw_alias else []))
+    fields = _field_columns(F.col("_line"), lenient)
+    return stripped.select(*keep, F.inline(F.array(F.struct(*fields))), *([raw_alias] if raw_alias else []))
 
 
 def parse_with_raw(raw: DataFrame, col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
