@@ -105,11 +105,16 @@ def sessions(
     marked = mark_session_starts(slim, key, time_col, tie, carry=(), gap_seconds=gap_seconds,
                                  bucket_seconds=bucket_seconds)
     part_key = [key, "bucket", "local_session"]
-    per_endpoint = marked.groupBy(*part_key, "endpoint").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("content_size").alias("_bytes"),
-        F.min(time_col).alias("_start"),
-        F.max(time_col).alias("_end"),
+    # Read twice below (session ids, then statistics): written once so the
+    # marking windows run once.
+    per_endpoint = materialize(
+        marked.groupBy(*part_key, "endpoint").agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum("content_size").alias("_bytes"),
+            F.min(time_col).alias("_start"),
+            F.max(time_col).alias("_end"),
+        ),
+        "sessions-partials",
     )
     partials = per_endpoint.groupBy(*part_key).agg(F.min("_start").alias("_start"))
     opens = F.when(F.col("local_session") > 0, F.col("_start"))
