@@ -27,6 +27,19 @@ def decode_messages(envelope: DataFrame) -> DataFrame:
     return envelope.select(*MESSAGE_KEY, M.decode_line("value").alias("line"))
 
 
+def encode_messages(df: DataFrame, cols: list[str] | str) -> DataFrame:
+    """Messages ready for a topic: ``key`` NULL and a UTF-8 JSON ``value``.
+
+    A single column name encodes each (non-NULL) line as a JSON string ending
+    in ``\n``; a list of names encodes each row as a JSON object.
+    """
+    if isinstance(cols, str):
+        body = df.filter(F.col(cols).isNotNull()).select(M.encode_line(cols).alias("value"))
+    else:
+        body = df.select(M.encode_record(*cols).alias("value"))
+    return body.select(F.lit(None).cast("binary").alias("key"), "value")
+
+
 def decode_chat(envelope: DataFrame) -> DataFrame:
     """Chat messages (JSON objects) sharing the topic, by their three-field schema."""
     objects = envelope.filter(M.payload_kind("value") == "chat_message")

@@ -9,12 +9,14 @@ from pyspark.sql import types as T
 from logweave.functions import extract as X
 from logweave.operators import clean as CL
 from logweave.operators import parse as P
+from logweave.operators.quality import quality_counts
 from logweave.plans.common import classified, clean_records, clean_with_time
 from logweave.schema import FIELDS
 from logweave.session import fresh_dir
 from logweave.sinks import files as FS
 from logweave.sinks.index import FolderIndex
 from logweave.sources import tables
+from logweave.sources.files import read_log_files
 
 KEY = ("line_id",)
 
@@ -76,31 +78,23 @@ def quarantine_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def audit_columns(parsed: DataFrame) -> DataFrame:
+    """The audit row of parsed lines, in one pass."""
+    counts = quality_counts(parsed)
+    return counts.select(
+        "total_lines", F.lit(1).cast("int").alias("raw_columns"), "complete_lines", "lines_with_nulls",
+        "lines_without_nulls", "clean_rows", "rejected_rows",
+    )
+
+
 def log_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Line, completeness, NULL, clean and rejected counts in one pass over the lines."""
-    lines = classified(spark, folder)
-    any_null = None
-    complete = None
-    for f in FIELDS:
-        n = F.col(f).isNull()
-        c = F.col(f).isNotNull() & (F.col(f) != "")
-        any_null = n if any_null is None else any_null | n
-        complete = c if complete is None else complete & c
-    clean = F.size("reasons") == 0
-    agg = lines.agg(
-        F.count(F.lit(1)).alias("total_lines"),
-        F.count_if(complete).alias("complete_lines"),
-        F.count_if(any_null).alias("lines_with_nulls"),
-        F.count_if(~any_null).alias("lines_without_nulls"),
-        F.count_if(clean).alias("clean_rows"),
-        F.count_if(~clean).alias("rejected_rows"),
-    )
-    return agg.select(
-        "total_lines",
-        F.lit(1).cast("int").alias("raw_columns"),
-        *[F.col(c).cast("bigint").alias(c) for c in
-          ("complete_lines", "lines_with_nulls", "lines_without_nulls", "clean_rows", "rejected_rows")],
-    )
+    return audit_columns(P.parse_logs(tables.access_lines(spark, folder)))
+
+
+def audit_log_files(spark: SparkSession, paths) -> DataFrame:
+    """The same audit over text log files named by paths or globs (gzip read transparently)."""
+    return audit_columns(P.parse_logs(read_log_files(spark, paths)))
 
 
 def rejection_reasons_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,18 +178,13 @@ def export_parsed_csv(spark: SparkSession, folder: str, path: str | None = None)
 def clean_logs_by_date(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Store clean records partitioned by written date, rejects quarantined beside them.
 
-    One parse feeds both outputs: the classified lines are written once to
-    ``<path>/_classified`` and split from there, so neither output re-reads the
-    raw lines. A rerun replaces both outputs. Returns the table read back.
+    One parse and one write: the table is ``<path>/outcome=clean`` (partitioned
+    by ``log_date``) and the quarantine ``<path>/outcome=rejected``. A rerun
+    replaces both. Returns the table read back.
     """
     path = path or fresh_dir(spark, "clean-by-date")
-    staged = f"{path}/_classified"
-    classified(spark, folder).write.mode("overwrite").parquet(staged)
-    lines = spark.read.parquet(staged)
-    names = list(FIELDS) + ["event_time", "log_date"]
-    FS.write_partitioned(CL.clean_part(lines, keep=KEY, with_time=True).select(*KEY, *names), f"{path}/table")
-    FS.write_quarantine(CL.rejected_part(lines, keep=KEY), f"{path}/quarantine")
-    return read_clean_table(spark, f"{path}/table")
+    table, _ = FS.write_outcomes(classified(spark, folder), path, keep=KEY)
+    return read_clean_table(spark, table)
 
 
 CLEAN_TABLE_SCHEMA = T.StructType(
@@ -230,16 +219,14 @@ def backfill_index_from_files(spark: SparkSession, folder: str, index_path: str
 
     Documents go to a :class:`FolderIndex` keyed by ``doc_id`` as batch 0, so
     running it again replaces the same batch; rejected lines go to
-    ``<index>/_quarantine``. Returns the index content.
+    ``<index>/_quarantine``. The two outputs live in different systems, so the
+    lines are parsed once per output rather than staged in between. Returns
+    the index content.
     """
     index_path = index_path or fresh_dir(spark, "backfill-index")
-    staged = f"{index_path}/_classified"
-    classified(spark, folder).write.mode("overwrite").parquet(staged)
-    lines = spark.read.parquet(staged)
-    docs = CL.clean_part(lines, keep=KEY).select(F.col("line_id").cast("string").alias("doc_id"), *FIELDS)
     index = FolderIndex(f"{index_path}/docs", id_col="doc_id")
-    index.write_batch(docs, 0)
-    FS.write_quarantine(CL.rejected_part(lines, keep=KEY), f"{index_path}/_quarantine")
+    index.write_batch(backfill_documents(spark, folder), 0)
+    FS.write_quarantine(rejected_lines(spark, folder), f"{index_path}/_quarantine")
     return index.read(spark)
 
 

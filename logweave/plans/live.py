@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from logweave import schema as S
 from logweave.operators import clean as CL
 from logweave.operators import topic as TP
+from logweave.operators.quality import quality_metrics
 from logweave.plans.cleaning import read_clean_table
 from logweave.schema import FIELDS
 from logweave.session import fresh_dir
@@ -111,39 +112,28 @@ def live_host_sessions(spark: SparkSession, folder: str, max_files: int | None =
 def live_quality_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Lines seen, complete, clean and rejected, counted while the clean stream is written.
 
-    Each micro-batch is parsed once; the counters are observed on the same
-    pass that writes the clean table and the quarantine, reported per batch
-    in ``batch_counts`` and summed into the one-row result.
+    Each micro-batch is parsed once: the counters are observed on the same
+    pass that writes the lines (clean and rejected apart, by ``outcome``),
+    logged per batch and summed into the one-row result.
     """
     base = fresh_dir(spark, "live-quality")
-    totals = {"total_lines": 0, "complete_lines": 0, "clean_rows": 0, "rejected_rows": 0}
-    batch_counts: list[dict] = []
-    complete = None
-    for f in FIELDS:
-        c = F.col(f).isNotNull() & (F.col(f) != "")
-        complete = c if complete is None else complete & c
+    names = ("total_lines", "complete_lines", "clean_rows", "rejected_rows")
+    totals = dict.fromkeys(names, 0)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         obs = Observation(f"quality_{batch_id}")
-        classified = CL.classify_lines(batch, keep=("line_id",)).observe(
-            obs,
-            F.count(F.lit(1)).alias("total_lines"),
-            F.count_if(complete).alias("complete_lines"),
-            F.count_if(F.size("reasons") == 0).alias("clean_rows"),
-            F.count_if(F.size("reasons") > 0).alias("rejected_rows"),
-        )
+        classified = CL.classify_lines(batch, keep=("line_id",)).observe(obs, *quality_metrics())
         out = classified.withColumn("outcome", F.when(F.size("reasons") == 0, "clean").otherwise("rejected"))
         out.write.mode("overwrite").partitionBy("outcome").parquet(f"{base}/lines/batch={int(batch_id)}")
-        counts = {k: int(v or 0) for k, v in obs.get.items()}
-        batch_counts.append({"batch_id": batch_id, **counts})
+        counts = {k: int(obs.get[k] or 0) for k in names}
         log.info("quality counts of batch %d: %s", batch_id, counts)
-        for k in totals:
+        for k in names:
             totals[k] += counts[k]
 
     q = checkpointed_ingest(_lines(spark, folder, max_files), write, f"{base}/checkpoint", trigger=ONCE)
     q.awaitTermination()
     return spark.createDataFrame(
-        [tuple(totals[k] for k in ("total_lines", "complete_lines", "clean_rows", "rejected_rows"))],
+        [tuple(totals[k] for k in names)],
         "total_lines bigint, complete_lines bigint, clean_rows bigint, rejected_rows bigint",
     )
 

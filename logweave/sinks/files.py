@@ -38,12 +38,41 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "log_date", mode: str = "overwrite") -> None:
     """Write a Parquet table partitioned by ``partition_col``; a rerun replaces it.
 
-    Rows are clustered by the partition value before writing so that each
-    task writes few files per partition.
+    No shuffle: each task writes its own rows, sorted locally by the partition
+    value, so one busy date is still written by many tasks.
     """
-    (df.repartition(partition_col).write.mode(mode).partitionBy(partition_col).parquet(path))
+    df.write.mode(mode).partitionBy(partition_col).parquet(path)
 
 
 def write_quarantine(rejected: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write rejected lines (ids, raw text, reasons) apart from the clean output."""
     rejected.write.mode(mode).parquet(path)
+
+
+def write_outcomes(classified: DataFrame, path: str, keep=("line_id",), mode: str = "overwrite") -> tuple[str, str]:
+    """One pass: clean records under ``<path>/outcome=clean`` partitioned by ``log_date``,
+    rejected lines (``raw``, ``reasons``) under ``<path>/outcome=rejected``.
+
+    ``classified`` is the output of ``classify_lines``. Each row carries only
+    what its outcome needs (converted columns for clean rows, the raw text and
+    reasons for rejected ones), so nothing is written twice. Returns the two
+    folders.
+    """
+    from pyspark.sql import functions as F
+
+    from logweave.operators.clean import normalized_columns
+    from logweave.schema import FIELDS
+
+    ok = F.size("reasons") == 0
+    names = list(FIELDS) + ["event_time", "log_date"]
+    converted = [F.when(ok, c).alias(n) for c, n in zip(normalized_columns(with_time=True), names)]
+    out = classified.select(
+        *keep,
+        *converted,
+        F.when(~ok, F.col("raw")).alias("raw"),
+        F.when(~ok, F.col("reasons")).alias("reasons"),
+        F.when(ok, F.lit("clean")).otherwise(F.lit("rejected")).alias("outcome"),
+    )
+    # No shuffle before the write: a busy date stays spread over all tasks.
+    out.write.mode(mode).partitionBy("outcome", "log_date").parquet(path)
+    return f"{path}/outcome=clean", f"{path}/outcome=rejected"

@@ -61,6 +61,29 @@ def write_index_batch(batch: DataFrame, index: str, conn: IndexConnection, id_co
     batch.write.format(fmt).options(**index_writer_options(index, conn, id_col)).mode("append").save(index)
 
 
+def write_search_index(
+    stream: DataFrame,
+    index: str,
+    conn: IndexConnection,
+    checkpoint: str,
+    id_col: str | None = None,
+    fmt: str = INDEX_FORMAT,
+    trigger: dict | None = None,
+):
+    """Start a stream appending (or, with ``id_col``, upserting) one document per row.
+
+    Progress is kept in ``checkpoint``; each micro-batch is written through
+    ``foreachBatch`` so a replayed batch with ids overwrites its documents.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_index_batch(batch, index, conn, id_col, fmt)
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 class FolderIndex:
     """A document index kept as Parquet folders, one per write batch."""
 

@@ -118,3 +118,13 @@ def test_forecast_and_clusters_are_well_formed(spark, data_dir):
     hosts = cleaning.clean_logs_with_time(spark, folder).select("host").distinct().count()
     assert clusters.count() == hosts
     assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_date_table_and_quarantine_split_every_line(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/odd"
+    table = cleaning.clean_logs_by_date(spark, folder, path=str(tmp_path / "out"))
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "outcome=rejected")).select("line_id", "raw", "reasons")
+    want = cleaning.rejected_lines(spark, folder)
+    assert quarantine.subtract(want).count() == 0 and want.subtract(quarantine).count() == 0
+    total = spark.read.parquet(f"{folder}/access_lines.parquet").count()
+    assert table.count() + quarantine.count() == total
