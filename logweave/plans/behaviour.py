@@ -19,6 +19,21 @@ def host_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return SE.sessions(clean_with_time(spark, folder), gap_seconds=SESSION_GAP_SECONDS)
 
 
+def session_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions by length: requests per session in power-of-two buckets.
+
+    bucket k holds sessions with 2^(k-1) <= requests < 2^k; per bucket the
+    number of sessions, their requests and their mean duration in seconds.
+    """
+    s = host_sessions(spark, folder)
+    bucket = F.length(F.bin("requests")).cast("int")
+    return s.groupBy(bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("requests").cast("bigint").alias("requests"),
+        F.avg(F.unix_seconds("session_end") - F.unix_seconds("session_start")).alias("mean_duration_seconds"),
+    )
+
+
 def endpoint_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How often visitors go from one endpoint to the next within a session."""
     return SE.transitions(clean_with_time(spark, folder), gap_seconds=SESSION_GAP_SECONDS)

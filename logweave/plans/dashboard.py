@@ -230,3 +230,13 @@ def traffic_spikes(spark: SparkSession, folder: str, factor: float = 3.0, histor
     return scored.filter(
         (F.col("t") >= F.col("first_t") + span) & (F.col("requests") > factor * F.col("trailing_mean"))
     ).select("window_start", "requests", F.col("trailing_mean").cast("double"))
+
+
+def endpoint_error_rates(spark: SparkSession, folder: str, min_requests: int = 20) -> DataFrame:
+    """Per endpoint with at least ``min_requests`` requests: requests, errors (>= 400) and error share."""
+    agg = clean_with_time(spark, folder).groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("requests"), TR.errors().cast("bigint").alias("errors")
+    )
+    return agg.filter(F.col("requests") >= min_requests).select(
+        "endpoint", "requests", "errors", (F.col("errors") / F.col("requests")).cast("double").alias("error_rate")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import messages as M
@@ -128,3 +128,22 @@ def encode_records_as_json(spark: SparkSession, folder: str) -> DataFrame:
     """Clean records encoded as UTF-8 JSON object messages."""
     clean = clean_records(spark, folder)
     return clean.select("line_id", M.encode_record(*FIELDS).alias("value"))
+
+
+def publish_delay_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after the time written in its line each clean log message was published.
+
+    Per whole hour of delay (producer timestamp minus event time, rounded
+    down; negative when the producer clock is behind): messages, and the
+    share of all documents. The tail of this distribution is the lateness a
+    stream watermark on event time must allow.
+    """
+    msgs = tables.topic_messages(spark, folder)
+    decoded = msgs.select(
+        F.col("timestamp").alias("published_at"), M.decode_line("value").alias("line")
+    ).filter(F.col("line").isNotNull())
+    docs = clean_logs(decoded, col="line", keep=("published_at",), with_time=True)
+    delay = F.floor((F.unix_micros("published_at") - F.unix_micros("event_time")) / 3_600_000_000).cast("bigint")
+    per_hour = docs.groupBy(delay.alias("delay_hours")).agg(F.count(F.lit(1)).alias("messages"))
+    total = F.sum("messages").over(Window.partitionBy())
+    return per_hour.select("delay_hours", "messages", (F.col("messages") / total).cast("double").alias("share"))

@@ -59,6 +59,9 @@ JOBS = {
     "top_endpoints_per_day": daily.top_endpoints_per_day,
     "daily_bytes_running_total": daily.daily_bytes_running_total,
     "late_lines_report": behaviour.late_lines_report,
+    "session_length_histogram": behaviour.session_length_histogram,
+    "endpoint_error_rates": dashboard.endpoint_error_rates,
+    "publish_delay_report": topic.publish_delay_report,
     "host_sessions": behaviour.host_sessions,
     "endpoint_transitions": behaviour.endpoint_transitions,
     "decode_topic_lines": topic.decode_topic_lines,
