@@ -89,12 +89,19 @@ def ends_with_dash(line: Column | str) -> Column:
 
 # Whole-line Common Log Format check: fields in order, one blank apart, with
 # '-' for ident and user. Built from the same pieces as the extraction.
-WELL_FORMED_PATTERN = (
-    r"^\S+\.[\S+\.]+\S+\s-\s-\s\[\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} -\d{4}]\s"
+_WELL_FORMED_REST = (
+    r"\s-\s-\s\[\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} -\d{4}]\s"
     r'"\S+\s\S+\s*\S*"\s\d{3}\s\d+$'
 )
+WELL_FORMED_PATTERN = r"^\S+\.[\S+\.]+\S+" + _WELL_FORMED_REST
+# The same check with the host written deterministically. The host part can
+# only end where the first token ends, so it means: the first token has a dot
+# with at least one character before it and two after. Written this way the
+# engine cannot retry every split of a long first token when the rest of the
+# line does not match (the literal form is many times slower on such lines).
+WELL_FORMED_DETERMINISTIC = r"^\S[^\s.]*+(?:\.(?!\S\S)[^\s.]*+)*+\.\S{2}\S*+" + _WELL_FORMED_REST
 
 
 def is_well_formed(line: Column | str) -> Column:
-    """True when the whole line matches the Common Log Format; NULL for NULL."""
-    return _col(line).rlike(WELL_FORMED_PATTERN)
+    """True when the whole line matches ``WELL_FORMED_PATTERN``; NULL for NULL."""
+    return _col(line).rlike(WELL_FORMED_DETERMINISTIC)

@@ -13,10 +13,16 @@ def kafka_source_options(
     starting: str = "earliest",
     max_offsets_per_trigger: int | None = None,
     starting_timestamp: datetime | None = None,
+    allow_data_loss: bool = False,
 ) -> dict[str, str]:
-    """Options to subscribe to one topic from ``starting`` (or from a point in time)."""
-    opts = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting,
-            "failOnDataLoss": "false"}
+    """Options to subscribe to one topic from ``starting`` (or from a point in time).
+
+    By default a gap in the offsets (messages removed by retention before they
+    were read) fails the query; ``allow_data_loss`` skips the gap instead.
+    """
+    opts = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting}
+    if allow_data_loss:
+        opts["failOnDataLoss"] = "false"
     if starting_timestamp is not None:
         moment = starting_timestamp if starting_timestamp.tzinfo else starting_timestamp.replace(tzinfo=timezone.utc)
         opts.pop("startingOffsets")
