@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions import messages as M
-from logweave.operators.clean import classify_lines, clean_logs
+from logweave.operators.clean import classify_lines, clean_logs, normalized_columns
 from logweave.operators.parse import parse_logs
 from logweave.operators.traffic import utc_instant
 from logweave.schema import FIELDS
@@ -62,26 +62,45 @@ def topic_documents(envelope: DataFrame) -> DataFrame:
     return clean.select(doc_id().alias("doc_id"), "partition", "offset", *FIELDS)
 
 
-def rejected_messages(envelope: DataFrame) -> DataFrame:
-    """Messages that give no document, with ``raw`` and a ``reason``.
+def classify_messages(envelope: DataFrame) -> DataFrame:
+    """Every message once: key, ``payload``, ``kind``, the decoded line's fields and ``reasons``.
 
-    ``null`` (no payload), ``not_json``, ``not_a_line`` (JSON that is not a
-    string, chat messages included) or ``incomplete`` (the line is not clean).
+    Split with :func:`documents_of` and :func:`rejects_of`; both read this
+    single decode and parse.
     """
     kinds = envelope.select(*MESSAGE_KEY, F.col("value").alias("payload"), M.payload_kind("value").alias("kind"),
                             M.decode_line("value").alias("line"))
-    checked = classify_lines(kinds, col="line", keep=(*MESSAGE_KEY, "payload", "kind"))
+    return classify_lines(kinds, col="line", keep=(*MESSAGE_KEY, "payload", "kind"))
+
+
+def documents_of(classified: DataFrame) -> DataFrame:
+    """The documents among classified messages: clean log lines, keyed by ``doc_id``."""
+    ok = classified.filter((F.col("kind") == "log_line") & (F.size("reasons") == 0))
+    return ok.select(doc_id().alias("doc_id"), "partition", "offset", *normalized_columns())
+
+
+def rejects_of(classified: DataFrame) -> DataFrame:
+    """Messages that give no document, with ``raw`` (the payload) and a ``reason``.
+
+    ``null`` (no payload), ``not_json``, ``not_a_line`` (JSON that is not a
+    string, chat messages included) or ``incomplete`` (the line is not clean).
+    """
     reason = (
         F.when(F.col("kind") == "null", "null")
         .when(F.col("kind") == "not_json", "not_json")
         .when(F.col("kind") != "log_line", "not_a_line")
         .when(F.size("reasons") > 0, "incomplete")
     )
-    return checked.select(*MESSAGE_KEY, F.col("payload").alias("raw"), reason.alias("reason")).filter(
+    return classified.select(*MESSAGE_KEY, F.col("payload").alias("raw"), reason.alias("reason")).filter(
         F.col("reason").isNotNull()
     )
 
 
+def rejected_messages(envelope: DataFrame) -> DataFrame:
+    """Messages that give no document, with ``raw`` and a ``reason`` (see :func:`rejects_of`)."""
+    return rejects_of(classify_messages(envelope))
+
+
 def committed_offsets(commits: DataFrame) -> DataFrame:
     """Per topic partition, the end offset of its highest committed batch.
 

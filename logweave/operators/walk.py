@@ -6,8 +6,8 @@ score(v) = (1 - d)/N + d * (sum over edges u->v of score(u) * w(u,v)/W(u)
 Power iteration on DataFrames: each step joins the edge table with the current
 scores and sums contributions per target, so work per step is proportional to
 the number of edges. The dangling mass is one scalar per step. Scores are
-checkpointed to the shared checkpoint folder at every step, so the plan does
-not grow with the number of iterations and a lost executor costs one step.
+cached between steps and checkpointed to the shared checkpoint folder every
+few steps, so the plan stays small and a lost executor costs a few steps.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ def stationary_rank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 300,
+    checkpoint_every: int = 4,
 ) -> DataFrame:
     """``node`` and ``score`` (summing to 1) for every node of ``edges``."""
     spark = edges.sparkSession
@@ -44,6 +45,7 @@ def stationary_rank(
     )
     scores = nodes.select("node", "out_w", F.lit(1.0 / n).alias("score"))
     dangling = nodes.filter(F.col("out_w") == 0).count() / n
+    held: list[DataFrame] = []
     for i in range(1, max_iter + 1):
         base = (1.0 - damping) / n + damping * dangling / n
         flow = probs.join(scores.select(F.col("node").alias("u"), "score"), "u").groupBy("v").agg(
@@ -54,14 +56,18 @@ def stationary_rank(
         ).select(
             "node", "out_w", "old", (F.lit(base) + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score")
         )
-        # Reliable checkpoint each step: the scores are used twice per step, so
-        # an uncut plan would double in size with every iteration.
-        new = new.checkpoint()
+        # The scores are read twice per step, so an uncut plan doubles with every
+        # step: a reliable checkpoint every few steps bounds it (and bounds the
+        # work a lost executor can cost); the steps in between are cached.
+        new = new.checkpoint() if i % checkpoint_every == 0 else new.persist()
         # The change since the last step and the next dangling mass, in one job.
         stats = new.agg(
             F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("out_w") == 0, F.col("score")).otherwise(F.lit(0.0))).alias("dangling"),
         ).first()
+        for old in held:
+            old.unpersist()
+        held = [new] if i % checkpoint_every else []
         scores = new.drop("old")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:

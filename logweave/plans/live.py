@@ -103,7 +103,13 @@ def live_topic_status_counts(spark: SparkSession, folder: str, max_files: int |
 
 
 def live_host_sessions(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Client sessions with a 30-minute gap, emitted as the watermark closes them."""
+    """Client sessions with a 30-minute gap, emitted as the watermark closes them.
+
+    Sessions are merged within each task before the shuffle by host, so the
+    rows of a busy host reach one task as a few partial sessions per task
+    instead of one row per request.
+    """
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     clean = CL.clean_logs(_lines(spark, folder, max_files), keep=("line_id",), with_time=True)
     schema = "host string, session_start timestamp, session_end timestamp, requests bigint, bytes bigint"
     return _append_result(LV.live_sessions(clean), spark, "live-sessions", schema)

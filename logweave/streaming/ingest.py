@@ -95,12 +95,12 @@ def message_documents_and_rejects(index: FolderIndex, quarantine: str) -> BatchF
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        classified = TP.classify_messages(batch).persist()
         try:
-            index.write_batch(TP.topic_documents(batch), batch_id)
-            TP.rejected_messages(batch).write.mode("overwrite").parquet(f"{quarantine}/batch={int(batch_id)}")
+            index.write_batch(TP.documents_of(classified), batch_id)
+            TP.rejects_of(classified).write.mode("overwrite").parquet(f"{quarantine}/batch={int(batch_id)}")
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
     return write
 
@@ -143,12 +143,12 @@ def topic_ingest(
     from logweave.sources.kafka import read_kafka
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        classified = TP.classify_messages(batch).persist()
         try:
-            write_index_batch(TP.topic_documents(batch), index, conn, id_col="doc_id")
-            TP.rejected_messages(batch).write.mode("overwrite").parquet(f"{quarantine}/batch={int(batch_id)}")
+            write_index_batch(TP.documents_of(classified), index, conn, id_col="doc_id")
+            TP.rejects_of(classified).write.mode("overwrite").parquet(f"{quarantine}/batch={int(batch_id)}")
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
     def start() -> StreamingQuery:
         return checkpointed_ingest(read_kafka(spark, servers, topic), write, checkpoint)
