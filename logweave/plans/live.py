@@ -20,6 +20,7 @@ from logweave.operators.quality import quality_metrics
 from logweave.plans.cleaning import read_clean_table
 from logweave.schema import FIELDS
 from logweave.session import fresh_dir
+from logweave.sinks.console import write_console
 from logweave.sinks.index import FolderIndex
 from logweave.sources.files import stream_table
 from logweave.streaming import live as LV
@@ -185,3 +186,15 @@ def topic_logs_to_index(spark: SparkSession, folder: str, max_files: int | None
 
     run_with_restart(start, max_restarts=max_restarts)
     return index.read(spark).select("doc_id", "partition", "offset", *FIELDS)
+
+
+def topic_to_console(spark: SparkSession, folder: str, checkpoint: str, max_files: int | None = None) -> int:
+    """Print the seven extracted fields of every new topic message, batch by batch.
+
+    The checkpoint records what was read, so a rerun prints only messages that
+    arrived since. Returns the number of messages read by this run.
+    """
+    stream = TP.extracted_fields(_messages(spark, folder, max_files))
+    q = write_console(stream, checkpoint, truncate=False, trigger=ONCE)
+    q.awaitTermination()
+    return sum(int(p["numInputRows"]) for p in q.recentProgress)

@@ -145,3 +145,10 @@ def test_append_mode_ignores_late_lines(spark, landing):
     full = {tuple(r)[0]: tuple(r)[2] for r in batch_hourly(spark, landing)}
     assert got and set(got) <= set(full)
     assert all(got[k] <= full[k] for k in got)
+
+
+def test_console_stream_reads_each_message_once(spark, landing, tmp_path, data_dir):
+    ckpt = str(tmp_path / "console-ckpt")
+    total = spark.read.parquet(f"{data_dir}/sf0.01/topic_messages.parquet").count()
+    assert live.topic_to_console(spark, landing, ckpt, max_files=1) == total
+    assert live.topic_to_console(spark, landing, ckpt, max_files=1) == 0
