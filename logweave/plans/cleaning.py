@@ -204,8 +204,12 @@ CLEAN_TABLE_SCHEMA = T.StructType(
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the date-partitioned clean table (``log_date`` from the folder names)."""
-    return spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(path)
+    """Read the date-partitioned clean table (``log_date`` from the folder names).
+
+    Sub-partitions below the date (the stream ingest's ``batch``) are not
+    part of the table's columns.
+    """
+    return spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(path).select(*CLEAN_TABLE_SCHEMA.fieldNames())
 
 
 def backfill_documents(spark: SparkSession, folder: str) -> DataFrame:
