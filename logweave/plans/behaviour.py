@@ -135,6 +135,16 @@ def host_behavior_clusters(spark: SparkSession, folder: str, k: int = 4, seed: i
     )
 
 
+def _utc_hour_of_day(ts: str):
+    return (F.floor(F.unix_seconds(ts) / 3600) % 24).cast("int")
+
+
+def _utc_hour_of_week(ts: str):
+    # 1970-01-01 was a Thursday: (days + 3) % 7 numbers Monday as 0.
+    days = F.floor(F.unix_seconds(ts) / 86400)
+    return (((days + 3) % 7) * 24 + _utc_hour_of_day(ts)).cast("int")
+
+
 def hourly_traffic_forecast(spark: SparkSession, folder: str, horizon_hours: int = 24) -> DataFrame:
     """Requests forecast for each hour of the day after the last observed hour.
 
@@ -142,7 +152,8 @@ def hourly_traffic_forecast(spark: SparkSession, folder: str, horizon_hours: int
     of the same hour of the week over all past weeks (weekly seasonality) and
     the mean of the same hour of the day over the last seven days (daily
     seasonality), scaled by the ratio of the last week's level to the overall
-    level. The series has one row per hour of the observed span.
+    level. Hours and weekdays are UTC whatever the session time zone. The
+    series has one row per hour of the observed span.
     """
     hourly = clean_with_time(spark, folder).groupBy(F.window("event_time", "1 hour").start.alias("h")).agg(
         F.count(F.lit(1)).alias("requests")
@@ -151,7 +162,7 @@ def hourly_traffic_forecast(spark: SparkSession, folder: str, horizon_hours: int
     spine = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("h"), "last")
     series = spine.join(hourly, "h", "left").select(
         "h", "last", F.coalesce("requests", F.lit(0)).cast("double").alias("y"),
-        F.hour("h").alias("hod"), ((F.weekday("h") * 24) + F.hour("h")).alias("how"),
+        _utc_hour_of_day("h").alias("hod"), _utc_hour_of_week("h").alias("how"),
     )
     recent = F.col("h") > F.col("last") - F.expr("INTERVAL 7 DAYS")
     weekly = series.groupBy("how").agg(F.avg("y").alias("weekly"))
@@ -165,7 +176,7 @@ def hourly_traffic_forecast(spark: SparkSession, folder: str, horizon_hours: int
         (F.col("last") + F.make_dt_interval(F.lit(0), F.col("step"))).alias("window_start"), "overall", "recent"
     ).select(
         "window_start", "overall", "recent",
-        F.hour("window_start").alias("hod"), ((F.weekday("window_start") * 24) + F.hour("window_start")).alias("how"),
+        _utc_hour_of_day("window_start").alias("hod"), _utc_hour_of_week("window_start").alias("how"),
     )
     joined = future.join(weekly, "how", "left").join(daily, "hod", "left")
     trend = F.when(F.col("overall") > 0, F.col("recent") / F.col("overall")).otherwise(F.lit(1.0))

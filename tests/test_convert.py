@@ -31,3 +31,32 @@ def test_dst_gap_wall_clock_is_kept(spark):
     row = clean_logs(df, keep=("line_id",), with_time=True).selectExpr("timestamp", "unix_seconds(event_time) AS t").first()
     assert row.timestamp == "2024-03-10T02:30:00-0500"
     assert row.t == int(dt.datetime(2024, 3, 10, 7, 30, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_time_buckets_ignore_session_zone(spark, data_dir):
+    from logweave.plans import behaviour, dashboard
+    from tests.helpers import assert_same_rows, collect
+
+    folder = f"{data_dir}/sf0.001"
+    jobs = [dashboard.traffic_per_hour, dashboard.traffic_per_day_by_status, dashboard.busiest_minutes,
+            dashboard.sliding_traffic_windows, behaviour.hourly_traffic_forecast]
+
+    def run_all():
+        # Instants compared as epoch seconds, so the comparison itself does not depend on the zone.
+        out = []
+        for job in jobs:
+            df = job(spark, folder)
+            cols = [f"unix_seconds(`{f.name}`) AS `{f.name}`" if f.dataType.simpleString() == "timestamp" else f"`{f.name}`"
+                    for f in df.schema.fields]
+            out.append(collect(df.selectExpr(*cols)))
+        return out
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    utc = run_all()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    try:
+        other = run_all()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for a, b, job in zip(utc, other, jobs):
+        assert_same_rows(a, b, job.__name__)
