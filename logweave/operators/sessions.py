@@ -46,12 +46,10 @@ def mark_session_starts(
     earlier bucket.
     """
     micros = F.unix_micros(F.col(time_col))
-    extra = [c for c in rows.columns if c not in (key, time_col, tie, *carry)]
-    base = rows.select(
-        key, time_col, tie, *carry, *extra,
-        F.floor(F.unix_seconds(F.col(time_col)) / bucket_seconds).alias("bucket"),
-        F.lit(False).alias("_marker"),
-    )
+    if "bucket" not in rows.columns:
+        rows = rows.withColumn("bucket", F.floor(F.unix_seconds(F.col(time_col)) / bucket_seconds))
+    extra = [c for c in rows.columns if c not in (key, time_col, tie, "bucket", *carry)]
+    base = rows.select(key, time_col, tie, *carry, *extra, "bucket", F.lit(False).alias("_marker"))
     order = F.struct(F.col(time_col), F.col(tie), *[F.col(c) for c in carry])
     last_per_bucket = base.groupBy(key, "bucket").agg(F.max(order).alias("_last"))
     prev = F.lag("_last").over(Window.partitionBy(key).orderBy("bucket"))
