@@ -12,7 +12,7 @@ few steps, so the plan stays small and a lost executor costs a few steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -22,7 +22,7 @@ def stationary_rank(
     dst: str = "to_endpoint",
     weight: str = "transitions",
     damping: float = 0.85,
-    tol: float = 1e-10,
+    tol: float = 1e-9,
     max_iter: int = 300,
     checkpoint_every: int = 4,
 ) -> DataFrame:
@@ -48,26 +48,34 @@ def stationary_rank(
     held: list[DataFrame] = []
     for i in range(1, max_iter + 1):
         base = (1.0 - damping) / n + damping * dangling / n
-        flow = probs.join(scores.select(F.col("node").alias("u"), "score"), "u").groupBy("v").agg(
-            F.sum(F.col("score") * F.col("p")).alias("inflow")
+        # Contributions along edges and each node's own row meet in one
+        # aggregation by node (no second join to bring back out_w and the old score).
+        contrib = probs.join(scores.select(F.col("node").alias("u"), "score"), "u").select(
+            F.col("v").alias("node"), (F.col("score") * F.col("p")).alias("inflow"),
+            F.lit(None).cast("double").alias("out_w"), F.lit(None).cast("double").alias("old"),
         )
-        new = scores.select("node", "out_w", F.col("score").alias("old")).join(
-            flow.withColumnRenamed("v", "node"), "node", "left"
-        ).select(
-            "node", "out_w", "old", (F.lit(base) + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score")
-        )
-        # The scores are read twice per step, so an uncut plan doubles with every
-        # step: a reliable checkpoint every few steps bounds it (and bounds the
-        # work a lost executor can cost); the steps in between are cached.
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.persist()
-        # The change since the last step and the next dangling mass, in one job.
-        stats = new.agg(
+        own = scores.select("node", F.lit(0.0).alias("inflow"), "out_w", F.col("score").alias("old"))
+        new = contrib.unionByName(own).groupBy("node").agg(
+            F.sum("inflow").alias("inflow"), F.max("out_w").alias("out_w"), F.max("old").alias("old")
+        ).select("node", "out_w", "old", (F.lit(base) + damping * F.col("inflow")).alias("score"))
+        # The change since the last step and the next dangling mass are observed
+        # on the same job that computes the step.
+        obs = Observation(f"walk_step_{i}")
+        new = new.observe(
+            obs,
             F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("out_w") == 0, F.col("score")).otherwise(F.lit(0.0))).alias("dangling"),
-        ).first()
+        ).persist()
+        new.count()
+        stats = obs.get
         for old in held:
             old.unpersist()
-        held = [new] if i % checkpoint_every else []
+        held = [new]
+        # The scores are read twice per step, so an uncut plan doubles with every
+        # step: a reliable checkpoint every few steps bounds it (and bounds the
+        # work a lost executor can cost).
+        if i % checkpoint_every == 0:
+            new = new.checkpoint()
         scores = new.drop("old")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
