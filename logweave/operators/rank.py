@@ -13,25 +13,48 @@ def with_rank(df: DataFrame, order: Sequence[Column], k: int | None = None, name
 
     With ``k`` the cut is a take-ordered (each task keeps its own best ``k``,
     then one merge of ``k`` rows per task), so the numbering only sees ``k``
-    rows. Without ``k`` the input must be a small aggregate, such as one row
-    per distinct status code.
+    rows. Without ``k`` the rows are numbered in a single task, which suits
+    small aggregates such as one row per distinct status code; use
+    :func:`with_rank_distributed` when the number of rows is not bounded.
     """
     if k is not None:
         df = df.orderBy(*order).limit(k)
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def value_counts(logs: DataFrame, field: str, k: int | None = None) -> DataFrame:
+def with_rank_distributed(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Rows in ``order`` numbered from 1 without gathering them in one task.
+
+    The rows are range-partitioned and sorted by ``order`` and tagged with
+    their partition and position (written once, so the tags are stable); the
+    row count of each partition, a table with one row per partition, gives
+    each partition's offset and is broadcast back.
+    """
+    from logweave.operators.stage import materialize
+
+    tagged = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "rank")
+    part = F.shiftright(F.col("_mid"), 33)
+    position = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = tagged.join(F.broadcast(offsets), part == F.col("_part"))
+    return joined.select(*df.columns, (F.col("_offset") + position + 1).cast("int").alias(name))
+
+
+def value_counts(logs: DataFrame, field: str, k: int | None = None, distributed: bool = False) -> DataFrame:
     """Requests and bytes per distinct ``field`` value, most requested first.
 
     Ties are broken by the value ascending (binary order, which is code-point
     order for UTF-8), so the cut at ``k`` is repeatable. Aggregation is partial
     per task before the shuffle, so a value holding a large share of all rows
-    costs one counter per task.
+    costs one counter per task. ``distributed`` numbers an unbounded set of
+    values without one task holding them all.
     """
     agg = logs.groupBy(field).agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum("content_size").alias("bytes"),
     )
     order = [F.col("requests").desc(), F.col(field).asc()]
-    return with_rank(agg, order, k).select(field, "requests", "bytes", "rank")
+    ranked = with_rank_distributed(agg, order) if distributed and k is None else with_rank(agg, order, k)
+    return ranked.select(field, "requests", "bytes", "rank")

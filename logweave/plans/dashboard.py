@@ -29,13 +29,17 @@ def top_endpoints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def requests_by_method(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests and bytes per request method, every method, with rank."""
-    return value_counts(clean_with_time(spark, folder), "method")
+    """Requests and bytes per request method, every method, with rank.
+
+    Methods are free text in dirty logs, so their number is not bounded: the
+    rank is computed without gathering all of them in one task.
+    """
+    return value_counts(clean_with_time(spark, folder), "method", distributed=True)
 
 
 def requests_by_protocol(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests and bytes per protocol, every protocol, with rank."""
-    return value_counts(clean_with_time(spark, folder), "protocol")
+    """Requests and bytes per protocol, every protocol, with rank (distributed, as for methods)."""
+    return value_counts(clean_with_time(spark, folder), "protocol", distributed=True)
 
 
 def traffic_summary(spark: SparkSession, folder: str) -> DataFrame:

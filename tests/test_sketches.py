@@ -33,3 +33,17 @@ def test_quantiles_and_distinct(spark):
     assert abs(q[0] - 500) <= 0.01 * 1000 + 1 and abs(q[1] - 900) <= 0.01 * 1000 + 1
     est = df.agg(F.approx_count_distinct("h", 0.01)).first()[0]
     assert abs(est - 3000) <= 0.05 * 3000
+
+
+def test_distributed_rank_matches_single_task_rank(spark):
+    from pyspark.sql import Window
+
+    from logweave.operators.rank import with_rank_distributed
+
+    df = spark.range(0, 5000).select(
+        (F.col("id") % 613).cast("string").alias("v"), ((F.col("id") * 7919) % 97).alias("n")
+    ).groupBy("v").agg(F.sum("n").alias("requests")).repartition(9)
+    order = [F.col("requests").desc(), F.col("v").asc()]
+    got = sorted(tuple(r) for r in with_rank_distributed(df, order).collect())
+    want = sorted(tuple(r) for r in df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).collect())
+    assert got == want
