@@ -260,3 +260,25 @@ def resume_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return CL.clean_logs(unseen, keep=("line_id", "file_name", "line_no")).select(
         "line_id", *FIELDS, "file_name", "line_no"
     )
+
+
+# Rotated log files are named access.log-<yyyymmdd>.gz.
+FILE_DATE_PATTERN = r"access\.log-([0-9]{8})\.gz$"
+
+
+def file_ingest_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """For each file the file ingest has seen: the day it covers and how long after that day it was read.
+
+    ``file_date`` comes from the file name (NULL when the name has no date);
+    ``latency_hours`` is ``seen_at`` minus the end of that day in UTC,
+    negative when the file was read before its day ended.
+    """
+    seen = tables.file_log(spark, folder)
+    date_text = F.regexp_extract("file_name", FILE_DATE_PATTERN, 1)
+    file_date = F.when(date_text != "", F.call_function("try_to_date", date_text, F.lit("yyyyMMdd")))
+    with_date = seen.select("file_name", "batch_id", "seen_at", file_date.alias("file_date"))
+    day_end = (F.unix_date("file_date").cast("bigint") + 1) * 86400
+    return with_date.select(
+        "file_name", "batch_id", "file_date", "seen_at",
+        ((F.unix_seconds("seen_at") - day_end) / 3600.0).alias("latency_hours"),
+    )

@@ -147,3 +147,24 @@ def publish_delay_report(spark: SparkSession, folder: str) -> DataFrame:
     per_hour = docs.groupBy(delay.alias("delay_hours")).agg(F.count(F.lit(1)).alias("messages"))
     total = F.sum("messages").over(Window.partitionBy())
     return per_hour.select("delay_hours", "messages", (F.col("messages") / total).cast("double").alias("share"))
+
+
+def topic_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: messages, offset range, offsets missing from it and offsets seen twice.
+
+    Missing offsets inside the range are messages lost before they were read
+    (what a stream's data-loss check stops on); repeated offsets are copies of
+    the same message.
+    """
+    msgs = tables.topic_messages(spark, folder, parallel=False).select("topic", "partition", "offset")
+    agg = msgs.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("offset").alias("_distinct"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )
+    return agg.select(
+        "topic", "partition", "messages", "first_offset", "last_offset",
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("_distinct")).alias("missing_offsets"),
+        (F.col("messages") - F.col("_distinct")).alias("repeated_offsets"),
+    )

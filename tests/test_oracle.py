@@ -62,6 +62,8 @@ JOBS = {
     "session_length_histogram": behaviour.session_length_histogram,
     "endpoint_error_rates": dashboard.endpoint_error_rates,
     "publish_delay_report": topic.publish_delay_report,
+    "topic_offset_gaps": topic.topic_offset_gaps,
+    "file_ingest_latency": cleaning.file_ingest_latency,
     "host_sessions": behaviour.host_sessions,
     "endpoint_transitions": behaviour.endpoint_transitions,
     "decode_topic_lines": topic.decode_topic_lines,
