@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions import messages as M
@@ -31,7 +31,7 @@ def encode_messages(df: DataFrame, cols: list[str] | str) -> DataFrame:
     """Messages ready for a topic: ``key`` NULL and a UTF-8 JSON ``value``.
 
     A single column name encodes each (non-NULL) line as a JSON string ending
-    in ``\n``; a list of names encodes each row as a JSON object.
+    in ``\\n``; a list of names encodes each row as a JSON object.
     """
     if isinstance(cols, str):
         body = df.filter(F.col(cols).isNotNull()).select(M.encode_line(cols).alias("value"))
@@ -51,7 +51,8 @@ def extracted_fields(envelope: DataFrame) -> DataFrame:
     return parse_logs(decode_messages(envelope), col="line", keep=MESSAGE_KEY)
 
 
-def doc_id(topic: str = "topic", partition: str = "partition", offset: str = "offset"):
+def doc_id(topic: str = "topic", partition: str = "partition", offset: str = "offset") -> Column:
+    """The document id ``topic/partition/offset`` (offset in decimal)."""
     return F.concat_ws("/", F.col(topic), F.col(partition).cast("string"), F.col(offset).cast("string"))
 
 

@@ -128,3 +128,11 @@ def test_date_table_and_quarantine_split_every_line(spark, data_dir, tmp_path):
     assert quarantine.subtract(want).count() == 0 and want.subtract(quarantine).count() == 0
     total = spark.read.parquet(f"{folder}/access_lines.parquet").count()
     assert table.count() + quarantine.count() == total
+
+
+def test_single_pass_topic_split_matches_batch_paths(spark, folder):
+    msgs = spark.read.parquet(f"{folder}/topic_messages.parquet")
+    classified = TP.classify_messages(msgs)
+    for a, b in ((TP.documents_of(classified), TP.topic_documents(msgs)),
+                 (TP.rejects_of(classified), TP.rejected_messages(msgs))):
+        assert a.subtract(b).count() == 0 and b.subtract(a).count() == 0
