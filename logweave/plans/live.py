@@ -3,7 +3,9 @@
 Each job reads ``access_lines`` (or ``topic_messages``) files from the folder
 as a file stream, keeps its progress in a fresh checkpoint under the shared
 folder, and returns what its sink holds after the last batch. ``max_files``
-bounds the files per micro-batch.
+bounds the files per micro-batch. Landing files are few and large (rotated,
+compressed logs), so each micro-batch is spread over the cluster's cores
+before the per-line parsing.
 """
 
 from __future__ import annotations
@@ -64,18 +66,19 @@ def _append_result(stream: DataFrame, spark: SparkSession, purpose: str, schema)
     """Run an append-mode stream; each batch lands in its own folder (rewritten on retry)."""
     base = fresh_dir(spark, purpose)
     out = f"{base}/result"
+    written = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch={int(batch_id)}")
+        written.append(batch_id)
 
     q = stream.writeStream.outputMode("append").foreachBatch(write).option(
         "checkpointLocation", f"{base}/checkpoint"
     ).trigger(**ONCE).start()
     q.awaitTermination()
-    try:
-        return spark.read.schema(schema).parquet(out).drop("batch")
-    except Exception:
+    if not written:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out).drop("batch")
 
 
 def live_traffic_per_hour(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
