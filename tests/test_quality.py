@@ -42,3 +42,10 @@ def test_audit_of_gzip_files_by_glob(spark, data_dir, tmp_path):
     assert got.total_lines == want.total_lines - nulls
     assert got.clean_rows == want.clean_rows
     assert got.rejected_rows == want.rejected_rows - nulls
+
+
+def test_command_line_runs_a_job(spark, data_dir, tmp_path):
+    from logweave.__main__ import main
+
+    main(["dashboard.top_hosts", f"{data_dir}/sf0.001", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 10
