@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave.operators import forecast as FC
 from logweave.operators import sessions as SE
 from logweave.operators.sketches import heavy_hitters
 from logweave.operators.stage import materialize
@@ -135,57 +136,11 @@ def host_behavior_clusters(spark: SparkSession, folder: str, k: int = 4, seed: i
     )
 
 
-def _utc_hour_of_day(ts: str):
-    return (F.floor(F.unix_seconds(ts) / 3600) % 24).cast("int")
-
-
-def _utc_hour_of_week(ts: str):
-    # 1970-01-01 was a Thursday: (days + 3) % 7 numbers Monday as 0.
-    days = F.floor(F.unix_seconds(ts) / 86400)
-    return (((days + 3) % 7) * 24 + _utc_hour_of_day(ts)).cast("int")
-
-
 def hourly_traffic_forecast(spark: SparkSession, folder: str, horizon_hours: int = 24) -> DataFrame:
     """Requests forecast for each hour of the day after the last observed hour.
 
-    Seasonal-naive blend on the hourly series (empty hours count 0): the mean
-    of the same hour of the week over all past weeks (weekly seasonality) and
-    the mean of the same hour of the day over the last seven days (daily
-    seasonality), scaled by the ratio of the last week's level to the overall
-    level. Hours and weekdays are UTC whatever the session time zone. The
-    series has one row per hour of the observed span.
+    Seasonal-naive blend on the UTC hourly series (see
+    :func:`logweave.operators.forecast.seasonal_forecast`).
     """
-    hourly = clean_with_time(spark, folder).groupBy(F.window("event_time", "1 hour").start.alias("h")).agg(
-        F.count(F.lit(1)).alias("requests")
-    )
-    span = hourly.agg(F.min("h").alias("first"), F.max("h").alias("last"))
-    spine = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("h"), "last")
-    series = spine.join(hourly, "h", "left").select(
-        "h", "last", F.coalesce("requests", F.lit(0)).cast("double").alias("y"),
-        _utc_hour_of_day("h").alias("hod"), _utc_hour_of_week("h").alias("how"),
-    )
-    recent = F.col("h") > F.col("last") - F.expr("INTERVAL 7 DAYS")
-    weekly = series.groupBy("how").agg(F.avg("y").alias("weekly"))
-    daily = series.filter(recent).groupBy("hod").agg(F.avg("y").alias("daily"))
-    level = series.agg(
-        F.avg("y").alias("overall"), F.avg(F.when(recent, F.col("y"))).alias("recent"), F.max("last").alias("last")
-    )
-    future = level.select(
-        F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("step"), "overall", "recent", "last"
-    ).select(
-        (F.col("last") + F.make_dt_interval(F.lit(0), F.col("step"))).alias("window_start"), "overall", "recent"
-    ).select(
-        "window_start", "overall", "recent",
-        _utc_hour_of_day("window_start").alias("hod"), _utc_hour_of_week("window_start").alias("how"),
-    )
-    joined = future.join(weekly, "how", "left").join(daily, "hod", "left")
-    trend = F.when(F.col("overall") > 0, F.col("recent") / F.col("overall")).otherwise(F.lit(1.0))
-    weekly_c = F.coalesce("weekly", "overall")
-    daily_c = F.coalesce("daily", "recent", "overall")
-    return joined.select(
-        "window_start",
-        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-        (0.5 * weekly_c * trend + 0.5 * daily_c).alias("forecast_requests"),
-        weekly_c.alias("weekly_component"),
-        daily_c.alias("daily_component"),
-    )
+    series = FC.hourly_series(clean_with_time(spark, folder))
+    return FC.seasonal_forecast(series, horizon_hours)

@@ -136,3 +136,24 @@ def test_single_pass_topic_split_matches_batch_paths(spark, folder):
     for a, b in ((TP.documents_of(classified), TP.topic_documents(msgs)),
                  (TP.rejects_of(classified), TP.rejected_messages(msgs))):
         assert a.subtract(b).count() == 0 and b.subtract(a).count() == 0
+
+
+def test_forecast_beats_flat_mean_on_held_out_day(spark, data_dir):
+    from logweave.operators import forecast as FC
+
+    series = FC.hourly_series(cleaning.clean_logs_with_time(spark, f"{data_dir}/sf0.1")).toPandas()
+    series = series.sort_values("h").reset_index(drop=True)
+    history, held_out = series.iloc[:-24], series.iloc[-24:]
+    hist_df = spark.createDataFrame(history[["h", "y"]])
+    fc = FC.seasonal_forecast(hist_df, 24).toPandas().sort_values("window_start").reset_index(drop=True)
+    assert list(fc.window_start) == list(held_out.h)
+    model_mae = (fc.forecast_requests.values - held_out.y.values).__abs__().mean()
+    flat_mae = (history.y.mean() - held_out.y.values).__abs__().mean()
+    assert model_mae < flat_mae
+
+
+def test_busiest_host_is_in_the_top_volume_cluster(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    clusters = behaviour.host_behavior_clusters(spark, folder)
+    top = dashboard.hot_host_share(spark, folder).first().host
+    assert clusters.filter(F.col("host") == top).first().cluster == clusters.agg(F.max("cluster")).first()[0]
