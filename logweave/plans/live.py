@@ -119,33 +119,40 @@ def live_host_sessions(spark: SparkSession, folder: str, max_files: int | None =
     return _append_result(LV.live_sessions(clean), spark, "live-sessions", schema)
 
 
+QUALITY_COUNTS = ("total_lines", "complete_lines", "clean_rows", "rejected_rows")
+
+
 def live_quality_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Lines seen, complete, clean and rejected, counted while the clean stream is written.
 
     Each micro-batch is parsed once: the counters are observed on the same
-    pass that writes the lines (clean and rejected apart, by ``outcome``),
-    logged per batch and summed into the one-row result.
+    pass that writes the lines (clean and rejected apart, by ``outcome``).
+    Every batch's counts are written as one row under ``counts/batch=<id>``
+    (a retried batch replaces its row, a restarted job keeps the earlier
+    rows) and the result sums them.
     """
     base = fresh_dir(spark, "live-quality")
-    names = ("total_lines", "complete_lines", "clean_rows", "rejected_rows")
-    totals = dict.fromkeys(names, 0)
+    schema = ", ".join(f"{c} bigint" for c in QUALITY_COUNTS)
+    written = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         obs = Observation(f"quality_{batch_id}")
         classified = CL.classify_lines(batch, keep=("line_id",)).observe(obs, *quality_metrics())
         out = classified.withColumn("outcome", F.when(F.size("reasons") == 0, "clean").otherwise("rejected"))
         out.write.mode("overwrite").partitionBy("outcome").parquet(f"{base}/lines/batch={int(batch_id)}")
-        counts = {k: int(obs.get[k] or 0) for k in names}
-        log.info("quality counts of batch %d: %s", batch_id, counts)
-        for k in names:
-            totals[k] += counts[k]
+        counts = tuple(int(obs.get[k] or 0) for k in QUALITY_COUNTS)
+        log.info("quality counts of batch %d: %s", batch_id, dict(zip(QUALITY_COUNTS, counts)))
+        spark.createDataFrame([counts], schema).coalesce(1).write.mode("overwrite").parquet(
+            f"{base}/counts/batch={int(batch_id)}"
+        )
+        written.append(batch_id)
 
     q = checkpointed_ingest(_lines(spark, folder, max_files), write, f"{base}/checkpoint", trigger=ONCE)
     q.awaitTermination()
-    return spark.createDataFrame(
-        [tuple(totals[k] for k in names)],
-        "total_lines bigint, complete_lines bigint, clean_rows bigint, rejected_rows bigint",
-    )
+    if not written:
+        return spark.createDataFrame([(0,) * len(QUALITY_COUNTS)], schema)
+    per_batch = spark.read.schema(schema).parquet(f"{base}/counts")
+    return per_batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_COUNTS])
 
 
 def stream_logs_to_table(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
