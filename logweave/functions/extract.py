@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 HOST_PATTERN = r"^(\S+\.[\S+\.]+\S+)"
 TIMESTAMP_PATTERN = r"\[(\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} -\d{4})]"
 REQUEST_PATTERN = r'"(\S+)\s(\S+)\s*(\S*)"'
+# The same match in linear time. Every quote inside one blank-free run leads
+# to the same outcome, so only the first quote of each run is tried; the
+# method then takes the rest of that run. The endpoint is either the whole
+# next run, when the run after it holds a quote (the protocol is that run up
+# to its last quote), or the next run up to its own last quote, with an empty
+# protocol. As written above, a line with a long run of quotes or a truncated
+# request with a long path costs time quadratic in its length.
+REQUEST_RUNS = r'(?:^|\s)[^\s"]*+"(\S++)\s(?:(\S++)\s++(\S*)|(\S+))"'
 STATUS_PATTERN = r"\s(\d{3})\s"
 CONTENT_SIZE_PATTERN = r"(\d+)$"
 # The same match written so that the engine backtracks once from the end of
@@ -61,9 +69,14 @@ def extract_timestamp(line: Column | str, lenient: bool = False) -> Column:
 
 
 def extract_request(line: Column | str) -> tuple[Column, Column, Column]:
-    """Method, endpoint and protocol: the tokens of the quoted request."""
+    """Method, endpoint and protocol: groups 1-3 of ``REQUEST_PATTERN``."""
     line = _col(line)
-    return tuple(F.regexp_extract(line, REQUEST_PATTERN, i) for i in (1, 2, 3))
+
+    def group(i: int) -> Column:
+        return F.regexp_extract(line, REQUEST_RUNS, i)
+
+    endpoint = F.when(group(2) != "", group(2)).otherwise(group(4))
+    return group(1), endpoint, group(3)
 
 
 def extract_status(line: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions import extract as X
 
-ALPHABET = ["a", "b", ".", ".", " ", "\t", "-", '"', "[", "]", "/", ":", "0", "7", "9", "\r", "\n", "\x0b", "é"]
+ALPHABET = ["a", "b", ".", ".", " ", "\t", "-", '"', '"', "[", "]", "/", ":", "0", "7", "9", "\r", "\n", "\x0b", "é"]
 
 
 def random_lines(n=4000, seed=11):
@@ -42,3 +42,30 @@ def test_fast_forms_match_stated_patterns(spark):
     assert checks.filter(F.col("wf_stated") != F.col("wf_fast")).count() == 0
     assert checks.filter(F.col("size_stated") != F.col("size_fast")).count() == 0
     assert checks.filter("wf_stated").count() > 100
+
+
+def test_linear_request_form_matches_stated_pattern(spark):
+    from logweave.functions.extract import extract_request
+
+    df = spark.createDataFrame(random_lines(seed=23), "s string")
+    stated = [F.regexp_extract("s", X.REQUEST_PATTERN, i) for i in (1, 2, 3)]
+    fast = extract_request(F.col("s"))
+    diff = None
+    for a, b in zip(stated, fast):
+        d = a != b
+        diff = d if diff is None else diff | d
+    assert df.filter(diff).count() == 0
+    assert df.filter(stated[0] != "").count() > 100
+
+
+def test_request_extraction_is_fast_on_pathological_lines(spark):
+    import time
+
+    from logweave.functions.extract import extract_request
+
+    # Made-up junk lines: a long run of quotes, many short quoted tokens, a truncated long request.
+    lines = ['"' * 100000, '"' + "a " * 50000 + '"', '"GET /' + "q" * 100000 + " HTTP/1.0 200 5"]
+    df = spark.createDataFrame([(v,) for v in lines], "s string")
+    start = time.perf_counter()
+    df.select(*extract_request(F.col("s"))).collect()
+    assert time.perf_counter() - start < 20
