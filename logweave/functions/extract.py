@@ -24,6 +24,10 @@ REQUEST_PATTERN = r'"(\S+)\s(\S+)\s*(\S*)"'
 # protocol. As written above, a line with a long run of quotes or a truncated
 # request with a long path costs time quadratic in its length.
 REQUEST_RUNS = r'(?:^|\s)[^\s"]*+"(\S++)\s(?:(\S++)\s++(\S*)|(\S+))"'
+# Lines up to this length use REQUEST_PATTERN, which Java scans fastest on
+# ordinary lines (its worst case at this length is a few milliseconds);
+# longer lines use REQUEST_RUNS. Both give the same groups.
+REQUEST_RUNS_FROM = 4096
 STATUS_PATTERN = r"\s(\d{3})\s"
 CONTENT_SIZE_PATTERN = r"(\d+)$"
 # The same match written so that the engine backtracks once from the end of
@@ -72,11 +76,14 @@ def extract_request(line: Column | str) -> tuple[Column, Column, Column]:
     """Method, endpoint and protocol: groups 1-3 of ``REQUEST_PATTERN``."""
     line = _col(line)
 
-    def group(i: int) -> Column:
+    def runs(i: int) -> Column:
         return F.regexp_extract(line, REQUEST_RUNS, i)
 
-    endpoint = F.when(group(2) != "", group(2)).otherwise(group(4))
-    return group(1), endpoint, group(3)
+    # Groups 2 and 4 of REQUEST_RUNS never both take part in a match.
+    linear = (runs(1), F.concat(runs(2), runs(4)), runs(3))
+    stated = tuple(F.regexp_extract(line, REQUEST_PATTERN, i) for i in (1, 2, 3))
+    short = F.length(line) <= REQUEST_RUNS_FROM
+    return tuple(F.when(short, a).otherwise(b) for a, b in zip(stated, linear))
 
 
 def extract_status(line: Column | str) -> Column:

@@ -49,7 +49,12 @@ def test_linear_request_form_matches_stated_pattern(spark):
 
     df = spark.createDataFrame(random_lines(seed=23), "s string")
     stated = [F.regexp_extract("s", X.REQUEST_PATTERN, i) for i in (1, 2, 3)]
+    linear = [F.regexp_extract("s", X.REQUEST_RUNS, 1),
+              F.concat(F.regexp_extract("s", X.REQUEST_RUNS, 2), F.regexp_extract("s", X.REQUEST_RUNS, 4)),
+              F.regexp_extract("s", X.REQUEST_RUNS, 3)]
     fast = extract_request(F.col("s"))
+    for a, b in zip(stated, linear):
+        assert df.filter(a != b).count() == 0
     diff = None
     for a, b in zip(stated, fast):
         d = a != b
