@@ -51,3 +51,21 @@ def test_index_options_name_the_index_once_and_upsert_by_id():
     assert opts["es.resource"] == "weblogs"
     assert opts["es.mapping.id"] == "doc_id" and opts["es.write.operation"] == "upsert"
     assert opts["es.net.ssl.cert.allow.self.signed"] == "false"
+
+
+def test_search_index_stream_wiring_with_a_file_format(spark, tmp_folder, data_dir):
+    # Parquet stands in for the search connector's format: the same writer,
+    # options and checkpoint run end to end.
+    from logweave import schema as S
+    from logweave.operators.clean import clean_logs
+    from logweave.sinks.index import write_search_index
+    from logweave.sources.files import stream_table
+
+    lines = stream_table(spark, f"{data_dir}/sf0.001", "access_lines", S.ACCESS_LINES)
+    docs = clean_logs(lines, keep=("line_id",)).selectExpr("CAST(line_id AS STRING) AS doc_id", "*")
+    q = write_search_index(docs, f"{tmp_folder}/index", IndexConnection("es.local"), f"{tmp_folder}/ckpt",
+                           id_col="doc_id", fmt="parquet", trigger={"availableNow": True})
+    q.awaitTermination()
+    written = spark.read.parquet(f"{tmp_folder}/index")
+    want = clean_logs(spark.read.parquet(f"{data_dir}/sf0.001/access_lines.parquet"), keep=("line_id",))
+    assert written.count() == want.count()
