@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweave.operators import clean as CL
 from logweave.operators import topic as TP
 from logweave.schema import FIELDS
-from logweave.sinks.index import FolderIndex, IndexConnection, write_index_batch
+from logweave.sinks.index import INDEX_FORMAT, FolderIndex, IndexConnection, write_index_batch
 from logweave.sources.kafka import read_kafka
 from logweave.sources.socket import read_socket
 from logweave.streaming.control import run_with_restart
@@ -75,11 +75,13 @@ def folder_index_writer(index: FolderIndex, to_documents: Callable[[DataFrame],
     return write
 
 
-def search_index_writer(index: str, conn: IndexConnection, to_documents, id_col: str | None = None) -> BatchFn:
+def search_index_writer(
+    index: str, conn: IndexConnection, to_documents, id_col: str | None = None, fmt: str = INDEX_FORMAT
+) -> BatchFn:
     """Batch handler: documents of the batch appended (or upserted by ``id_col``) to a search index."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_index_batch(to_documents(batch), index, conn, id_col)
+        write_index_batch(to_documents(batch), index, conn, id_col, fmt)
 
     return write
 
@@ -116,6 +118,8 @@ def socket_ingest(
     checkpoint: str,
     max_restarts: int = 3,
     backoff_seconds: float = 1.0,
+    fmt: str = INDEX_FORMAT,
+    trigger: dict | None = None,
 ) -> int:
     """The socket job: lines from ``host:port`` cleaned and appended to a search index.
 
@@ -124,7 +128,8 @@ def socket_ingest(
     """
     def start() -> StreamingQuery:
         stream = read_socket(spark, host, port)
-        return checkpointed_ingest(stream, search_index_writer(index, conn, line_documents), checkpoint)
+        writer = search_index_writer(index, conn, line_documents, fmt=fmt)
+        return checkpointed_ingest(stream, writer, checkpoint, trigger=trigger)
 
     return run_with_restart(start, max_restarts=max_restarts, backoff_seconds=backoff_seconds)
 
@@ -138,17 +143,23 @@ def topic_ingest(
     checkpoint: str,
     quarantine: str,
     max_restarts: int = 3,
+    fmt: str = INDEX_FORMAT,
+    trigger: dict | None = None,
 ) -> int:
-    """The topic job: decode, clean and upsert documents keyed by topic/partition/offset."""
+    """The topic job: decode, clean and upsert documents keyed by topic/partition/offset.
+
+    Messages that give no document are written with their reason under
+    ``quarantine``; bad payloads never fail a micro-batch.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = TP.classify_messages(batch).persist()
         try:
-            write_index_batch(TP.documents_of(classified), index, conn, id_col="doc_id")
+            write_index_batch(TP.documents_of(classified), index, conn, id_col="doc_id", fmt=fmt)
             TP.rejects_of(classified).write.mode("overwrite").parquet(f"{quarantine}/batch={int(batch_id)}")
         finally:
             classified.unpersist()
 
     def start() -> StreamingQuery:
-        return checkpointed_ingest(read_kafka(spark, servers, topic), write, checkpoint)
+        return checkpointed_ingest(read_kafka(spark, servers, topic), write, checkpoint, trigger=trigger)
 
     return run_with_restart(start, max_restarts=max_restarts)

@@ -152,3 +152,30 @@ def test_console_stream_reads_each_message_once(spark, landing, tmp_path, data_d
     total = spark.read.parquet(f"{data_dir}/sf0.01/topic_messages.parquet").count()
     assert live.topic_to_console(spark, landing, ckpt, max_files=1) == total
     assert live.topic_to_console(spark, landing, ckpt, max_files=1) == 0
+
+
+def test_production_jobs_with_file_streams_for_their_sources(spark, landing, tmp_path, data_dir, monkeypatch):
+    # The socket and Kafka readers are replaced by file streams of the same rows,
+    # and the search connector by Parquet; everything else runs as in production.
+    from pyspark.sql import functions as F
+
+    from logweave.operators import topic as TP
+    from logweave.sinks.index import IndexConnection
+    from logweave.streaming import ingest
+
+    monkeypatch.setattr(ingest, "read_socket", lambda s, h, p: stream_table(s, landing, "access_lines", S.ACCESS_LINES).select("value"))
+    monkeypatch.setattr(ingest, "read_kafka", lambda s, srv, t: stream_table(s, landing, "topic_messages", S.TOPIC_ENVELOPE))
+    conn = IndexConnection("es.local")
+    once = {"availableNow": True}
+    ingest.socket_ingest(spark, "localhost", 9999, str(tmp_path / "lines"), conn, str(tmp_path / "c1"), fmt="parquet", trigger=once)
+    want = clean_logs(landed_lines(spark, landing))
+    assert spark.read.parquet(str(tmp_path / "lines")).count() == want.count()
+
+    ingest.topic_ingest(spark, "broker:9092", "weblogs", str(tmp_path / "docs"), conn, str(tmp_path / "c2"),
+                        str(tmp_path / "quarantine"), fmt="parquet", trigger=once)
+    msgs = spark.read.parquet(f"{data_dir}/sf0.01/topic_messages.parquet")
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    assert docs.select("doc_id").distinct().count() == TP.topic_documents(msgs).count()
+    rejected = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert rejected.count() + docs.count() == msgs.count()
+    assert rejected.filter(F.col("reason").isNull()).count() == 0
