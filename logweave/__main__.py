@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="logweave", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="plans module and function, e.g. dashboard.top_hosts")
     parser.add_argument("folder", help="folder of landing tables (<name>.parquet)")

@@ -17,6 +17,7 @@ def utc_instant(moment: datetime) -> Column:
 
 
 def requests_and_bytes() -> list[Column]:
+    """``requests`` (rows) and ``bytes`` (sum of content_size) aggregate columns."""
     return [F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("bytes")]
 
 
