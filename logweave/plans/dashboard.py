@@ -244,3 +244,23 @@ def endpoint_error_rates(spark: SparkSession, folder: str, min_requests: int = 2
     return agg.filter(F.col("requests") >= min_requests).select(
         "endpoint", "requests", "errors", (F.col("errors") / F.col("requests")).cast("double").alias("error_rate")
     )
+
+
+def scanner_candidates(spark: SparkSession, folder: str, min_distinct_not_found: int = 10) -> DataFrame:
+    """Hosts that asked for many different missing pages, as vulnerability scanners do.
+
+    Per host with at least ``min_distinct_not_found`` distinct endpoints
+    answered 404: those distinct endpoints, its 404 responses, all its
+    requests and the share of them that were 404.
+    """
+    logs = clean_with_time(spark, folder)
+    not_found = F.col("status") == 404
+    per_host = logs.groupBy("host").agg(
+        F.count_distinct(F.when(not_found, F.col("endpoint"))).alias("distinct_not_found"),
+        F.count_if(not_found).cast("bigint").alias("not_found"),
+        F.count(F.lit(1)).alias("requests"),
+    )
+    return per_host.filter(F.col("distinct_not_found") >= min_distinct_not_found).select(
+        "host", "distinct_not_found", "not_found", "requests",
+        (F.col("not_found") / F.col("requests")).cast("double").alias("not_found_share"),
+    )

@@ -61,6 +61,7 @@ JOBS = {
     "late_lines_report": behaviour.late_lines_report,
     "session_length_histogram": behaviour.session_length_histogram,
     "endpoint_error_rates": dashboard.endpoint_error_rates,
+    "scanner_candidates": dashboard.scanner_candidates,
     "publish_delay_report": topic.publish_delay_report,
     "topic_offset_gaps": topic.topic_offset_gaps,
     "file_ingest_latency": cleaning.file_ingest_latency,
