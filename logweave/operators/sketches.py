@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logweave.operators.stage import materialize
+
 
 def _summary_fn(col: str, counters: int):
     def summarize(batches):
@@ -51,9 +53,11 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, error: float =
     )
     summaries = df.select(col).mapInPandas(_summary_fn(col, counters), schema)
     # The merged summaries hold at most ``counters`` rows per task plus one
-    # row-count row per task; they are kept so that the total and the
+    # row-count row per task; they are written once so that the total and the
     # candidates come from the single pass over the data.
-    merged = summaries.groupBy(col).agg(F.sum("count").alias("count_est"), F.sum("rows").alias("rows")).persist()
+    merged = materialize(
+        summaries.groupBy(col).agg(F.sum("count").alias("count_est"), F.sum("rows").alias("rows")), "heavy-hitters"
+    )
     n = merged.agg(F.sum("rows")).first()[0] or 0
     threshold = (support - error) * n
     return merged.filter(F.col(col).isNotNull() & (F.col("count_est") >= F.lit(threshold))).select(col, "count_est")
