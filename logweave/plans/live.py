@@ -158,11 +158,10 @@ def live_quality_counts(spark: SparkSession, folder: str, max_files: int | None
 def stream_logs_to_table(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """File-stream ingest into the date-partitioned clean table, with quarantine; retry-safe."""
     base = fresh_dir(spark, "stream-table")
-    table = f"{base}/table"
-    writer = clean_table_writer(table, f"{base}/quarantine")
+    writer = clean_table_writer(f"{base}/out")
     q = checkpointed_ingest(_lines(spark, folder, max_files), writer, f"{base}/checkpoint", trigger=ONCE)
     q.awaitTermination()
-    return read_clean_table(spark, table)
+    return read_clean_table(spark, f"{base}/out/outcome=clean")
 
 
 def socket_logs_to_index(

@@ -53,14 +53,18 @@ def write_quarantine(rejected: DataFrame, path: str, mode: str = "overwrite") ->
     rejected.write.mode(mode).parquet(path)
 
 
-def write_outcomes(classified: DataFrame, path: str, keep=("line_id",), mode: str = "overwrite") -> tuple[str, str]:
+def write_outcomes(
+    classified: DataFrame, path: str, keep=("line_id",), mode: str = "overwrite", batch_id: int | None = None
+) -> tuple[str, str]:
     """One pass: clean records under ``<path>/outcome=clean`` partitioned by ``log_date``,
     rejected lines (``raw``, ``reasons``) under ``<path>/outcome=rejected``.
 
     ``classified`` is the output of ``classify_lines``. Each row carries only
     what its outcome needs (converted columns for clean rows, the raw text and
-    reasons for rejected ones), so nothing is written twice. Returns the two
-    folders.
+    reasons for rejected ones), so nothing is written twice. With ``batch_id``
+    (a stream's micro-batch) rows also go under ``batch=<id>`` and only the
+    folders of that batch are replaced, so a retried batch rewrites its own
+    output and nothing else. Returns the two folders.
     """
     ok = F.size("reasons") == 0
     names = list(FIELDS) + ["event_time", "log_date"]
@@ -72,6 +76,12 @@ def write_outcomes(classified: DataFrame, path: str, keep=("line_id",), mode: st
         F.when(~ok, F.col("reasons")).alias("reasons"),
         F.when(ok, F.lit("clean")).otherwise(F.lit("rejected")).alias("outcome"),
     )
+    parts = ["outcome", "log_date"]
+    writer = out.write.mode(mode)
+    if batch_id is not None:
+        out = out.withColumn("batch", F.lit(int(batch_id)))
+        parts.append("batch")
+        writer = out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     # No shuffle before the write: a busy date stays spread over all tasks.
-    out.write.mode(mode).partitionBy("outcome", "log_date").parquet(path)
+    writer.partitionBy(*parts).parquet(path)
     return f"{path}/outcome=clean", f"{path}/outcome=rejected"

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweave.operators import clean as CL
 from logweave.operators import topic as TP
 from logweave.schema import FIELDS
+from logweave.sinks import files as FS
 from logweave.sinks.index import INDEX_FORMAT, FolderIndex, IndexConnection, write_index_batch
 from logweave.sources.kafka import read_kafka
 from logweave.sources.socket import read_socket
@@ -40,28 +41,16 @@ def checkpointed_ingest(
     return writer.start()
 
 
-def clean_table_writer(table: str, quarantine: str, keep=("line_id",)) -> BatchFn:
-    """Batch handler: clean rows into a ``log_date``-partitioned table, rejects to quarantine.
+def clean_table_writer(root: str, keep=("line_id",)) -> BatchFn:
+    """Batch handler: each micro-batch parsed once and written in one pass.
 
-    The batch is parsed once (kept for the two writes). Rows land under
-    ``log_date=<d>/batch=<id>``, replaced with dynamic partition overwrite,
-    so a retried batch rewrites only its own folders.
+    Clean rows go to the ``log_date``-partitioned table ``<root>/outcome=clean``
+    and rejected lines with their reasons to ``<root>/outcome=rejected``, both
+    under ``batch=<id>``; a retried batch replaces only its own folders.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = CL.classify_lines(batch, keep=keep).persist()
-        try:
-            clean = CL.clean_part(classified, keep=keep, with_time=True).withColumn("batch", F.lit(int(batch_id)))
-            (
-                clean.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("log_date", "batch")
-                .parquet(table)
-            )
-            rejected = CL.rejected_part(classified, keep=keep)
-            rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={int(batch_id)}")
-        finally:
-            classified.unpersist()
+        FS.write_outcomes(CL.classify_lines(batch, keep=keep), root, keep=keep, batch_id=batch_id)
 
     return write
 

@@ -57,13 +57,13 @@ def test_quality_counters_sum_over_batches(spark, landing):
 
 
 def test_stream_table_resumes_and_survives_a_failed_batch(spark, landing, tmp_path, data_dir):
-    table, quarantine, ckpt = (str(tmp_path / p) for p in ("table", "quarantine", "ckpt"))
+    root, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     src = str(tmp_path / "src")
     os.makedirs(src)
     files = sorted(f for f in os.listdir(landing) if f.startswith("access_lines"))
     for f in files[:2]:
         os.link(f"{landing}/{f}", f"{src}/{f}")
-    writer = clean_table_writer(table, quarantine)
+    writer = clean_table_writer(root)
     failures = {"left": 1}
 
     def flaky(batch, batch_id):
@@ -81,7 +81,9 @@ def test_stream_table_resumes_and_survives_a_failed_batch(spark, landing, tmp_pa
         os.link(f"{landing}/{f}", f"{src}/{f}")
     run_with_restart(start, max_restarts=0)
     run_with_restart(start, max_restarts=0)
-    got = read_clean_table(spark, table)
+    got = read_clean_table(spark, f"{root}/outcome=clean")
+    rejected = spark.read.parquet(f"{root}/outcome=rejected")
+    assert rejected.count() + got.count() == 17185
     ids = [r.line_id for r in got.select("line_id").collect()]
     assert len(ids) == len(set(ids))
     want = clean_logs(spark.read.parquet(f"{data_dir}/sf0.01/access_lines.parquet"), keep=("line_id",), with_time=True)
