@@ -84,3 +84,44 @@ def test_documents_and_rejects_cover_every_message(spark):
     assert set(rejected) == set(range(2, len(PAYLOADS)))
     assert rejected[2] == "incomplete" and rejected[4] == "not_a_line" and rejected[8] == "not_a_line"
     assert rejected[12] == "not_json" and rejected[14] == "not_json" and rejected[15] == "null"
+
+
+def _python_kind(value):
+    """Kind and decoded line by Python's strict JSON parser (NaN and Infinity refused)."""
+    if value is None:
+        return "null", None
+    try:
+        text = value.decode("utf-8")
+    except UnicodeDecodeError:
+        return "not_json", None
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        obj = json.loads(text, parse_constant=refuse)
+    except ValueError:
+        return "not_json", None
+    if isinstance(obj, str):
+        for end in ("\r\n", "\n", "\r"):
+            if obj.endswith(end):
+                obj = obj[: -len(end)]
+                break
+        return "log_line", obj
+    return ("chat_message" if isinstance(obj, dict) else "other_json"), None
+
+
+def test_kinds_and_lines_match_python_json(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    for folder in (f"{data_dir}/sf0.01", f"{data_dir}/odd"):
+        path = f"{folder}/topic_messages.parquet"
+        rows = pq.read_table(path, columns=["partition", "offset", "value"]).to_pylist()
+        want = {(r["partition"], r["offset"]): _python_kind(r["value"]) for r in rows}
+        got = {
+            (r.partition, r.offset): (r.kind, r.line)
+            for r in spark.read.parquet(path)
+            .select("partition", "offset", M.payload_kind("value").alias("kind"), M.decode_line("value").alias("line"))
+            .collect()
+        }
+        assert got == want
