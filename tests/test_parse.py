@@ -162,3 +162,35 @@ def test_lenient_keeps_other_rejections(spark):
 def test_well_formed(spark, line, expected):
     row = P.flag_well_formed(lines_df(spark, [line]), keep=("line_id",)).first()
     assert row.well_formed == expected
+
+
+def _python_fields(line):
+    """The seven fields by Python's own regex engine (ASCII classes), as an independent check."""
+    import re
+
+    if line is None:
+        return (None,) * 7
+    for end in ("\r\n", "\n", "\r"):
+        if line.endswith(end):
+            line = line[: -len(end)]
+            break
+    from logweave.functions import extract as X
+
+    def first(pattern, i=1):
+        m = re.search(pattern, line, re.ASCII)
+        return m.group(i) if m else ""
+
+    return (first(X.HOST_PATTERN), first(X.TIMESTAMP_PATTERN), first(X.REQUEST_PATTERN, 1),
+            first(X.REQUEST_PATTERN, 2), first(X.REQUEST_PATTERN, 3), first(X.STATUS_PATTERN),
+            first(X.CONTENT_SIZE_PATTERN))
+
+
+def test_fields_match_python_regex_on_every_line(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    for folder in (f"{data_dir}/sf0.01", f"{data_dir}/odd"):
+        path = f"{folder}/access_lines.parquet"
+        want = {r["line_id"]: _python_fields(r["value"])
+                for r in pq.read_table(path, columns=["line_id", "value"]).to_pylist()}
+        got = {r[0]: tuple(r[1:]) for r in P.parse_logs(spark.read.parquet(path), keep=("line_id",)).collect()}
+        assert got == want
