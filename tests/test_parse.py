@@ -194,3 +194,37 @@ def test_fields_match_python_regex_on_every_line(spark, data_dir):
                 for r in pq.read_table(path, columns=["line_id", "value"]).to_pylist()}
         got = {r[0]: tuple(r[1:]) for r in P.parse_logs(spark.read.parquet(path), keep=("line_id",)).collect()}
         assert got == want
+
+
+def _python_clean(line):
+    """The clean record by Python's datetime parsing and formatting, or None when rejected."""
+    import datetime as dt
+
+    fields = _python_fields(line)
+    if any(x is None or x == "" for x in fields):
+        return None
+    host, ts, method, endpoint, protocol, status, size = fields
+    try:
+        moment = dt.datetime.strptime(ts, "%d/%b/%Y:%H:%M:%S %z")
+    except ValueError:
+        return None
+    if int(size) > 2**63 - 1:
+        return None
+    return (host, moment.strftime("%Y-%m-%dT%H:%M:%S%z"), method, endpoint, protocol, int(status), int(size),
+            int(moment.timestamp()), moment.date().isoformat())
+
+
+def test_clean_records_match_python_datetime_on_every_line(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    for folder in (f"{data_dir}/sf0.01", f"{data_dir}/odd"):
+        path = f"{folder}/access_lines.parquet"
+        want = {}
+        for r in pq.read_table(path, columns=["line_id", "value"]).to_pylist():
+            record = _python_clean(r["value"])
+            if record:
+                want[r["line_id"]] = record
+        df = CL.clean_logs(spark.read.parquet(path), keep=("line_id",), with_time=True).selectExpr(
+            "line_id", "host", "timestamp", "method", "endpoint", "protocol", "status", "content_size",
+            "unix_seconds(event_time)", "CAST(log_date AS STRING)")
+        assert {r[0]: tuple(r[1:]) for r in df.collect()} == want
