@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from logweave.operators.clean import clean_logs
 
@@ -60,3 +61,31 @@ def test_time_buckets_ignore_session_zone(spark, data_dir):
         spark.conf.set("spark.sql.session.timeZone", before)
     for a, b, job in zip(utc, other, jobs):
         assert_same_rows(a, b, job.__name__)
+
+
+def test_random_times_match_python_datetime(spark):
+    import random
+
+    from logweave.functions import convert as C
+
+    rnd = random.Random(17)
+    months = ["Jan", "feb", "MAR", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec", "Foo"]
+    texts = []
+    for _ in range(5000):
+        year = rnd.choice([1900, 1999, 2000, 2023, 2024, 2100, 2400, rnd.randint(1, 9999)])
+        text = (f"{rnd.randint(0, 32):02d}/{rnd.choice(months)}/{year:04d}:{rnd.randint(0, 24):02d}:"
+                f"{rnd.randint(0, 60):02d}:{rnd.randint(0, 60):02d} {rnd.choice('+-')}{rnd.randint(0, 14):02d}{rnd.choice([0, 30, 45]):02d}")
+        texts.append((text,))
+    df = spark.createDataFrame(texts, "ts string").select(
+        "ts", C.iso_timestamp("ts").alias("iso"), F.unix_seconds(C.event_time("ts")).alias("t"),
+        C.log_date("ts").cast("string").alias("d"))
+    for row in df.collect():
+        try:
+            moment = dt.datetime.strptime(row.ts, "%d/%b/%Y:%H:%M:%S %z")
+        except ValueError:
+            assert (row.iso, row.t, row.d) == (None, None, None), row.ts
+            continue
+        # Four-digit year (Python's %Y does not pad years below 1000).
+        assert row.iso == f"{moment.year:04d}" + moment.strftime("-%m-%dT%H:%M:%S%z"), row.ts
+        assert row.t == int((moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).total_seconds()), row.ts
+        assert row.d == moment.date().isoformat(), row.ts
