@@ -228,3 +228,53 @@ def test_clean_records_match_python_datetime_on_every_line(spark, data_dir):
             "line_id", "host", "timestamp", "method", "endpoint", "protocol", "status", "content_size",
             "unix_seconds(event_time)", "CAST(log_date AS STRING)")
         assert {r[0]: tuple(r[1:]) for r in df.collect()} == want
+
+
+def _python_lenient(line):
+    """The lenient clean record by Python's re and datetime, or None when rejected."""
+    import datetime as dt
+    import re
+
+    if line is None:
+        return None
+    for end in ("\r\n", "\n", "\r"):
+        if line.endswith(end):
+            line = line[: -len(end)]
+            break
+    from logweave.functions import extract as X
+
+    def first(pattern, i=1):
+        m = re.search(pattern, line, re.ASCII)
+        return m.group(i) if m else ""
+
+    host, ts = first(X.LENIENT_HOST_PATTERN), first(X.LENIENT_TIMESTAMP_PATTERN)
+    method, endpoint, protocol = (first(X.REQUEST_PATTERN, i) for i in (1, 2, 3))
+    status, size = first(X.STATUS_PATTERN), first(X.CONTENT_SIZE_PATTERN)
+    if protocol == "" and method != "":
+        protocol = "-"
+    tokens = [t for t in re.split(r"[ \t\n\r\f\v]+", line) if t]
+    if size == "" and tokens and tokens[-1] == "-":
+        size = "0"
+    if "" in (host, ts, method, endpoint, protocol, status, size):
+        return None
+    try:
+        moment = dt.datetime.strptime(ts, "%d/%b/%Y:%H:%M:%S %z")
+    except ValueError:
+        return None
+    if int(size) > 2**63 - 1:
+        return None
+    return (host, moment.strftime("%Y-%m-%dT%H:%M:%S%z"), method, endpoint, protocol, int(status), int(size))
+
+
+def test_lenient_records_match_python_on_every_line(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    for folder in (f"{data_dir}/sf0.01", f"{data_dir}/odd"):
+        path = f"{folder}/access_lines.parquet"
+        want = {}
+        for r in pq.read_table(path, columns=["line_id", "value"]).to_pylist():
+            record = _python_lenient(r["value"])
+            if record:
+                want[r["line_id"]] = record
+        got = {r[0]: tuple(r[1:]) for r in CL.clean_logs(spark.read.parquet(path), keep=("line_id",), lenient=True).collect()}
+        assert got == want
