@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,6 +90,13 @@ def search_logs(
     A take-ordered: each task keeps its newest ``n`` and one task merges them.
     """
     cond = (F.col(time_col) >= utc_instant(start)) & (F.col(time_col) < utc_instant(end))
+    if "log_date" in logs.columns:
+        # The written date is within a day of the UTC instant (offsets are
+        # under 24 hours), so this wider date range keeps every match and lets
+        # a table partitioned by log_date skip the other dates' files.
+        first = (start.astimezone(timezone.utc) if start.tzinfo else start).date() - timedelta(days=1)
+        last = (end.astimezone(timezone.utc) if end.tzinfo else end).date() + timedelta(days=1)
+        cond = cond & F.col("log_date").between(F.lit(first), F.lit(last))
     if where is not None:
         cond = cond & where
     return logs.filter(cond).orderBy(F.col(time_col).desc(), F.col(tie).asc()).limit(n)

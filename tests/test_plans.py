@@ -30,3 +30,18 @@ def test_top_k_per_day_cut_before_shuffle(spark, data_dir):
 def test_bounded_tables_are_broadcast(spark, data_dir):
     text = plan(topic.resume_topic_ingest(spark, f"{data_dir}/sf0.01"))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_search_prunes_date_partitions_of_the_clean_table(spark, data_dir, tmp_path):
+    from datetime import datetime
+
+    from logweave.operators.traffic import search_logs
+    from logweave.plans import cleaning
+    from pyspark.sql import functions as F
+
+    table = cleaning.clean_logs_by_date(spark, f"{data_dir}/sf0.01", path=str(tmp_path / "t"))
+    found = search_logs(table, datetime(2024, 3, 10), datetime(2024, 3, 12), where=F.col("status") == 404)
+    assert "PartitionFilters: [isnotnull(log_date" in plan(found)
+    raw = cleaning.clean_logs_with_time(spark, f"{data_dir}/sf0.01")
+    want = search_logs(raw, datetime(2024, 3, 10), datetime(2024, 3, 12), where=F.col("status") == 404)
+    assert sorted(r.line_id for r in found.collect()) == sorted(r.line_id for r in want.collect())
