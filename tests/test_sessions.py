@@ -58,3 +58,26 @@ def test_exact_gap_continues_session(spark):
     df = spark.createDataFrame(rows, "line_id long, host string, event_time timestamp, endpoint string, content_size long")
     got = sorted((r.session_start, r.requests) for r in SE.sessions(df).collect())
     assert got == [(T0, 2), (T0 + dt.timedelta(minutes=60, seconds=1), 1)]
+
+
+def test_random_hosts_and_bucket_sizes(spark):
+    import random
+
+    schema = "line_id long, host string, event_time timestamp, endpoint string, content_size long"
+    for seed in (1, 2, 3):
+        rnd = random.Random(seed)
+        rows, lid = [], 0
+        for h in range(rnd.randint(2, 6)):
+            t = T0 + dt.timedelta(seconds=rnd.randint(0, 7200))
+            for _ in range(rnd.randint(1, 120)):
+                # Steps at, just under and just over the gap and the bucket edges.
+                t += dt.timedelta(seconds=rnd.choice([0, 1, 599, 600, 1799, 1800, 1801, 3600, 5400, 9000]))
+                rows.append((lid, f"h{h}.x.test", t, f"/e{rnd.randint(0, 4)}", rnd.randint(0, 9)))
+                lid += 1
+        df = spark.createDataFrame(rows, schema)
+        want_sessions, want_transitions = brute(rows)
+        bucket = rnd.choice([600, 1800, 3600, 7200])
+        got = sorted(tuple(r) for r in SE.sessions(df, bucket_seconds=bucket).collect())
+        assert got == want_sessions, (seed, bucket)
+        got_t = {(r.from_endpoint, r.to_endpoint): r.transitions for r in SE.transitions(df, bucket_seconds=bucket).collect()}
+        assert got_t == want_transitions, (seed, bucket)
