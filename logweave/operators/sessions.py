@@ -147,3 +147,46 @@ def transitions(
         F.col("prev_endpoint").alias("from_endpoint"), F.col("endpoint").alias("to_endpoint")
     )
     return pairs.groupBy("from_endpoint", "to_endpoint").agg(F.count(F.lit(1)).alias("transitions"))
+
+
+def late_rows(
+    rows: DataFrame,
+    late_seconds: int = 3600,
+    chunk_lines: int = 65536,
+    key: str = "file_name",
+    position: str = "line_no",
+    time_col: str = "event_time",
+    tie: str = "line_id",
+) -> DataFrame:
+    """Rows whose time is more than ``late_seconds`` before the latest time of an earlier row of the same key.
+
+    ``prior_max`` is a running maximum over the key's earlier rows (by
+    ``position``). Keys are cut into chunks of ``chunk_lines`` positions so
+    one large file is spread over several tasks; each chunk starts from the
+    maximum of the key's earlier chunks, added as a marker row (a union, not a
+    join). Returns ``tie``, ``key``, ``position``, ``time_col`` and
+    ``lag_seconds``.
+    """
+    base = rows.select(
+        tie, key, position, time_col,
+        F.floor(F.col(position) / chunk_lines).alias("chunk"), F.lit(False).alias("_marker"),
+    )
+    chunk_max = base.groupBy(key, "chunk").agg(F.max(time_col).alias("_m"))
+    earlier = Window.partitionBy(key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    markers = (
+        chunk_max.select(key, "chunk", F.max("_m").over(earlier).alias(time_col))
+        .filter(F.col(time_col).isNotNull())
+        .select(
+            F.lit(None).cast("bigint").alias(tie), key,
+            F.lit(None).cast("bigint").alias(position), time_col, "chunk", F.lit(True).alias("_marker"),
+        )
+    )
+    both = base.unionByName(markers)
+    before = (
+        Window.partitionBy(key, "chunk")
+        .orderBy(F.col("_marker").desc(), F.col(position), F.col(tie))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    scored = both.withColumn("prior_max", F.max(time_col).over(before)).filter(~F.col("_marker"))
+    lag = F.unix_seconds("prior_max") - F.unix_seconds(time_col)
+    return scored.filter(lag > late_seconds).select(tie, key, position, time_col, lag.cast("bigint").alias("lag_seconds"))

@@ -52,44 +52,14 @@ def endpoint_heavy_hitters_approx(spark: SparkSession, folder: str) -> DataFrame
     return hits.select("endpoint", F.col("count_est").alias("requests_est"))
 
 
-LATE_CHUNK_LINES = 65536
-
-
 def late_lines_report(spark: SparkSession, folder: str, late_seconds: int = 3600) -> DataFrame:
     """Clean lines whose event time is over an hour before an earlier line of the same file.
 
-    ``prior_max`` is a running maximum over the file's earlier lines. Files are
-    cut into chunks of line numbers so one large file is spread over several
-    tasks; each chunk starts from the maximum of the file's earlier chunks,
-    added as a marker row.
+    See :func:`logweave.operators.sessions.late_rows`.
     """
     clean = clean_with_time(spark, folder, keep=("line_id", "file_name", "line_no"))
     slim = materialize(clean.select("line_id", "file_name", "line_no", "event_time"), "late-lines-input")
-    rows = slim.select(
-        "line_id", "file_name", "line_no", "event_time",
-        F.floor(F.col("line_no") / LATE_CHUNK_LINES).alias("chunk"), F.lit(False).alias("_marker"),
-    )
-    chunk_max = rows.groupBy("file_name", "chunk").agg(F.max("event_time").alias("_m"))
-    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    markers = (
-        chunk_max.select("file_name", "chunk", F.max("_m").over(earlier).alias("event_time"))
-        .filter(F.col("event_time").isNotNull())
-        .select(
-            F.lit(None).cast("bigint").alias("line_id"), "file_name",
-            F.lit(None).cast("bigint").alias("line_no"), "event_time", "chunk", F.lit(True).alias("_marker"),
-        )
-    )
-    both = rows.unionByName(markers)
-    before = (
-        Window.partitionBy("file_name", "chunk")
-        .orderBy(F.col("_marker").desc(), F.col("line_no"), F.col("line_id"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    scored = both.withColumn("prior_max", F.max("event_time").over(before)).filter(~F.col("_marker"))
-    lag = F.unix_seconds("prior_max") - F.unix_seconds("event_time")
-    return scored.filter(lag > late_seconds).select(
-        "line_id", "file_name", "line_no", "event_time", lag.cast("bigint").alias("lag_seconds")
-    )
+    return SE.late_rows(slim, late_seconds)
 
 
 def host_features(logs: DataFrame) -> DataFrame:

@@ -81,3 +81,30 @@ def test_random_hosts_and_bucket_sizes(spark):
         assert got == want_sessions, (seed, bucket)
         got_t = {(r.from_endpoint, r.to_endpoint): r.transitions for r in SE.transitions(df, bucket_seconds=bucket).collect()}
         assert got_t == want_transitions, (seed, bucket)
+
+
+def test_late_rows_across_chunks(spark):
+    import random
+
+    rnd = random.Random(9)
+    rows, lid = [], 0
+    for f in ("a.gz", "b.gz"):
+        t = T0
+        for n in range(1, 200):
+            t += dt.timedelta(seconds=rnd.choice([10, 60, 600]))
+            late = rnd.random() < 0.15
+            rows.append((lid, f, n, t - dt.timedelta(hours=rnd.choice([2, 5])) if late else t))
+            lid += 1
+    rnd.shuffle(rows)
+    want = {}
+    for f in ("a.gz", "b.gz"):
+        best = None
+        for r in sorted((r for r in rows if r[1] == f), key=lambda r: (r[2], r[0])):
+            if best is not None and (best - r[3]).total_seconds() > 3600:
+                want[r[0]] = int((best - r[3]).total_seconds())
+            best = r[3] if best is None else max(best, r[3])
+    df = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, event_time timestamp")
+    assert want
+    for chunk in (1, 7, 50, 65536):
+        got = {r.line_id: r.lag_seconds for r in SE.late_rows(df, chunk_lines=chunk).collect()}
+        assert got == want, chunk
