@@ -1,4 +1,6 @@
-"""Gap-based sessions per key (client host), without one task per key.
+"""Ordered work per key without one task per key: sessions and late rows.
+
+Gap-based sessions per key (client host):
 
 A session is a run of a key's rows, ordered by time (then a tie-breaker),
 with no gap longer than ``gap_seconds``. A window partitioned by the key
@@ -16,6 +18,9 @@ all requests) to one task. Instead:
    Partial sessions (one per bucket and local index) are stitched per key on
    a table whose size is bounded by the number of buckets and sessions, not
    by the number of rows.
+
+Late rows (a running maximum per file over line numbers) use the same idea
+with chunks of line numbers in place of time buckets.
 """
 
 from __future__ import annotations
