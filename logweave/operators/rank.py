@@ -32,7 +32,7 @@ def with_rank_distributed(df: DataFrame, order: Sequence[Column], name: str = "r
     row count of each partition, a table with one row per partition, gives
     each partition's offset and is broadcast back.
     """
-    tagged = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "rank")
+    tagged = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), 33)
     position = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

@@ -104,7 +104,7 @@ def sessions(
     key therefore costs one row per distinct endpoint and bucket, not one per
     request.
     """
-    slim = materialize(logs.select(key, time_col, tie, "endpoint", "content_size"), "sessions-input")
+    slim = materialize(logs.select(key, time_col, tie, "endpoint", "content_size"))
     marked = mark_session_starts(slim, key, time_col, tie, carry=(), gap_seconds=gap_seconds,
                                  bucket_seconds=bucket_seconds)
     part_key = [key, "bucket", "local_session"]
@@ -116,8 +116,7 @@ def sessions(
             F.sum("content_size").alias("_bytes"),
             F.min(time_col).alias("_start"),
             F.max(time_col).alias("_end"),
-        ),
-        "sessions-partials",
+        )
     )
     partials = per_endpoint.groupBy(*part_key).agg(F.min("_start").alias("_start"))
     opens = F.when(F.col("local_session") > 0, F.col("_start"))
@@ -143,7 +142,7 @@ def transitions(
     bucket_seconds: int = 3600,
 ) -> DataFrame:
     """Counts of consecutive (from_endpoint, to_endpoint) pairs within sessions."""
-    slim = materialize(logs.select(key, time_col, tie, "endpoint"), "transitions-input")
+    slim = materialize(logs.select(key, time_col, tie, "endpoint"))
     marked = mark_session_starts(
         slim, key, time_col, tie, carry=("endpoint",),
         gap_seconds=gap_seconds, bucket_seconds=bucket_seconds,

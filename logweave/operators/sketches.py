@@ -55,9 +55,7 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, error: float =
     # The merged summaries hold at most ``counters`` rows per task plus one
     # row-count row per task; they are written once so that the total and the
     # candidates come from the single pass over the data.
-    merged = materialize(
-        summaries.groupBy(col).agg(F.sum("count").alias("count_est"), F.sum("rows").alias("rows")), "heavy-hitters"
-    )
+    merged = materialize(summaries.groupBy(col).agg(F.sum("count").alias("count_est"), F.sum("rows").alias("rows")))
     n = merged.agg(F.sum("rows")).first()[0] or 0
     threshold = (support - error) * n
     return merged.filter(F.col(col).isNotNull() & (F.col("count_est") >= F.lit(threshold))).select(col, "count_est")

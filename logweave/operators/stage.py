@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import tempfile
 
-from logweave.session import fresh_dir
+from pyspark.sql import DataFrame, SparkSession
 
 
-def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
-    """Write ``df`` once as Parquet under the shared folder and read it back.
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure the session has a checkpoint folder.
 
-    Later steps that read the result several times then scan compact columnar
-    files instead of recomputing the expensive plan (the per-line parse), and
-    the lineage is cut, so a lost executor does not send the job back to the
-    raw input.
+    The folder named by ``spark.checkpoint.dir`` (storage that every executor
+    reaches) is used when the session has one; a temporary folder is made only
+    where nothing is configured, as on a single machine.
     """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, store its rows under the checkpoint folder and go on from there.
+
+    Later steps read the stored rows instead of recomputing the expensive plan,
+    and the lineage is cut, so a lost executor does not send the job back to
+    the raw input. Spark deletes the files once the result is no longer
+    referenced when ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

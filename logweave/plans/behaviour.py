@@ -58,7 +58,7 @@ def late_lines_report(spark: SparkSession, folder: str, late_seconds: int = 3600
     See :func:`logweave.operators.sessions.late_rows`.
     """
     clean = clean_with_time(spark, folder, keep=("line_id", "file_name", "line_no"))
-    slim = materialize(clean.select("line_id", "file_name", "line_no", "event_time"), "late-lines-input")
+    slim = materialize(clean.select("line_id", "file_name", "line_no", "event_time"))
     return SE.late_rows(slim, late_seconds)
 
 
