@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from logweave.llm.packing import pack, token_pieces
 from logweave.llm.quality import corpus_quality_model, quality_score
 from logweave.llm.tokens import tokenizer_path
 from logweave.llm.toxicity import corpus_toxicity_model, toxicity_score
-from logweave.operators.stage import ensure_checkpoint_dir
+from logweave.operators.stage import scratch_folder
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``; each one's result is written as Parquet and read by the next."""
-    ensure_checkpoint_dir(spark)
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex[:12]}"
+    folder = scratch_folder(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
