@@ -105,10 +105,6 @@ def iso_timestamp(ts: Column | str) -> Column:
     return F.when(is_valid_time(ts), text)
 
 
-def wall_clock_hour(ts: Column | str) -> Column:
-    """The hour written in the line (0-23), not the UTC hour."""
-    return time_parts(ts)["hour"]
-
 
 def status_code(text: Column | str) -> Column:
     """Status text -> INT; NULL when it is not a number."""

@@ -29,11 +29,11 @@ REQUEST_RUNS = r'(?:^|\s)[^\s"]*+"(\S++)\s(?:(\S++)\s++(\S*)|(\S+))"'
 # longer lines use REQUEST_RUNS. Both give the same groups.
 REQUEST_RUNS_FROM = 4096
 STATUS_PATTERN = r"\s(\d{3})\s"
-CONTENT_SIZE_PATTERN = r"(\d+)$"
+CONTENT_SIZE_PATTERN = r"(\d+)\z"
 # The same match written so that the engine backtracks once from the end of
 # the line instead of retrying every digit run from every start position
 # (the unanchored form costs several times more per line).
-CONTENT_SIZE_ANCHORED = r"(?s)^(?:.*\D)?(\d+)$"
+CONTENT_SIZE_ANCHORED = r"(?s)^(?:.*\D)?(\d+)\z"
 
 # Lenient variants: any leading token as host, an offset of either sign.
 LENIENT_HOST_PATTERN = r"^(\S+)"
@@ -68,8 +68,15 @@ def extract_host(line: Column | str, lenient: bool = False) -> Column:
 
 
 def extract_timestamp(line: Column | str, lenient: bool = False) -> Column:
-    """Bracketed time text ``dd/Mon/yyyy:HH:mm:ss -hhmm`` (either sign if lenient)."""
-    return F.regexp_extract(_col(line), LENIENT_TIMESTAMP_PATTERN if lenient else TIMESTAMP_PATTERN, 1)
+    """Bracketed time text ``dd/Mon/yyyy:HH:mm:ss -hhmm``.
+
+    If lenient, a time with an offset of either sign when the line has none
+    with a negative one.
+    """
+    strict = F.regexp_extract(_col(line), TIMESTAMP_PATTERN, 1)
+    if not lenient:
+        return strict
+    return F.when(strict == "", F.regexp_extract(_col(line), LENIENT_TIMESTAMP_PATTERN, 1)).otherwise(strict)
 
 
 def extract_request(line: Column | str) -> tuple[Column, Column, Column]:
@@ -111,7 +118,7 @@ def ends_with_dash(line: Column | str) -> Column:
 # '-' for ident and user. Built from the same pieces as the extraction.
 _WELL_FORMED_REST = (
     r"\s-\s-\s\[\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} -\d{4}]\s"
-    r'"\S+\s\S+\s*\S*"\s\d{3}\s\d+$'
+    r'"\S+\s\S+\s*\S*"\s\d{3}\s\d+\z'
 )
 WELL_FORMED_PATTERN = r"^\S+\.[\S+\.]+\S+" + _WELL_FORMED_REST
 # The same check with the host written deterministically. The host part can

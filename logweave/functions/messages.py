@@ -40,17 +40,22 @@ def parse_payload(value: Column | str) -> Column:
     return F.try_parse_json(payload_text(value))
 
 
+END_MARKER = "-end of payload-"
+
+
 def payload_kind(value: Column | str) -> Column:
     """``null``, ``not_json``, ``log_line`` (a JSON string), ``chat_message`` (an object) or ``other_json``."""
     value = _col(value)
     text = payload_text(value)
     parsed = F.try_parse_json(text)
     schema = F.schema_of_variant(parsed)
-    trimmed = F.regexp_replace(text, r"\A[ \t\n\r]+|[ \t\n\r]+\z", "")
+    # Parsing stops after the first value. Followed by a marker in an array, the
+    # payload is one value only if the marker comes second.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
+    alone = F.try_variant_get(listed, "$[1]", "string") == END_MARKER
     single = (
         F.when(schema == "STRING", text.rlike(JSON_STRING_PATTERN))
-        .when(schema.startswith("OBJECT"), trimmed.endswith("}"))
-        .when(schema.startswith("ARRAY"), trimmed.endswith("]"))
+        .when(schema.startswith("OBJECT") | schema.startswith("ARRAY"), alone)
         .otherwise(text.rlike(JSON_SCALAR_PATTERN))
     )
     return (

@@ -53,8 +53,20 @@ def value_counts(logs: DataFrame, field: str, k: int | None = None, distributed:
     """
     agg = logs.groupBy(field).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.sum("content_size").alias("bytes"),
+        F.try_sum("content_size").alias("bytes"),
     )
     order = [F.col("requests").desc(), F.col(field).asc()]
     ranked = with_rank_distributed(agg, order) if distributed and k is None else with_rank(agg, order, k)
     return ranked.select(field, "requests", "bytes", "rank")
+
+
+def heavy_hitters(df: DataFrame, col: str, percent: int, tracked: int = 10_000) -> DataFrame:
+    """Values of ``col`` that hold at least ``percent`` percent of the rows, with their estimated count.
+
+    One pass with a sketch of ``tracked`` counters: estimates are exact while
+    there are fewer distinct values, and off by a few rows in ``tracked`` beyond.
+    """
+    top = df.agg(F.count("*").alias("n"), F.expr(f"approx_top_k({col}, {100 // percent}, {tracked})").alias("top"))
+    return top.select("n", F.inline("top")).where(F.col("item").isNotNull() & (F.col("count") * 100 >= F.col("n") * percent)).select(
+        F.col("item").alias(col), F.col("count").alias("count_est")
+    )

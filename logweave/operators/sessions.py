@@ -40,7 +40,7 @@ def mark_session_starts(
     tie: str = "line_id",
     carry: Sequence[str] = ("endpoint",),
     gap_seconds: int = 1800,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = 600,
 ) -> DataFrame:
     """Rows plus ``bucket``, ``new_session``, ``local_session`` and ``prev_<c>`` for each carried column.
 
@@ -94,7 +94,7 @@ def sessions(
     time_col: str = "event_time",
     tie: str = "line_id",
     gap_seconds: int = 1800,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = 600,
 ) -> DataFrame:
     """One row per session: key, session_start, session_end, requests, bytes, endpoints.
 
@@ -139,7 +139,7 @@ def transitions(
     time_col: str = "event_time",
     tie: str = "line_id",
     gap_seconds: int = 1800,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = 600,
 ) -> DataFrame:
     """Counts of consecutive (from_endpoint, to_endpoint) pairs within sessions."""
     slim = materialize(logs.select(key, time_col, tie, "endpoint"))

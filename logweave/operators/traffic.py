@@ -17,8 +17,8 @@ def utc_instant(moment: datetime) -> Column:
 
 
 def requests_and_bytes() -> list[Column]:
-    """``requests`` (rows) and ``bytes`` (sum of content_size) aggregate columns."""
-    return [F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("bytes")]
+    """``requests`` (rows) and ``bytes`` (sum of content_size, NULL if too large for a bigint) aggregate columns."""
+    return [F.count(F.lit(1)).alias("requests"), F.try_sum("content_size").alias("bytes")]
 
 
 def errors(threshold: int = 400) -> Column:
@@ -91,11 +91,11 @@ def search_logs(
     """
     cond = (F.col(time_col) >= utc_instant(start)) & (F.col(time_col) < utc_instant(end))
     if "log_date" in logs.columns:
-        # The written date is within a day of the UTC instant (offsets are
-        # under 24 hours), so this wider date range keeps every match and lets
-        # a table partitioned by log_date skip the other dates' files.
-        first = (start.astimezone(timezone.utc) if start.tzinfo else start).date() - timedelta(days=1)
-        last = (end.astimezone(timezone.utc) if end.tzinfo else end).date() + timedelta(days=1)
+        # A four-digit offset moves the written date by up to 100 hours, so this
+        # wider date range keeps every match and lets a table partitioned by
+        # log_date skip the other dates' files.
+        first = (start.astimezone(timezone.utc) if start.tzinfo else start).date() - timedelta(days=5)
+        last = (end.astimezone(timezone.utc) if end.tzinfo else end).date() + timedelta(days=5)
         cond = cond & F.col("log_date").between(F.lit(first), F.lit(last))
     if where is not None:
         cond = cond & where

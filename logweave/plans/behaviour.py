@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators import forecast as FC
 from logweave.operators import sessions as SE
-from logweave.operators.sketches import heavy_hitters
+from logweave.operators.rank import heavy_hitters
 from logweave.operators.stage import materialize
 from logweave.operators.walk import stationary_rank
 from logweave.plans.common import clean_with_time
@@ -47,9 +47,8 @@ def endpoint_stationary_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def endpoint_heavy_hitters_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Endpoints with at least 1% of requests, from one pass of mergeable summaries."""
-    hits = heavy_hitters(clean_with_time(spark, folder), "endpoint", support=0.01, error=0.0025)
-    return hits.select("endpoint", F.col("count_est").alias("requests_est"))
+    """Endpoints with at least 1% of requests, found in one pass by a sketch."""
+    return heavy_hitters(clean_with_time(spark, folder), "endpoint", percent=1).withColumnRenamed("count_est", "requests_est")
 
 
 def late_lines_report(spark: SparkSession, folder: str, late_seconds: int = 3600) -> DataFrame:

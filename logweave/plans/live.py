@@ -3,9 +3,7 @@
 Each job reads ``access_lines`` (or ``topic_messages``) files from the folder
 as a file stream, keeps its progress in a fresh checkpoint under the shared
 folder, and returns what its sink holds after the last batch. ``max_files``
-bounds the files per micro-batch. Landing files are few and large (rotated,
-compressed logs), so each micro-batch is spread over the cluster's cores
-before the per-line parsing.
+bounds the files per micro-batch.
 """
 
 from __future__ import annotations
@@ -25,6 +23,7 @@ from logweave.session import fresh_dir
 from logweave.sinks.console import write_console
 from logweave.sinks.index import FolderIndex
 from logweave.sources.files import stream_table
+from logweave.sources.tables import access_lines
 from logweave.streaming import live as LV
 from logweave.streaming.control import run_with_restart
 from logweave.streaming.ingest import (
@@ -40,11 +39,11 @@ log = logging.getLogger(__name__)
 
 
 def _lines(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
-    return stream_table(spark, folder, "access_lines", S.ACCESS_LINES, max_files, spark.sparkContext.defaultParallelism)
+    return stream_table(spark, folder, "access_lines", S.ACCESS_LINES, max_files)
 
 
 def _messages(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
-    return stream_table(spark, folder, "topic_messages", S.TOPIC_ENVELOPE, max_files, spark.sparkContext.defaultParallelism)
+    return stream_table(spark, folder, "topic_messages", S.TOPIC_ENVELOPE, max_files)
 
 
 def _complete_result(stream: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
@@ -88,10 +87,20 @@ def live_traffic_per_hour(spark: SparkSession, folder: str, max_files: int | Non
 
 
 def live_traffic_append(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Hourly traffic emitted once per window as the 2-hour watermark passes it."""
-    clean = CL.clean_logs(_lines(spark, folder, max_files), keep=("line_id",), with_time=True)
+    """Hourly traffic emitted once per window as the 2-hour watermark passes it.
+
+    Lines dated well after their file's day would move the watermark past all
+    others; they are left out here and reported by ``future_dated_lines``.
+    """
+    clean = CL.clean_logs(_lines(spark, folder, max_files), keep=("line_id", "file_name"), with_time=True)
     schema = "window_start timestamp, window_end timestamp, requests bigint, bytes bigint"
-    return _append_result(LV.live_traffic(clean, "1 hour", "2 hours"), spark, "live-traffic-append", schema)
+    return _append_result(LV.live_traffic(clean.where(~LV.is_ahead()), "1 hour", "2 hours"), spark, "live-traffic-append", schema)
+
+
+def future_dated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines dated more than two days after their log file's day, which the append-mode jobs leave out."""
+    clean = CL.clean_logs(access_lines(spark, folder), keep=("line_id", "file_name"), with_time=True)
+    return clean.where(LV.is_ahead()).select("line_id", "file_name", "event_time", "host", "endpoint")
 
 
 def live_error_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -113,10 +122,15 @@ def live_host_sessions(spark: SparkSession, folder: str, max_files: int | None =
     rows of a busy host reach one task as a few partial sessions per task
     instead of one row per request.
     """
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    clean = CL.clean_logs(_lines(spark, folder, max_files), keep=("line_id",), with_time=True)
+    clean = CL.clean_logs(_lines(spark, folder, max_files), keep=("line_id", "file_name"), with_time=True)
     schema = "host string, session_start timestamp, session_end timestamp, requests bigint, bytes bigint"
-    return _append_result(LV.live_sessions(clean), spark, "live-sessions", schema)
+    merge = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "true")
+    try:
+        return _append_result(LV.live_sessions(clean.where(~LV.is_ahead())), spark, "live-sessions", schema)
+    finally:
+        spark.conf.set(merge, before)
 
 
 QUALITY_COUNTS = ("total_lines", "complete_lines", "clean_rows", "rejected_rows")

@@ -88,7 +88,7 @@ def checkpoint_batch_sizes(spark: SparkSession, folder: str) -> DataFrame:
     )
     out = per_batch.join(per_batch_docs, "batch_id", "left")
     duration = F.when(
-        F.col("committed"), F.unix_micros("last_commit") / 1e6 - F.unix_micros("first_plan") / 1e6
+        F.col("committed"), (F.unix_micros("last_commit") - F.unix_micros("first_plan")) / 1e6
     )
     return out.select(
         "batch_id",

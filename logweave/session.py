@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
+from logweave.operators.stage import scratch_folder
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "logweave") -> SparkSession:
     """A session with the settings the jobs are tuned for.
@@ -46,5 +46,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/logweave/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new folder on shared storage for one run of a job, deleted when the session's process ends."""
+    return f"{scratch_folder(spark)}/{purpose}"

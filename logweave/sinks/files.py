@@ -77,11 +77,12 @@ def write_outcomes(
         F.when(ok, F.lit("clean")).otherwise(F.lit("rejected")).alias("outcome"),
     )
     parts = ["outcome", "log_date"]
+    # Small dates become one file each; adaptive execution splits a busy one.
+    out = out.hint("rebalance", "outcome", "log_date")
     writer = out.write.mode(mode)
     if batch_id is not None:
         out = out.withColumn("batch", F.lit(int(batch_id)))
         parts.append("batch")
         writer = out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    # No shuffle before the write: a busy date stays spread over all tasks.
     writer.partitionBy(*parts).parquet(path)
     return f"{path}/outcome=clean", f"{path}/outcome=rejected"

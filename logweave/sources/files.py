@@ -52,14 +52,17 @@ def stream_table(
     max_files: int | None = None,
     spread_to: int | None = None,
 ) -> DataFrame:
-    """New Parquet files of table ``name`` (``<name>.parquet`` or ``<name>*.parquet``) in ``folder`` as a stream.
+    """New Parquet files of table ``name`` in ``folder`` as a stream.
+
+    The table is one or more files ``<name>*.parquet``, or folders of part
+    files with such names.
 
     ``spread_to`` redistributes each micro-batch round-robin over that many
     partitions, for landing folders of few large files that a micro-batch
     would otherwise read with one task per file.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    df = reader.parquet(folder)
+    df = reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
     return df.repartition(spread_to) if spread_to else df

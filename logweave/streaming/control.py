@@ -40,8 +40,3 @@ def run_with_restart(
             log.warning("streaming query failed (%s); restart %d in %.1fs", error, restarts + 1, wait)
             restarts += 1
             sleep(wait)
-
-
-def available_now(writer):
-    """Process everything available, then stop: batch-like runs of a stream."""
-    return writer.trigger(availableNow=True)

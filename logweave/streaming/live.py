@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators import traffic as TR
 
 
+def is_ahead(days: int = 2) -> Column:
+    """Whether a line's event_time is over ``days`` days after the end of the day in its file_name.
+
+    False where the name has no date. One such line would move a stream's
+    watermark so far that every later line counts as late.
+    """
+    day = F.try_to_timestamp(F.regexp_extract("file_name", r"(\d{8})\D*$", 1), F.lit("yyyyMMdd"))
+    return F.coalesce(F.col("event_time") >= day + F.expr(f"interval {days + 1} days"), F.lit(False))
+
+
 def live_traffic(clean: DataFrame, interval: str = "1 hour", delay: str = "2 hours") -> DataFrame:
     """Requests and bytes per event-time window, with a watermark of ``delay``.
 

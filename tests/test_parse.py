@@ -177,7 +177,7 @@ def _python_fields(line):
     from logweave.functions import extract as X
 
     def first(pattern, i=1):
-        m = re.search(pattern, line, re.ASCII)
+        m = re.search(pattern.replace(r"\z", r"\Z"), line, re.ASCII)
         return m.group(i) if m else ""
 
     return (first(X.HOST_PATTERN), first(X.TIMESTAMP_PATTERN), first(X.REQUEST_PATTERN, 1),
@@ -244,10 +244,10 @@ def _python_lenient(line):
     from logweave.functions import extract as X
 
     def first(pattern, i=1):
-        m = re.search(pattern, line, re.ASCII)
+        m = re.search(pattern.replace(r"\z", r"\Z"), line, re.ASCII)
         return m.group(i) if m else ""
 
-    host, ts = first(X.LENIENT_HOST_PATTERN), first(X.LENIENT_TIMESTAMP_PATTERN)
+    host, ts = first(X.LENIENT_HOST_PATTERN), first(X.TIMESTAMP_PATTERN) or first(X.LENIENT_TIMESTAMP_PATTERN)
     method, endpoint, protocol = (first(X.REQUEST_PATTERN, i) for i in (1, 2, 3))
     status, size = first(X.STATUS_PATTERN), first(X.CONTENT_SIZE_PATTERN)
     if protocol == "" and method != "":

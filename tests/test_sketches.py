@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from logweave.operators.sketches import heavy_hitters
+from logweave.operators.rank import heavy_hitters
 
 
 def test_heavy_hitters_bounds(spark):
@@ -14,7 +14,7 @@ def test_heavy_hitters_bounds(spark):
     rnd.shuffle(values)
     n = len(values)
     df = spark.createDataFrame([(v,) for v in values], "endpoint string").repartition(7)
-    got = {r.endpoint: r.count_est for r in heavy_hitters(df, "endpoint", support=0.01, error=0.0025).collect()}
+    got = {r.endpoint: r.count_est for r in heavy_hitters(df, "endpoint", percent=1).collect()}
     exact = {}
     for v in values:
         exact[v] = exact.get(v, 0) + 1
