@@ -27,6 +27,8 @@ from logweave.operators.stage import materialize
 WIDTH = 5
 SIMILAR = (75, 100)
 BANDS, ROWS, BATCH = 48, 6, 48
+#: Buckets of up to FEW members are paired by a join, larger ones compared in blocks of BLOCK.
+FEW, BLOCK = 16, 512
 _RANDOM = np.random.default_rng(20)
 _BYTES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _FACTORS = _RANDOM.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -125,25 +127,65 @@ def least_matches(similar: float, miss: float, total: int = BANDS * ROWS, batch:
     return out
 
 
+def agreeing(left: np.ndarray, right: np.ndarray, needed: dict[int, int]) -> np.ndarray:
+    """Which rows of two signature matrices stay probable up to the last batch."""
+    alive, agree = np.arange(len(left)), np.zeros(len(left), dtype=int)
+    for n, least in needed.items():
+        agree[alive] += (left[alive, n - BATCH : n] == right[alive, n - BATCH : n]).sum(axis=1)
+        alive = alive[agree[alive] >= least]
+    out = np.zeros(len(left), dtype=bool)
+    out[alive] = True
+    return out
+
+
+def _matrix(signatures: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), dtype=np.uint16).reshape(len(signatures), -1)
+
+
 def plausible(miss: float):
     """A column function of two signatures: false once the pair is improbable."""
     needed = least_matches(SIMILAR[0] / SIMILAR[1], miss)
 
     @F.pandas_udf("boolean")
     def check(a: pd.Series, b: pd.Series) -> pd.Series:
-        left, right = (np.frombuffer(b"".join(s), dtype=np.uint16).reshape(len(s), -1) for s in (a, b))
-        alive, agree = np.arange(len(a)), np.zeros(len(a), dtype=int)
-        for n, least in needed.items():
-            agree[alive] += (left[alive, n - BATCH : n] == right[alive, n - BATCH : n]).sum(axis=1)
-            alive = alive[agree[alive] >= least]
-        out = np.zeros(len(a), dtype=bool)
-        out[alive] = True
-        return pd.Series(out)
+        return pd.Series(agreeing(_matrix(a), _matrix(b), needed))
 
     return check
 
 
-def near_duplicates(docs: DataFrame, miss: float = 1e-6, centres: int = 2) -> DataFrame:
+def linked_in_blocks(members: DataFrame, miss: float) -> DataFrame:
+    """Links (a, b) that join the groups within large buckets.
+
+    ``members`` holds (key, n, doc_id, component, signature, hashes), with ``n``
+    the size of the bucket. Its members are dealt into blocks of about
+    ``BLOCK``, and each task compares two blocks. Pairs whose groups are already
+    joined need no comparison, so a task returns fewer links than it has rows.
+    """
+    needed = least_matches(SIMILAR[0] / SIMILAR[1], miss)
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    dealt = members.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
+    dealt = dealt.select("key", "doc_id", "component", "signature", "hashes", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"))
+
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        values, ids, hashes = _matrix(group["signature"]), group["doc_id"].to_numpy(), group["hashes"].to_numpy()
+        groups, found = group["component"].to_numpy(copy=True), []
+        for row in range(len(ids)):
+            rest = np.flatnonzero(groups[row + 1 :] != groups[row]) + row + 1
+            # The first batch rules out most; the others are looked at only for what is left.
+            rest = rest[(values[rest, :BATCH] == values[row, :BATCH]).sum(axis=1) >= needed[BATCH]]
+            for other in rest[agreeing(values[rest], np.broadcast_to(values[row], (len(rest), values.shape[1])), needed)]:
+                if groups[other] != groups[row]:
+                    common = len(np.intersect1d(hashes[row], hashes[other], assume_unique=True))
+                    if common * SIMILAR[1] >= (len(hashes[row]) + len(hashes[other]) - common) * SIMILAR[0]:
+                        found.append((ids[row], ids[other]))
+                        groups[groups == groups[other]] = groups[row]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return dealt.groupBy("key", "i", "j").applyInPandas(link, "a bigint, b bigint")
+
+
+def near_duplicates(docs: DataFrame, miss: float = 1e-6, rounds: int = 1) -> DataFrame:
     """Groups of near-duplicate documents: doc_id, n_shingles, component_id, kept.
 
     ``docs`` needs doc_id and text. ``component_id`` is the smallest doc_id
@@ -159,14 +201,14 @@ def near_duplicates(docs: DataFrame, miss: float = 1e-6, centres: int = 2) -> Da
     crowded = materialize(keys.join(shared, "key"))
     candidates = crowded.select("doc_id").distinct()
     hashes = F.pandas_udf(lambda texts: pd.Series([shingle_hashes(t).view(np.int64) for t in texts]), "array<bigint>")
-    full = materialize(docs.join(candidates, "doc_id", "left_semi").select("doc_id", hashes("text").alias("hashes")))
+    signed = signatures.join(candidates, "doc_id", "left_semi")
+    full = materialize(docs.select("doc_id", "text").join(signed, "doc_id").select("doc_id", "signature", hashes("text").alias("hashes")))
     check = plausible(miss)
 
     def verified(pairs: DataFrame) -> DataFrame:
         side = lambda df, name, column: df.select(F.col("doc_id").alias(name), F.col(column).alias(f"{column}_{name}"))
         for column in ("signature", "hashes"):
-            source = signatures if column == "signature" else full
-            pairs = pairs.join(side(source, "a", column), "a").join(side(source, "b", column), "b")
+            pairs = pairs.join(side(full, "a", column), "a").join(side(full, "b", column), "b")
             if column == "signature":
                 pairs = pairs.where(check("signature_a", "signature_b")).select("a", "b")
         common = F.size(F.array_intersect("hashes_a", "hashes_b"))
@@ -174,22 +216,29 @@ def near_duplicates(docs: DataFrame, miss: float = 1e-6, centres: int = 2) -> Da
         return pairs.where(common * SIMILAR[1] >= union * SIMILAR[0]).select("a", "b")
 
     links, groups = None, None
-    for turn in range(centres + 1):
+    for turn in range(rounds + 1):
         members = crowded.withColumn("component", F.col("doc_id"))
         if groups is not None:
             joined = crowded.join(groups, F.col("doc_id") == F.col("id"), "left")
             members = joined.select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        if turn < centres:
-            order = F.xxhash64("doc_id", F.lit(turn))
-            centre = members.groupBy("key").agg(F.min(F.struct(order, "doc_id", "component")).alias("c"))
-            other = centre.select("key", F.col("c.doc_id").alias("other"), F.col("c.component").alias("other_component"))
+        if turn < rounds:
+            # Everyone is compared with one member of another group that shares a bucket, at random.
+            order = F.struct(F.xxhash64("component", F.lit(turn)).alias("order"), "component", "doc_id")
+            ends = members.groupBy("key").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low.component != high.component")
+            other = F.when(F.col("component") == F.col("low.component"), F.col("high.doc_id")).otherwise(F.col("low.doc_id"))
+            met = members.join(ends, "key").select("doc_id", other.alias("other"))
+            met = met.groupBy("doc_id").agg(F.min(F.struct(F.xxhash64("doc_id", "other", F.lit(turn)).alias("order"), F.col("other").alias("doc_id"))).alias("c"))
+            pairs = met.select("doc_id", F.col("c.doc_id").alias("other"))
         else:
-            mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-            members = members.join(mixed.select("key"), "key", "left_semi")
-            other = members.select("key", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
-        pairs = members.join(other, "key").where("component != other_component")
+            mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+            members = materialize(members.join(mixed.where("low < high").select("key", "n"), "key"))
+            few, many = members.where(F.col("n") <= FEW), members.where(F.col("n") > FEW)
+            other = few.select("key", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
+            pairs = few.join(other, "key").where("component < other_component").select("doc_id", "other")
+            joined_up = linked_in_blocks(many.join(full, "doc_id"), miss)
         pairs = pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-        found = materialize(verified(pairs))
+        found = verified(pairs)
+        found = materialize(found if turn < rounds else found.unionByName(joined_up))
         links = found if links is None else links.unionByName(found)
         groups = materialize(connected_components(links))
         links = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
