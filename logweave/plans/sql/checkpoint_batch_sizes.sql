@@ -9,5 +9,5 @@ docs AS (
    AND d."offset" >= b.start_offset AND d."offset" < b.end_offset
   GROUP BY b.batch_id)
 SELECT per.batch_id, per.messages, coalesce(docs.documents, 0) AS documents, per.committed,
-       CASE WHEN per.committed THEN epoch(per.last_commit) - epoch(per.first_plan) END AS duration_seconds
+       CASE WHEN per.committed THEN (epoch_us(per.last_commit) - epoch_us(per.first_plan)) / 1e6 END AS duration_seconds
 FROM per LEFT JOIN docs USING (batch_id)
