@@ -29,22 +29,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
-
-    Checkpoints, stream progress and intermediate tables must live on storage
-    that every executor sees, so the folder is read from the session rather
-    than chosen here.
-    """
-    conf = spark.sparkContext.getConf()
-    folder = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return folder.rstrip("/")
-
-
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder on shared storage for one run of a job, deleted when the session's process ends."""
     return f"{scratch_folder(spark)}/{purpose}"
