@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from logweave.operators.stage import materialize
 
 
-def _fingerprint(edges: DataFrame) -> tuple[int, int]:
-    row = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b") % 1_000_000_007).alias("h")).first()
-    return row.n, row.h
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every id has one link to a smaller id and none to a larger one, or only links to larger ones."""
+    up = edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    down = edges.select(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    ends = up.unionByName(down).groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.agg(F.count_if(F.col("up") + F.col("down") > 1)).first()[0] == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,12 +26,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     of rows is no problem, and there are never more links than at the start.
     """
     edges = materialize(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while (now := _fingerprint(edges)) != before:
-        before = now
+    while not _only_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         lowest = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(lowest, "a").where("b != m").select(F.greatest("b", "m").alias("a"), F.least("b", "m").alias("b"))
         edges = materialize(smaller.unionByName(lowest.select("a", F.col("m").alias("b"))).distinct())

@@ -7,7 +7,7 @@ as the posterior probability that it is similar enough falls below a chosen
 miss probability; what survives is verified on the full sets.
 
 A group of copies is never expanded into all its pairs: equal sets are one row,
-the members of a band's bucket are first compared with a few centres, and only
+the members of a band's bucket are first compared with one centre, and only
 members that are still in different groups are compared with each other.
 """
 
@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.graph import connected_components
@@ -165,13 +165,17 @@ def linked_in_blocks(members: DataFrame, miss: float) -> DataFrame:
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     dealt = members.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
-    dealt = dealt.select("key", "doc_id", "component", "signature", "hashes", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"))
+    dealt = dealt.select("key", "doc_id", "component", "signature", "hashes", "own", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"))
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
+        # Two blocks are compared with each other only; each one also meets itself in a task of its own.
+        group = group.sort_values("own", ignore_index=True)
+        own = group["own"].to_numpy()
+        second = own == own[-1]
         values, ids, hashes = _matrix(group["signature"]), group["doc_id"].to_numpy(), group["hashes"].to_numpy()
         groups, found = group["component"].to_numpy(copy=True), []
-        for row in range(len(ids)):
-            rest = np.flatnonzero(groups[row + 1 :] != groups[row]) + row + 1
+        for row in np.flatnonzero(own == own[0]):
+            rest = np.flatnonzero(second[row + 1 :] & (groups[row + 1 :] != groups[row])) + row + 1
             # The first batch rules out most; the others are looked at only for what is left.
             rest = rest[(values[rest, :BATCH] == values[row, :BATCH]).sum(axis=1) >= needed[BATCH]]
             for other in rest[agreeing(values[rest], np.broadcast_to(values[row], (len(rest), values.shape[1])), needed)]:
@@ -185,7 +189,7 @@ def linked_in_blocks(members: DataFrame, miss: float) -> DataFrame:
     return dealt.groupBy("key", "i", "j").applyInPandas(link, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, miss: float = 1e-6, rounds: int = 1) -> DataFrame:
+def near_duplicates(docs: DataFrame, miss: float = 1e-6) -> DataFrame:
     """Groups of near-duplicate documents: doc_id, n_shingles, component_id, kept.
 
     ``docs`` needs doc_id and text. ``component_id`` is the smallest doc_id
@@ -196,52 +200,47 @@ def near_duplicates(docs: DataFrame, miss: float = 1e-6, rounds: int = 1) -> Dat
     filled = facts.where("n_shingles > 0")
     sets = filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     signatures = filled.join(sets.select("doc_id"), "doc_id", "left_semi").select("doc_id", "signature")
+
+    # A bucket's centre is its first member in a random order that all buckets share.
+    def order(name: str) -> Column:
+        return F.struct(F.xxhash64(name).alias("order"), F.col(name).alias("doc_id"))
+
     keys = band_keys(signatures)
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    crowded = materialize(keys.join(shared, "key"))
-    candidates = crowded.select("doc_id").distinct()
+    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min(order("doc_id")).doc_id.alias("centre")).where("n > 1")
+    crowded = materialize(keys.join(shared.drop("n"), "key"))
+    centres = crowded.groupBy("doc_id").agg(F.min(order("centre")).doc_id.alias("centre"))
     hashes = F.pandas_udf(lambda texts: pd.Series([shingle_hashes(t).view(np.int64) for t in texts]), "array<bigint>")
-    signed = signatures.join(candidates, "doc_id", "left_semi")
-    full = materialize(docs.select("doc_id", "text").join(signed, "doc_id").select("doc_id", "signature", hashes("text").alias("hashes")))
+    signed = signatures.join(centres, "doc_id")
+    full = materialize(docs.select("doc_id", "text").join(signed, "doc_id").select("doc_id", "centre", "signature", hashes("text").alias("hashes")))
     check = plausible(miss)
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        side = lambda df, name, column: df.select(F.col("doc_id").alias(name), F.col(column).alias(f"{column}_{name}"))
-        for column in ("signature", "hashes"):
-            pairs = pairs.join(side(full, "a", column), "a").join(side(full, "b", column), "b")
-            if column == "signature":
-                pairs = pairs.where(check("signature_a", "signature_b")).select("a", "b")
+    def side(name: str, *columns: str) -> DataFrame:
+        return full.select(F.col("doc_id").alias(name), *[F.col(column).alias(f"{column}_{name}") for column in columns])
+
+    def similar(pairs: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("hashes_a", "hashes_b"))
         union = F.size("hashes_a") + F.size("hashes_b") - common
         return pairs.where(common * SIMILAR[1] >= union * SIMILAR[0]).select("a", "b")
 
-    links, groups = None, None
-    for turn in range(rounds + 1):
-        members = crowded.withColumn("component", F.col("doc_id"))
-        if groups is not None:
-            joined = crowded.join(groups, F.col("doc_id") == F.col("id"), "left")
-            members = joined.select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        if turn < rounds:
-            # Everyone is compared with one member of another group that shares a bucket, at random.
-            order = F.struct(F.xxhash64("component", F.lit(turn)).alias("order"), "component", "doc_id")
-            ends = members.groupBy("key").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low.component != high.component")
-            other = F.when(F.col("component") == F.col("low.component"), F.col("high.doc_id")).otherwise(F.col("low.doc_id"))
-            met = members.join(ends, "key").select("doc_id", other.alias("other"))
-            met = met.groupBy("doc_id").agg(F.min(F.struct(F.xxhash64("doc_id", "other", F.lit(turn)).alias("order"), F.col("other").alias("doc_id"))).alias("c"))
-            pairs = met.select("doc_id", F.col("c.doc_id").alias("other"))
-        else:
-            mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-            members = materialize(members.join(mixed.where("low < high").select("key", "n"), "key"))
-            few, many = members.where(F.col("n") <= FEW), members.where(F.col("n") > FEW)
-            other = few.select("key", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
-            pairs = few.join(other, "key").where("component < other_component").select("doc_id", "other")
-            joined_up = linked_in_blocks(many.join(full, "doc_id"), miss)
-        pairs = pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-        found = verified(pairs)
-        found = materialize(found if turn < rounds else found.unionByName(joined_up))
-        links = found if links is None else links.unionByName(found)
-        groups = materialize(connected_components(links))
-        links = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    # Everyone is compared with one centre, which joins most of a large group.
+    met = side("a", "centre", "signature", "hashes").withColumnRenamed("centre_a", "b").where("a != b")
+    stars = materialize(similar(met.join(side("b", "signature", "hashes"), "b").where(check("signature_a", "signature_b"))))
+    further = stars.select(F.col("a").alias("b"), F.col("b").alias("c"))
+    labels = stars.join(further, "b", "left").select(F.col("a").alias("doc_id"), F.coalesce("c", "b").alias("component"))
+
+    # Members that share a bucket but not yet a group are compared with each other.
+    members = crowded.join(labels, "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    members = materialize(members.join(mixed.where("low < high").select("key", "n"), "key"))
+    few, many = members.where(F.col("n") <= FEW), members.where(F.col("n") > FEW)
+    other = few.select("key", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
+    pairs = few.join(other, "key").where("component < other_component")
+    pairs = pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    pairs = pairs.join(side("a", "signature"), "a").join(side("b", "signature"), "b").where(check("signature_a", "signature_b"))
+    found = similar(pairs.select("a", "b").join(side("a", "hashes"), "a").join(side("b", "hashes"), "b"))
+    found = found.unionByName(linked_in_blocks(many.join(full.drop("centre"), "doc_id"), miss))
+
+    groups = materialize(connected_components(stars.unionByName(found)))
     group_of_set = sets.join(groups, F.col("doc_id") == F.col("id"), "left").select("digest", F.coalesce("component", "doc_id").alias("component_id"))
     grouped = filled.join(group_of_set, "digest").select("doc_id", "n_shingles", "component_id")
     alone = facts.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
