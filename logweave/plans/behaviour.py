@@ -11,6 +11,7 @@ from logweave.operators.rank import heavy_hitters
 from logweave.operators.stage import materialize
 from logweave.operators.walk import stationary_rank
 from logweave.plans.common import clean_with_time
+from logweave.streaming.live import is_ahead
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -109,7 +110,9 @@ def hourly_traffic_forecast(spark: SparkSession, folder: str, horizon_hours: int
     """Requests forecast for each hour of the day after the last observed hour.
 
     Seasonal-naive blend on the UTC hourly series (see
-    :func:`logweave.operators.forecast.seasonal_forecast`).
+    :func:`logweave.operators.forecast.seasonal_forecast`). Lines dated well
+    after their file's day are left out: the series would reach up to them.
     """
-    series = FC.hourly_series(clean_with_time(spark, folder))
+    logs = clean_with_time(spark, folder, keep=("line_id", "file_name")).where(~is_ahead())
+    series = FC.hourly_series(logs)
     return FC.seasonal_forecast(series, horizon_hours)

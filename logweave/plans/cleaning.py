@@ -252,16 +252,6 @@ def pending_log_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def resume_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean records of the log files the file-ingest checkpoint has not yet seen."""
-    lines = tables.access_lines(spark, folder)
-    seen = tables.file_log(spark, folder).select("file_name")
-    unseen = lines.join(seen, "file_name", "left_anti")
-    return CL.clean_logs(unseen, keep=("line_id", "file_name", "line_no")).select(
-        "line_id", *FIELDS, "file_name", "line_no"
-    )
-
-
 # Rotated log files are named access.log-<yyyymmdd>.gz.
 FILE_DATE_PATTERN = r"access\.log-([0-9]{8})\.gz$"
 

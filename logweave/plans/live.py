@@ -61,15 +61,18 @@ def _complete_result(stream: DataFrame, spark: SparkSession, purpose: str) -> Da
     return spark.read.parquet(out)
 
 
-def _append_result(stream: DataFrame, spark: SparkSession, purpose: str, schema) -> DataFrame:
-    """Run an append-mode stream; each batch lands in its own folder (rewritten on retry)."""
+def _append_result(stream: DataFrame, spark: SparkSession, purpose: str, schema, show: bool = False) -> DataFrame:
+    """Run an append-mode stream; each batch lands in its own folder (rewritten on retry) and is printed if wanted."""
     base = fresh_dir(spark, purpose)
     out = f"{base}/result"
     written = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={int(batch_id)}")
+        path = f"{out}/batch={int(batch_id)}"
+        batch.write.mode("overwrite").parquet(path)
         written.append(batch_id)
+        if show:
+            spark.read.schema(schema).parquet(path).show(truncate=False)
 
     q = stream.writeStream.outputMode("append").foreachBatch(write).option(
         "checkpointLocation", f"{base}/checkpoint"
@@ -211,6 +214,15 @@ def topic_logs_to_index(spark: SparkSession, folder: str, max_files: int | None
     return index.read(spark).select("doc_id", "partition", "offset", *FIELDS)
 
 
+def topic_logs_to_console(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Read the topic as a stream from its start and print each batch's extracted fields; return every row.
+
+    As on any console, the first 20 rows of a batch are printed.
+    """
+    stream = TP.extracted_fields(_messages(spark, folder, max_files))
+    return _append_result(stream, spark, "topic-console", stream.schema, show=True)
+
+
 def topic_to_console(spark: SparkSession, folder: str, checkpoint: str, max_files: int | None = None) -> int:
     """Print the seven extracted fields of every new topic message, batch by batch.
 

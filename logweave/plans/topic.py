@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from logweave.session import fresh_dir
 from logweave.sinks import files as FS
 from logweave.sources import tables
 
-REPLAY_FROM = datetime(2024, 3, 15)
-
 
 def decode_topic_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's JSON-string payload decoded back into its log line."""
@@ -29,28 +25,11 @@ def decode_chat_messages(spark: SparkSession, folder: str) -> DataFrame:
     return TP.decode_chat(tables.topic_messages(spark, folder))
 
 
-def topic_logs_to_console(spark: SparkSession, folder: str) -> DataFrame:
-    """Every message with the seven fields extracted from its decoded line."""
-    return TP.extracted_fields(tables.topic_messages(spark, folder))
-
-
 def topic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Clean documents of every log message on the topic, keyed by topic/partition/offset."""
     return TP.topic_documents(tables.topic_messages(spark, folder))
 
 
-def resume_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents of the messages a restart reads: from each partition's committed offset on."""
-    msgs = tables.topic_messages(spark, folder)
-    return TP.topic_documents(TP.resume_from_commits(msgs, tables.offset_commits(spark, folder)))
-
-
-def replay_topic_from_time(spark: SparkSession, folder: str, moment: datetime = REPLAY_FROM) -> DataFrame:
-    """Documents of a replay that starts each partition at the first offset at or after ``moment``."""
-    msgs = tables.topic_messages(spark, folder)
-    return TP.topic_documents(TP.replay_from_time(msgs, moment))
-
-
 def topic_payload_kinds(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per payload kind, and how many log lines among them are clean."""
     msgs = tables.topic_messages(spark, folder)

@@ -32,3 +32,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder on shared storage for one run of a job, deleted when the session's process ends."""
     return f"{scratch_folder(spark)}/{purpose}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any store that Spark reads."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,33 @@ def read_log_files(spark: SparkSession, paths: str | Sequence[str], with_file: b
 
     Gzip files cannot be split, so each is read by one task; the lines are
     spread over the cluster before any per-line work. ``with_file`` adds the
-    source ``file_name``.
+    source ``file_name``. Only ``\\n`` ends a line.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.text(paths)
+    df = spark.read.text(paths, lineSep="\n")
     if with_file:
         df = df.withColumn("file_name", F.input_file_name())
     return spread(df)
 
 
+def load_log_folder(spark: SparkSession, folder: str, glob: str = "*.gz") -> DataFrame:
+    """Every line of the log files below ``folder``: file_name, line_no, value.
+
+    ``file_name`` is the path below the folder, with a leading slash, and
+    ``line_no`` counts from 1. Only ``\\n`` ends a line; empty lines stay.
+    The files must be gzipped or otherwise read as a whole, one task each, so
+    that Spark's row ids rise by one from line to line of a file.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+    lines = reader.text(folder, lineSep="\n").select("_metadata.file_path", F.monotonically_increasing_id().alias("id"), "value")
+    # One row per file, joined back instead of a window, which would sort all lines of a file.
+    starts = lines.groupBy("file_path").agg(F.min("id").alias("first"))
+    root = urlsplit(folder).path.rstrip("/")
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    name = F.substr(path, F.instr(path, root) + F.lit(len(root)))
+    return lines.join(starts, "file_path").select(name.alias("file_name"), (F.col("id") - F.col("first") + 1).alias("line_no"), "value")
+
+
 def stream_log_files(
     spark: SparkSession,
     folder: str,
@@ -33,7 +52,7 @@ def stream_log_files(
     with_file: bool = False,
 ) -> DataFrame:
     """New text log files arriving in ``folder`` as a stream of lines."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:

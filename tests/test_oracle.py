@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from logweave.plans import behaviour, cleaning, daily, dashboard, live, topic
+from logweave.plans import behaviour, cleaning, daily, dashboard, live, resume, topic
 from logweave.plans.sql import available, oracle
 from tests.helpers import assert_same_rows, collect
 
@@ -26,7 +26,7 @@ JOBS = {
     "clean_logs_by_date": cleaning.clean_logs_by_date,
     "backfill_index_from_files": cleaning.backfill_index_from_files,
     "pending_log_files": cleaning.pending_log_files,
-    "resume_file_ingest": cleaning.resume_file_ingest,
+    "resume_file_ingest": resume.resume_file_ingest,
     "requests_by_status": dashboard.requests_by_status,
     "top_hosts": dashboard.top_hosts,
     "top_endpoints": dashboard.top_endpoints,
@@ -69,10 +69,10 @@ JOBS = {
     "endpoint_transitions": behaviour.endpoint_transitions,
     "decode_topic_lines": topic.decode_topic_lines,
     "decode_chat_messages": topic.decode_chat_messages,
-    "topic_logs_to_console": topic.topic_logs_to_console,
+    "topic_logs_to_console": live.topic_logs_to_console,
     "topic_logs_to_index": topic.topic_documents,
-    "resume_topic_ingest": topic.resume_topic_ingest,
-    "replay_topic_from_time": topic.replay_topic_from_time,
+    "resume_topic_ingest": resume.resume_topic_ingest,
+    "replay_topic_from_time": resume.replay_topic_from_time,
     "topic_payload_kinds": topic.topic_payload_kinds,
     "topic_backlog_per_partition": topic.topic_backlog_per_partition,
     "checkpoint_batch_sizes": topic.checkpoint_batch_sizes,

@@ -1,7 +1,9 @@
 """Physical plans: cleaning stays in generated code, scans are pruned, cuts happen early."""
 
 from logweave.operators.clean import clean_logs
-from logweave.plans import daily, dashboard, topic
+from logweave.operators.topic import resume_from_commits
+from logweave.plans import daily, dashboard
+from logweave.sources import tables
 
 
 def plan(df) -> str:
@@ -28,7 +30,8 @@ def test_top_k_per_day_cut_before_shuffle(spark, data_dir):
 
 
 def test_bounded_tables_are_broadcast(spark, data_dir):
-    text = plan(topic.resume_topic_ingest(spark, f"{data_dir}/sf0.01"))
+    folder = f"{data_dir}/sf0.01"
+    text = plan(resume_from_commits(tables.topic_messages(spark, folder), tables.offset_commits(spark, folder)))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
