@@ -31,8 +31,8 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """Rows (vec_id, space, vector) that can be linked.
 
-    Rows without label or vector, and vectors that are zero or hold a null or
-    non-finite component, are left out. ``space`` keeps labels and dimensions
+    Rows without id, label or vector, and vectors that are zero or hold a null
+    or non-finite component, are left out. ``space`` keeps labels and dimensions
     apart; ``vector`` holds 64-bit numbers.
     """
 
@@ -47,7 +47,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
                     rows.append((vec_id, f"{label}/{len(vector)}", vector.tobytes()))
             yield pd.DataFrame(rows, columns=["vec_id", "space", "vector"])
 
-    asked = vectors.where("label is not null and embedding is not null")
+    asked = vectors.where("vec_id is not null and label is not null and embedding is not null")
     return asked.select("vec_id", F.col("label").cast("string").alias("label"), "embedding").mapInPandas(convert, "vec_id bigint, space string, vector binary")
 
 
@@ -108,11 +108,14 @@ def near_duplicate_vectors(vectors: DataFrame, similar: float = 0.93, pivots: in
     """Groups of vectors linked by a cosine of ``similar`` or more within their label.
 
     ``vectors`` needs vec_id, embedding and label. Returns vec_id, n_links,
-    component_id (the smallest vec_id reachable) and kept.
+    component_id (the smallest vec_id reachable) and kept. A row without id is
+    linked with nothing and kept. Repeated rows are copies that link with each
+    other; different vectors under one id share their links.
     """
     usable = materialize(usable_vectors(vectors).withColumn("key", F.sha1(F.concat(F.col("space").cast("binary"), "vector"))))
-    same = usable.groupBy("key").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    distinct = materialize(usable.drop("key").join(same.drop("key"), "vec_id"))
+    same = usable.groupBy("key").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("space").alias("space"), F.first("vector").alias("vector"))
+    same = materialize(same)
+    distinct = same.select("vec_id", "space", "vector", "copies")
     chosen: dict[int, list[np.ndarray]] = {}
     for row in distinct.select("vector").orderBy(F.xxhash64("vec_id")).limit(pivots).collect():
         chosen.setdefault(len(row.vector) // 8, []).append(_unit(pd.Series([bytes(row.vector)]))[0])
@@ -125,7 +128,7 @@ def near_duplicate_vectors(vectors: DataFrame, similar: float = 0.93, pivots: in
     linked = usable.select("vec_id", "key").join(facts, "key").drop("key")
     rest = vectors.select("vec_id").join(usable.select("vec_id"), "vec_id", "left_anti")
     rest = rest.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return linked.unionByName(rest).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return linked.unionByName(rest).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:

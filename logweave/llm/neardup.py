@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -80,18 +81,16 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 def sketches(docs: DataFrame) -> DataFrame:
     """Per document: size of its shingle set, a 128-bit digest of the set and its signature."""
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import hashlib
+    @F.pandas_udf("n_shingles bigint, digest binary, signature binary")
+    def sketch(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            hashes = shingle_hashes(text)
+            digest = blake2b(hashes.tobytes(), digest_size=16).digest()
+            rows.append((len(hashes), digest, signature(hashes).tobytes() if len(hashes) else None))
+        return pd.DataFrame(rows, columns=["n_shingles", "digest", "signature"])
 
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                hashes = shingle_hashes(text)
-                digest = hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
-                rows.append((doc_id, len(hashes), digest, signature(hashes).tobytes() if len(hashes) else None))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "signature"])
-
-    return docs.select("doc_id", "text").mapInPandas(sketch, "doc_id bigint, n_shingles bigint, digest binary, signature binary")
+    return docs.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*")
 
 
 def band_keys(signatures: DataFrame) -> DataFrame:
@@ -194,10 +193,12 @@ def near_duplicates(docs: DataFrame, miss: float = 1e-6) -> DataFrame:
 
     ``docs`` needs doc_id and text. ``component_id`` is the smallest doc_id
     reachable over links, and ``kept`` marks the document that has it. Documents
-    without words are linked with nothing.
+    without words or without id are linked with nothing and kept. Rows that
+    repeat an id are one document: they stay or go together.
     """
     facts = materialize(sketches(docs))
-    filled = facts.where("n_shingles > 0")
+    linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    filled = facts.where(linkable)
     sets = filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     signatures = filled.join(sets.select("doc_id"), "doc_id", "left_semi").select("doc_id", "signature")
 
@@ -243,8 +244,8 @@ def near_duplicates(docs: DataFrame, miss: float = 1e-6) -> DataFrame:
     groups = materialize(connected_components(stars.unionByName(found)))
     group_of_set = sets.join(groups, F.col("doc_id") == F.col("id"), "left").select("digest", F.coalesce("component", "doc_id").alias("component_id"))
     grouped = filled.join(group_of_set, "digest").select("doc_id", "n_shingles", "component_id")
-    alone = facts.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return grouped.unionByName(alone).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    alone = facts.where(~linkable).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return grouped.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

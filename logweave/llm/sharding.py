@@ -30,15 +30,19 @@ def assign_shards(docs: DataFrame, limit: int, key: str = "doc_id", text: str =
 
     ``shard`` is the hash prefix in bits, ``all`` if there is one shard. A row
     that alone exceeds the limit can't fit and has a shard of its own, named
-    after its key and row. Null texts count as empty. Repeated keys are no problem.
+    after its key and row; so have rows that share a whole address but not a
+    shard. Null texts count as empty. Repeated and null keys are no problem.
     """
     sized = docs.select(F.col(key), F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint").alias("n_bytes"), F.monotonically_increasing_id().alias("row"))
     # Row numbers must not change once they are part of the address.
     low = F.shiftrightunsigned(F.xxhash64("row"), 64 - (BITS - KEY_BITS))
     high = F.shiftrightunsigned(F.xxhash64(key), 64 - KEY_BITS)
     rows = materialize(sized.withColumn("address", F.shiftleft(high, BITS - KEY_BITS) + low))
-    large = rows.where(F.col("n_bytes") > limit)
-    done = large.select(key, "n_bytes", F.concat_ws("-", F.lit("large"), key, "row").alias("shard"), F.col("n_bytes").alias("shard_bytes"))
+
+    def apart(rows: DataFrame, why: str) -> DataFrame:
+        return rows.select(key, "n_bytes", F.concat_ws("-", F.lit(why), key, "row").alias("shard"), F.col("n_bytes").alias("shard_bytes"))
+
+    done = apart(rows.where(F.col("n_bytes") > limit), "large")
     waiting = rows.where(F.col("n_bytes") <= limit)
     total = waiting.agg(F.sum("n_bytes")).first()[0] or 0
     known, bits = 0, min(BITS, math.ceil(math.log2(max(1.0, total / limit))) + MORE_BITS)
@@ -47,9 +51,11 @@ def assign_shards(docs: DataFrame, limit: int, key: str = "doc_id", text: str =
         placed = waiting.withColumn("cell", _prefix(bits)).join(directory, "cell", "left")
         name = F.when(F.col("depth") == 0, "all").otherwise(F.expr("lpad(bin(prefix), depth, '0')"))
         done = done.unionByName(placed.where("depth is not null").select(key, "n_bytes", name.alias("shard"), "shard_bytes"))
-        if bits == BITS or not directory.where("depth is null").limit(1).count():
+        if not directory.where("depth is null").limit(1).count():
             return done
         waiting = placed.where("depth is null").select(waiting.columns)
+        if bits == BITS:
+            return done.unionByName(apart(waiting, "single"))
         known, bits = bits, min(BITS, bits + MORE_BITS)
 
 

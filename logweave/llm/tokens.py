@@ -28,24 +28,26 @@ def byte_alphabet() -> dict[str, int]:
 class TokenEncoder:
     """Ids of texts under the vocabulary file ``path`` of the ``tokenizers`` library.
 
-    The same ids as that library gives, several times faster. Special tokens
-    written in a text are ordinary text.
+    The same ids as that library gives, several times faster; a special token
+    written out in a text has its own id there too.
     """
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
+            content = json.load(file)
+        model, added = content["model"], content["added_tokens"]
         byte_of = byte_alphabet()
         ranks = {}
         for token, number in model["vocab"].items():
             if all(c in byte_of for c in token):
                 ranks[bytes(byte_of[c] for c in token)] = number
         ranks = dict(sorted(ranks.items(), key=lambda item: item[1])[: 256 + len(model["merges"])])
-        self.encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        special = {token["content"]: token["id"] for token in added}
+        self.encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text as little-endian unsigned 32-bit numbers."""
-        return np.asarray(self.encoding.encode_to_numpy(text), dtype="<u4")
+        return np.asarray(self.encoding.encode_to_numpy(text, allowed_special="all"), dtype="<u4")
 
 
 @lru_cache(maxsize=2)

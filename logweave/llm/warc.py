@@ -7,7 +7,7 @@ it; joins bring the two together again, and the digest is verified on reading.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.stage import scratch_folder
@@ -22,8 +22,10 @@ def write_archive(pages: DataFrame, path: str, crawled_at: str = "1970-01-01T00:
 
     Of the pages with equal payloads of at least ``LEAST_BYTES`` bytes, the one
     with the largest page_id is a response record and the others revisit it.
-    Smaller ones are all responses. A null html is an empty payload, and a null
-    url gives a record without target. ``crawled_at`` is the records' date.
+    Smaller ones are all responses. A null html is an empty payload, a null url
+    gives a record without target, and a page without id a response without
+    record id. Repeated rows are records of their own. ``crawled_at`` is the
+    records' date.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     facts = pages.select(
@@ -46,8 +48,8 @@ def write_archive(pages: DataFrame, path: str, crawled_at: str = "1970-01-01T00:
     ]
     header = F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"))
     records.select("address", header.cast("binary").alias("header")).write.parquet(f"{path}/headers")
-    stored = pages.join(first.select(F.col("stored").alias("page_id")), "page_id", "left_semi")
-    stored.select(F.sha2(payload, 256).alias("address"), payload.alias("payload")).write.option("compression", "zstd").parquet(f"{path}/payloads")
+    payloads = pages.select(F.sha2(payload, 256).alias("address"), payload.alias("payload")).dropDuplicates(["address"])
+    payloads.write.option("compression", "zstd").parquet(f"{path}/payloads")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -62,15 +64,19 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     payloads = spark.read.parquet(f"{path}/payloads").withColumn("payload", verified)
     payloads = payloads.select("address", "payload", F.length("payload").cast("bigint").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
     headers = spark.read.parquet(f"{path}/headers").withColumn("text", F.decode("header", "UTF-8"))
-    refers = F.regexp_extract("text", rf"\r\nWARC-Refers-To: <{RECORD_ID}(-?\d+)>", 1)
+
+    def page_in(field: str) -> Column:
+        number = F.regexp_extract("text", rf"\r\n{field}: <{RECORD_ID}(-?\d+)>", 1)
+        return F.when(number != "", number).cast("bigint")
+
     kind = F.regexp_extract("text", r"\r\nWARC-Type: (\w+)", 1)
     body = F.when(kind == "revisit", F.lit("").cast("binary")).otherwise(F.col("payload"))
     return headers.join(payloads, "address").select(
-        F.regexp_extract("text", rf"\r\nWARC-Record-ID: <{RECORD_ID}(-?\d+)>", 1).cast("bigint").alias("page_id"),
+        page_in("WARC-Record-ID").alias("page_id"),
         "payload_bytes",
         "payload_digest",
         kind.alias("record_type"),
-        F.when(refers != "", refers).cast("bigint").alias("refers_to"),
+        page_in("WARC-Refers-To").alias("refers_to"),
         "payload",
         F.concat("header", body, F.lit("\r\n\r\n").cast("binary")).alias("record"),
     )

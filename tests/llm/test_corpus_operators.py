@@ -42,7 +42,6 @@ def test_packing_holds_every_token_once_without_gaps(spark, texts):
     import tokenizers
 
     plain = tokenizers.Tokenizer.from_file(tokens.tokenizer_path())
-    plain.encode_special_tokens = True
     for doc_id, text in enumerate(texts):
         own = sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.piece)
         ids = np.frombuffer(b"".join(r.ids for r in own), dtype="<u4").tolist()
@@ -50,6 +49,52 @@ def test_packing_holds_every_token_once_without_gaps(spark, texts):
         assert all(r.length == 64 for r in own[1:])
 
 
+def test_token_ids_equal_the_tokenizers_library():
+    import tokenizers
+
+    plain, own = tokenizers.Tokenizer.from_file(tokens.tokenizer_path()), tokens.token_encoder(tokens.tokenizer_path())
+    rng = random.Random(8)
+    parts = ["a", "the", " ", "  ", "\n", "\u3000", "'s", "é", "😀", "12", "<|endoftext|>", "<|", "|>", "."]
+    for _ in range(2000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
+        assert own.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_repeated_and_missing_ids(spark, tmp_path):
+    long = " ".join("abcdefghijklmnop")
+    rows = [(1, long), (1, long), (2, long), (3, "x y z"), (3, "something else"), (None, long), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in neardup.near_duplicates(docs).where("doc_id is not null").collect()) == [
+        (1, 1, True), (1, 1, True), (2, 1, False), (3, 3, True), (3, 3, True)
+    ]
+    assert neardup.near_duplicates(docs).where("doc_id is null and kept and component_id is null").count() == 2
+    assert packing.pack(packing.token_pieces(docs, tokens.tokenizer_path(), 2, 64), 64).count() == len(rows)
+    assert sharding.assign_shards(docs, 40).count() == len(rows)
+
+    vectors = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [0.0, 1.0], 1), (None, [1.0, 0.0], 1)]
+    linked = embeddings.near_duplicate_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<float>, label int"))
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id, r.kept) for r in linked.collect()) == [
+        (0, 0, None, True), (1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True)
+    ]
+
+    html = "x" * 2000
+    pages = [(1, html), (1, html), (2, html), (3, "y"), (3, "z" * 1500), (None, html), (None, "q" * 2000)]
+    warc.write_archive(spark.createDataFrame([(i, "u", h) for i, h in pages], "page_id long, url string, html string"), f"{tmp_path}/archive")
+    got = [(r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to or 0) for r in warc.read_archive(spark, f"{tmp_path}/archive").collect()]
+    assert sorted(got) == [
+        (0, 2000, "response", 0), (0, 2000, "response", 0), (1, 2000, "revisit", 2), (1, 2000, "revisit", 2),
+        (2, 2000, "response", 0), (3, 1, "response", 0), (3, 1500, "response", 0),
+    ]
+
+
+def test_rows_with_one_address_that_do_not_fit_one_shard_stay(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "KEY_BITS", 1)
+    monkeypatch.setattr(sharding, "BITS", 2)
+    rows = sharding.assign_shards(frame(spark, ["ten bytes!"] * 50), 25).collect()
+    assert len(rows) == 50
+    assert all(row.shard_bytes <= 25 for row in rows)
+
+
 def test_near_duplicates_equal_brute_force(spark, texts, monkeypatch):
     monkeypatch.setattr(neardup, "FEW", 4)  # so that small groups are also linked in blocks
     sets = []
