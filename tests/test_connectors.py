@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 from logweave.operators.topic import decode_messages, encode_messages
+from logweave.sinks import kafka
 from logweave.sources.kafka import kafka_source_options
 
 
@@ -27,3 +28,13 @@ def test_encode_messages_lines_and_records(spark):
     assert sorted(json.loads(bytes(r.value).decode()).get("status") for r in records) == [200, 404]
     envelope = encode_messages(df, "value").selectExpr("value", "'t' AS topic", "0 AS partition", "0L AS offset")
     assert [r.line for r in decode_messages(envelope).collect()] == ["a line"]
+
+
+def test_publish_log_lines_leaves_null_lines_out(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(kafka, "publish_messages", lambda messages, servers, topic: sent.append((messages.collect(), servers, topic)))
+    kafka.publish_log_lines(spark.createDataFrame([("a line",), (None,), ("",)], "value string"), "broker:9092", "weblogs")
+    [(messages, servers, topic)] = sent
+    assert (servers, topic) == ("broker:9092", "weblogs")
+    assert [m.key for m in messages] == [None, None]
+    assert sorted(json.loads(m.value) for m in messages) == ["\n", "a line\n"]
