@@ -11,6 +11,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,17 +26,59 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Which open elements a start tag closes, and where the search for them stops.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
-#: Words in class, id or role that name page furniture.
-_FURNITURE = re.compile(
-    r"(?:^|[\s\"'_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|masthead|menu|modal|nav\w*|newsletter|notice"
-    r"|notification|pagination|popup|promo\w*|related|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s\"'_-])",
-    re.IGNORECASE,
+#: Words that name text put beside an article, which may be longer than it.
+REMARKS = frozenset("ad ads comment comments consent cookie cookies disqus gdpr respond".split())
+#: Words that name other page furniture.
+FIXTURES = frozenset(
+    "banner breadcrumb breadcrumbs footer login masthead menu modal newsletter notice notification pagination popup related share sharing sidebar signup social"
+    " subscribe toolbar widget".split()
 )
-_HEADER = re.compile(r"(?:^|[\s\"'_-])header(?:$|[\s\"'_-])", re.IGNORECASE)
+FIXTURE_STEMS = ("advert", "nav", "promo", "sponsor")
+#: Words that, beside those above, only say which piece of furniture it is.
+PLACES = frozenset(
+    "area article articles bar block blog body bottom box button buttons col column container content desktop div entry fb fixed floating form global google gpt group"
+    " holder icon icons inner item items js label left link links list main message mobile news outer overlay page panel placeholder policy post posts primary reader"
+    " right secondary section site slot space sticky stories text thread title top unit user widgets wp wrap wrapper zone".split()
+)
+#: Elements that are never furniture by name.
+CONTENT = frozenset("html body main article".split())
+#: Remarks are left out, however long, if the rest of the page has so many characters of text.
+LEAST_REST = 100
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.DOTALL)
 
 
+@lru_cache(maxsize=100_000)
+def furniture_kind(name: str) -> str:
+    """``remark``, ``fixture`` or ``header`` if a whole class name, id or role says so, else empty.
+
+    ``site-footer`` names a footer; ``has-footer`` and ``category-social`` say
+    something else about their element.
+    """
+    kinds = set()
+    for word in re.split("[_-]+", name.lower()):
+        if word in REMARKS:
+            kinds.add("remark")
+        elif word in FIXTURES or word.startswith(FIXTURE_STEMS):
+            kinds.add("fixture")
+        elif word == "header":
+            kinds.add("header")
+        elif word not in PLACES and len(word) > 1 and not word[0].isdigit():
+            return ""
+    return next((kind for kind in ("remark", "fixture", "header") if kind in kinds), "")
+
+
+@dataclass(slots=True)
+class Furniture:
+    """An element that is unwanted only by name, and how many characters outside links it holds."""
+
+    start: int
+    around: Furniture | None
+    remark: bool
+    in_article: bool
+    chars: int = 0
+
+
 @dataclass(slots=True)
 class Element:
     """An open or closed element of a page."""
@@ -43,6 +86,7 @@ class Element:
     tag: str
     parent: Element | None
     unwanted: bool = False
+    furniture: Furniture | None = None
     points: float = 0.0
     chars: int = 0
     linked: int = 0
@@ -71,6 +115,10 @@ class Block:
 @dataclass(slots=True)
 class _Page:
     element: Element
+    spared: frozenset[int] = frozenset()
+    furniture: list[Furniture] = field(default_factory=list)
+    chars: int = 0
+    article: set[str] = field(default_factory=set)
     blocks: list[Block] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -89,6 +137,9 @@ class _Page:
         if text and not self.element.unwanted:
             self.parts.append(text)
             self.linked += len(text) if self.links else 0
+            self.chars += 0 if self.links else len(text.strip())
+        elif text and self.element.furniture and not self.links:
+            self.element.furniture.chars += len(text.strip())
 
     def close(self, tag: str) -> None:
         at: Element | None = self.element
@@ -97,7 +148,7 @@ class _Page:
         if at is not None and at.parent is not None:
             self.element = at.parent
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, start: int) -> None:
         closes, stops = CLOSES.get(tag, ({"p"}, {"table", "td", "div", "article", "section"}))
         at: Element | None = self.element if tag not in INLINE else None
         while at is not None and at.tag not in stops:
@@ -105,21 +156,62 @@ class _Page:
                 self.element = at.parent or at
                 break
             at = at.parent
-        inside = self.element
-        unwanted = inside.unwanted or tag in UNWANTED
-        if not unwanted and tag not in ("html", "body", "main"):
-            names = " ".join(_NAMES.findall(attributes)) if attributes else ""
-            unwanted = bool(names and _FURNITURE.search(names))
-            if not unwanted and (tag == "header" or (names and _HEADER.search(names))):
-                while inside is not None and inside.tag not in ("article", "main"):
-                    inside = inside.parent
-                unwanted = inside is None  # an article's own header has its headline
-        self.element = Element(tag, self.element, unwanted)
+        around = self.element.furniture
+        if tag in UNWANTED or (self.element.unwanted and not around) or (tag == "header" and not self.in_article()):
+            self.element = Element(tag, self.element, True)
+            return
+        named = attributes and tag not in CONTENT and start not in self.spared
+        kinds = {furniture_kind(name) for names in _NAMES.findall(attributes) for name in names.strip("\"'").split()} if named else ()
+        if "remark" in kinds or "fixture" in kinds or ("header" in kinds and not self.in_article()):
+            around = Furniture(start, around, "remark" in kinds, self.in_article())
+            self.furniture.append(around)
+        elif tag in ("h1", "p") and tag not in self.article and not around and self.in_article():
+            self.article.add(tag)
+        self.element = Element(tag, self.element, around is not None, around)
+
+    def in_article(self) -> bool:
+        """Whether a header here would be an article's own, which has its headline."""
+        at: Element | None = self.element
+        while at is not None and at.tag not in ("article", "main"):
+            at = at.parent
+        return at is not None
+
+    def misnamed(self) -> frozenset[int]:
+        """Starts of the elements that are named like furniture but hold most of the page's text.
+
+        Remarks don't count as text of the page or of what is around them,
+        unless there is hardly any other. Where an article element has the
+        headline and paragraphs, nothing outside it is taken for the article.
+        """
+        rest, remarks = self.chars, 0
+        for item in reversed(self.furniture):
+            if item.around and (item.around.remark or not item.remark):
+                item.around.chars += item.chars
+            elif item.remark:
+                remarks += item.chars
+            else:
+                rest += item.chars
+        every = rest + remarks
+        return frozenset(
+            item.start
+            for item in self.furniture
+            if (item.in_article or len(self.article) < 2)
+            and (2 * item.chars > every and every - item.chars < LEAST_REST if item.remark else 2 * item.chars > rest)
+        )
 
 
 def blocks_of(page: str) -> list[Block]:
-    """Text blocks of a page in order, without those in unwanted elements."""
-    state, position = _Page(Element("", None)), 0
+    """Text blocks of a page in order, without those in unwanted elements.
+
+    An element that is unwanted by name stays if it holds most of the text.
+    """
+    state = _read(page, frozenset())
+    spared = state.misnamed() if state.furniture else None
+    return _read(page, spared).blocks if spared else state.blocks
+
+
+def _read(page: str, spared: frozenset[int]) -> _Page:
+    state, position = _Page(Element("", None), spared), 0
     lower = None
     while match := _MARKUP.search(page, position):
         state.add(page[position : match.start()])
@@ -142,10 +234,10 @@ def blocks_of(page: str) -> list[Block]:
             position = len(page) if end < 0 else end
             state.element = Element(tag, state.element, True)
         elif tag not in VOID:
-            state.open(tag, match[3])
+            state.open(tag, match[3], match.start())
     state.add(page[position:])
     state.end_block()
-    return state.blocks
+    return state
 
 
 def main_text(page: str | None) -> str:

@@ -206,6 +206,35 @@ def test_main_text_leaves_page_furniture_out():
     assert [html_text.main_text(t) for t in (None, "", "plain", "<p>x")] == ["", "", "plain", "x"]
 
 
+ARTICLE = "The town council met on Monday, and after a long debate, it agreed to repair the old bridge."
+
+
+@pytest.mark.parametrize(
+    "start, end",
+    [
+        ('<div class="layout has-sidebar">', "</div>"),
+        ('<article class="post category-social">', "</article>"),
+        ('<article class="post comments-open">', "</article>"),
+        ('<article class="social">', "</article>"),
+        ('<div class="page has-header">', "</div>"),
+        ('<div id="widget">', "</div>"),
+        ('<div class="sidebar-right"><div class="widget">', "</div></div>"),
+        ('<div class="comments">', "</div>"),
+    ],
+)
+def test_main_text_stays_in_elements_named_after_furniture(start, end):
+    page = f"<body>{start}<h1>Bridge</h1><p>{ARTICLE}</p><p>{ARTICLE}</p>{end}<div class='site-footer'><p>All rights reserved, by us.</p></div></body>"
+    assert html_text.main_text(page) == f"Bridge {ARTICLE} {ARTICLE}"
+
+
+def test_main_text_leaves_out_furniture_longer_than_the_article():
+    thread = "".join(f"<div class=comment-body><p>{ARTICLE}</p></div>" for _ in range(20))
+    page = f"<div class='layout sidebar-left'><div class=post><p>{ARTICLE}</p><p>{ARTICLE}</p></div><div class=comments-area>{thread}</div></div>"
+    assert html_text.main_text(page) == f"{ARTICLE} {ARTICLE}"
+    page = f"<div class=banner><p>{ARTICLE}</p></div><article><h1>Bridge</h1><p>It is open.</p></article>"
+    assert html_text.main_text(page) == "Bridge It is open."
+
+
 @pytest.mark.parametrize("job", [quality.document_quality, toxicity.document_toxicity])
 def test_classifiers_hold_up_on_held_out_rows(spark, data_dir, job):
     target = "quality" if job is quality.document_quality else "toxic"
