@@ -45,6 +45,7 @@ CONTENT = frozenset("html body main article".split())
 #: Remarks are left out, however long, if the rest of the page has so many characters of text.
 LEAST_REST = 100
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+_RAW_END = {tag: re.compile(f"</{tag}", re.IGNORECASE | re.ASCII) for tag in RAW}
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.DOTALL)
 
 
@@ -212,7 +213,6 @@ def blocks_of(page: str) -> list[Block]:
 
 def _read(page: str, spared: frozenset[int]) -> _Page:
     state, position = _Page(Element("", None), spared), 0
-    lower = None
     while match := _MARKUP.search(page, position):
         state.add(page[position : match.start()])
         position = match.end()
@@ -229,9 +229,8 @@ def _read(page: str, spared: frozenset[int]) -> _Page:
         if match[1]:
             state.close(tag)
         elif tag in RAW:
-            lower = lower or page.lower()
-            end = lower.find(f"</{tag}", position)
-            position = len(page) if end < 0 else end
+            end = _RAW_END[tag].search(page, position)
+            position = end.start() if end else len(page)
             state.element = Element(tag, state.element, True)
         elif tag not in VOID:
             state.open(tag, match[3], match.start())

@@ -227,6 +227,11 @@ def test_main_text_stays_in_elements_named_after_furniture(start, end):
     assert html_text.main_text(page) == f"Bridge {ARTICLE} {ARTICLE}"
 
 
+def test_main_text_goes_on_after_a_script_that_follows_a_dotted_capital_i():
+    page = f"<article><p>İstanbul. {ARTICLE}</p><script>var a = 1;</SCRIPT><p>{ARTICLE}</p></article>"
+    assert html_text.main_text(page) == f"İstanbul. {ARTICLE} {ARTICLE}"
+
+
 def test_main_text_leaves_out_furniture_longer_than_the_article():
     thread = "".join(f"<div class=comment-body><p>{ARTICLE}</p></div>" for _ in range(20))
     page = f"<div class='layout sidebar-left'><div class=post><p>{ARTICLE}</p><p>{ARTICLE}</p></div><div class=comments-area>{thread}</div></div>"
