@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
+import tokenizers
 
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,6 +34,7 @@ class TokenEncoder:
     """
 
     def __init__(self, path: str) -> None:
+        self.path = path
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         model, added = content["model"], content["added_tokens"]
@@ -47,7 +49,16 @@ class TokenEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text as little-endian unsigned 32-bit numbers."""
-        return np.asarray(self.encoding.encode_to_numpy(text, allowed_special="all"), dtype="<u4")
+        try:
+            ids = self.encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # The split pattern runs out of stack on about a million blanks in a row.
+            ids = self.plain.encode(text, add_special_tokens=False).ids
+        return np.asarray(ids, dtype="<u4")
+
+    @cached_property
+    def plain(self) -> tokenizers.Tokenizer:
+        """The slower encoder, which takes every text."""
+        return tokenizers.Tokenizer.from_file(self.path)
 
 
 @lru_cache(maxsize=2)

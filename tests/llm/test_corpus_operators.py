@@ -58,6 +58,9 @@ def test_token_ids_equal_the_tokenizers_library():
     for _ in range(2000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
         assert own.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+    for blank in (" ", "\n"):
+        text = f"a{blank * 1_100_000}b<|endoftext|>"
+        assert own.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_repeated_and_missing_ids(spark, tmp_path):
