@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.decontamination import contaminated_ids
+from logweave.llm.decontamination import uncontaminated
 from logweave.llm.neardup import near_duplicates
 from logweave.llm.packing import pack, token_pieces
 from logweave.llm.quality import corpus_quality_model, quality_score
@@ -34,8 +34,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = contaminated_ids(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return uncontaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,6 +30,14 @@ def words_of(text: str | Column) -> Column:
     return F.filter(parts, lambda word: word != "")
 
 
+def document_key() -> Column:
+    """What tells documents (doc_id, text) apart: the id, or the text's digest where there is none.
+
+    A structure equals another one with nulls in the same places, so it can be joined on.
+    """
+    return F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.sha2(F.col("text").cast("binary"), 256)).alias("digest"))
+
+
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     """Distinct runs of ``size`` words of the items as (window_id, words, items).
 
@@ -66,7 +74,8 @@ def passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, slop: in
 
     With ``slop`` above 0 also proximity matches: the two rarest terms of a
     window stand within ``slop`` words of their distance in it; ``exact`` tells
-    phrases from these.
+    phrases from these. Documents whose ``doc_id`` is null are not searched;
+    with :func:`document_key` as ``doc_id`` all are.
     """
     windows = materialize(benchmark_windows(benchmark, size))
     blocks = -(-windows.count() // BLOCK)
@@ -106,14 +115,15 @@ def _passages_of(docs: DataFrame, windows: DataFrame, size: int, slop: int) -> D
     return both.select("doc_id", "window_id", F.col("start").cast("bigint").alias("start"), F.size("words").alias("length"), "items", "exact")
 
 
-def contaminated_ids(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Ids of the documents that hold a window of the benchmark."""
-    return passages(docs, benchmark).select("doc_id").distinct()
+def uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents, with or without id, that hold no window of the benchmark."""
+    found = passages(docs.select(document_key().alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("found_in")).distinct()
+    return docs.join(found, document_key() == F.col("found_in"), "left_anti")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its words, how many lie in benchmark passages, and of which items."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    """Per document, with or without id: its words, how many lie in benchmark passages, and of which items."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select(document_key().alias("doc_id"), "text")
     found = materialize(passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
     covered = found.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("at")).distinct()
     hits = covered.groupBy("doc_id").agg(F.count("*").alias("n_hit"))
@@ -121,7 +131,7 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     report = hits.join(items, "doc_id")
     ids = F.coalesce("ids", F.array().cast("array<string>"))
     return docs.select("doc_id", F.size(words_of("text")).cast("bigint").alias("n_words")).join(report, "doc_id", "left").select(
-        "doc_id",
+        "doc_id.doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
         F.size(ids).cast("bigint").alias("n_items"),

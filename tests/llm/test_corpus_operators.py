@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from logweave.llm import decontamination, embeddings, html_text, neardup, packing, quality, sharding, tokens, toxicity, warc, wordpiece
 
 DOCS = "doc_id long, text string, length string, key string"
@@ -129,6 +130,19 @@ def test_passages_equal_brute_force(spark, texts):
     assert {(r.doc_id, r.start, r.length) for r in found.collect()} == want
 
 
+def test_contaminated_documents_without_id_are_found(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten"
+    rows = [(None, f"x {passage} y"), (None, f"x {passage} y"), (None, "nothing of it"), (None, None), (1, passage), (2, "nor here")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(7, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    report = decontamination.document_contamination(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit, r.contaminated) for r in report) == [
+        (0, 0, 0, False), (0, 3, 0, False), (0, 12, 10, True), (0, 12, 10, True), (1, 10, 10, True), (2, 2, 0, False)
+    ]
+    kept = corpus_pipeline.clean_documents(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (0, "nothing of it"), (2, "nor here")]
+
+
 def test_proximity_matches_include_phrases_with_a_word_put_in(spark):
     words = [f"t{i}" for i in range(10)]
     benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
