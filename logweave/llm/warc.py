@@ -83,7 +83,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Archive every crawled page (by default in a folder that lasts as long as the session), and read the records back."""
+    """Archive every crawled page (by default in a folder that lasts as long as the session), and read the records back.
+
+    ``record_sha256`` is the digest of the whole record as it was rebuilt.
+    """
     path = path or f"{scratch_folder(spark)}/archive"
     write_archive(spark.read.parquet(f"{folder}/pages.parquet"), path)
-    return read_archive(spark, path).drop("payload", "record")
+    return read_archive(spark, path).withColumn("record_sha256", F.sha2("record", 256)).drop("payload", "record")

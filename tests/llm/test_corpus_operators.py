@@ -1,5 +1,6 @@
 """Corpus operators against brute force, on small documents made up for the tests."""
 
+import hashlib
 import random
 import re
 
@@ -184,6 +185,14 @@ def test_archive_gives_back_every_record(spark, tmp_path):
         assert body == (b"" if got[page_id].record_type == "revisit" else (html or "").encode()) + b"\r\n\r\n"
 
 
+def test_archived_pages_are_rebuilt_records(spark, tmp_path):
+    pages = [(1, "u", "x" * 2000), (2, "u", "x" * 2000), (3, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: r.record_sha256 for r in warc.archived_pages(spark, str(tmp_path), f"{tmp_path}/archive").collect()}
+    records = warc.read_archive(spark, f"{tmp_path}/archive").collect()
+    assert got == {r.page_id: hashlib.sha256(r.record).hexdigest() for r in records}
+
+
 @pytest.mark.parametrize("limit", [200, 3000, 10**9])
 def test_shards_fit_their_limit(spark, texts, limit):
     docs = frame(spark, texts).unionByName(frame(spark, ["same row"] * 1).crossJoin(spark.range(200)).drop("id"))
