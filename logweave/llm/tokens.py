@@ -55,6 +55,15 @@ class TokenEncoder:
             ids = self.plain.encode(text, add_special_tokens=False).ids
         return np.asarray(ids, dtype="<u4")
 
+    def encode_plain(self, text: str) -> list[int]:
+        """Ids of a text in which special tokens are ordinary text."""
+        try:
+            return self.encoding.encode_ordinary(text)
+        except ValueError:
+            literal = tokenizers.Tokenizer.from_file(self.path)
+            literal.encode_special_tokens = True
+            return literal.encode(text, add_special_tokens=False).ids
+
     @cached_property
     def plain(self) -> tokenizers.Tokenizer:
         """The slower encoder, which takes every text."""
