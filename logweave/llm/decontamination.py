@@ -31,11 +31,12 @@ def words_of(text: str | Column) -> Column:
 
 
 def document_key() -> Column:
-    """What tells documents (doc_id, text) apart: the id, or the text's digest where there is none.
+    """What tells documents (doc_id, text) apart: the id and a hash of the text, since ids may repeat; where there is no id, a digest.
 
     A structure equals another one with nulls in the same places, so it can be joined on.
     """
-    return F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.sha2(F.col("text").cast("binary"), 256)).alias("digest"))
+    digest = F.when(F.col("doc_id").isNull(), F.sha2(F.col("text").cast("binary"), 256))
+    return F.struct("doc_id", digest.alias("digest"), F.xxhash64("text").alias("hash"))
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -122,7 +123,10 @@ def uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, with or without id: its words, how many lie in benchmark passages, and of which items."""
+    """Per document: its words, how many lie in benchmark passages, and of which items.
+
+    One row each, also without id. Documents that share an id have results of their own.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select(document_key().alias("doc_id"), "text")
     found = materialize(passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
     covered = found.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("at")).distinct()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -24,8 +25,10 @@ RAW = frozenset("script style textarea title noscript iframe template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Which open elements a start tag closes, and where the search for them stops.
-CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
+#: Elements of one kind end where the next one starts; paragraphs end at any block.
+KINDS = {"p": "p", "li": "li", "dt": "dt", "dd": "dt", "tr": "tr", "td": "td", "th": "td"}
+#: Elements over whose start no element of these kinds ends.
+BOUNDS = {"ul": ("li",), "ol": ("li",), "dl": ("dt",), "table": ("tr", "td", "p"), "tr": ("td",), "td": ("p",), "div": ("p",), "article": ("p",), "section": ("p",)}
 #: Words that name text put beside an article, which may be longer than it.
 REMARKS = frozenset("ad ads comment comments consent cookie cookies disqus gdpr respond".split())
 #: Words that name other page furniture.
@@ -42,11 +45,10 @@ PLACES = frozenset(
 )
 #: Elements that are never furniture by name.
 CONTENT = frozenset("html body main article".split())
-#: Remarks are left out, however long, if the rest of the page has so many characters of text.
-LEAST_REST = 100
-_NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+#: The names and values of a tag's attributes. A quote only opens a value right after an equals sign.
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 _RAW_END = {tag: re.compile(f"</{tag}", re.IGNORECASE | re.ASCII) for tag in RAW}
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.DOTALL)
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""", re.DOTALL)
 
 
 @lru_cache(maxsize=100_000)
@@ -78,31 +80,45 @@ class Furniture:
     remark: bool
     in_article: bool
     chars: int = 0
+    headline: bool = False
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
-    """An open or closed element of a page."""
+    """An open or closed element of a page.
+
+    ``holder`` is the nearest element around it that is not inline, or itself;
+    ``ends`` has the open element of each kind that the next of its kind ends.
+    """
 
     tag: str
     parent: Element | None
     unwanted: bool = False
     furniture: Furniture | None = None
+    in_article: bool = False
+    holder: Element | None = None
+    ends: dict[str, Element] = field(default_factory=dict)
     points: float = 0.0
     chars: int = 0
     linked: int = 0
+    kept: bool = False
+    branch: Element | None = None
+
+    def __post_init__(self) -> None:
+        around = self.parent
+        self.in_article = self.tag in ("article", "main") or (around is not None and around.in_article)
+        self.holder = around.holder if around and self.tag in INLINE else self
+        kind, bounds = KINDS.get(self.tag), BOUNDS.get(self.tag, ())
+        self.ends = around.ends if around else {}
+        if kind or any(name in self.ends for name in bounds):
+            self.ends = {name: element for name, element in self.ends.items() if name not in bounds}
+        if kind:
+            self.ends[kind] = self
 
     def score(self) -> float:
         """Points, discounted by link density."""
         return self.points * (1 - self.linked / max(1, self.chars))
 
-    def within(self, other: Element) -> bool:
-        """Whether this is ``other`` or lies inside it."""
-        at: Element | None = self
-        while at is not None and at is not other:
-            at = at.parent
-        return at is other
-
 
 @dataclass(slots=True)
 class Block:
@@ -117,6 +133,8 @@ class Block:
 class _Page:
     element: Element
     spared: frozenset[int] = frozenset()
+    elements: list[Element] = field(default_factory=list)
+    tags: Counter[str] = field(default_factory=Counter)
     furniture: list[Furniture] = field(default_factory=list)
     chars: int = 0
     article: set[str] = field(default_factory=set)
@@ -128,10 +146,7 @@ class _Page:
     def end_block(self) -> None:
         text = " ".join(html.unescape("".join(self.parts)).split()) if self.parts else ""
         if text and not self.element.unwanted:
-            holder = self.element
-            while holder.tag in INLINE and holder.parent:
-                holder = holder.parent
-            self.blocks.append(Block(holder, text, min(self.linked, len(text))))
+            self.blocks.append(Block(self.element.holder, text, min(self.linked, len(text))))
         self.parts, self.linked = [], 0
 
     def add(self, text: str) -> None:
@@ -142,77 +157,78 @@ class _Page:
         elif text and self.element.furniture and not self.links:
             self.element.furniture.chars += len(text.strip())
 
+    def enter(self, element: Element) -> None:
+        """Make an element the innermost open one."""
+        self.element = element
+        self.elements.append(element)
+        self.tags[element.tag] += 1
+
     def close(self, tag: str) -> None:
-        at: Element | None = self.element
-        while at is not None and at.tag != tag:
-            at = at.parent
-        if at is not None and at.parent is not None:
-            self.element = at.parent
+        """Close the innermost open element with this tag, if there is one, and all in it."""
+        while self.tags[tag]:
+            last = self.element
+            self.tags[last.tag] -= 1
+            self.element = last.parent or last
+            if last.tag == tag:
+                break
 
     def open(self, tag: str, attributes: str, start: int) -> None:
-        closes, stops = CLOSES.get(tag, ({"p"}, {"table", "td", "div", "article", "section"}))
-        at: Element | None = self.element if tag not in INLINE else None
-        while at is not None and at.tag not in stops:
-            if at.tag in closes:
-                self.element = at.parent or at
-                break
-            at = at.parent
+        before = self.element.ends.get(KINDS.get(tag, "p")) if tag not in INLINE else None
+        if before:
+            self.close(before.tag)
         around = self.element.furniture
-        if tag in UNWANTED or (self.element.unwanted and not around) or (tag == "header" and not self.in_article()):
-            self.element = Element(tag, self.element, True)
+        if tag in UNWANTED or (self.element.unwanted and not around) or (tag == "header" and not self.element.in_article):
+            self.enter(Element(tag, self.element, True))
             return
         named = attributes and tag not in CONTENT and start not in self.spared
-        kinds = {furniture_kind(name) for names in _NAMES.findall(attributes) for name in names.strip("\"'").split()} if named else ()
-        if "remark" in kinds or "fixture" in kinds or ("header" in kinds and not self.in_article()):
-            around = Furniture(start, around, "remark" in kinds, self.in_article())
+        values = ["".join(texts) for name, *texts in _ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id", "role")] if named else []
+        kinds = {furniture_kind(name) for value in values for name in value.split()}
+        if "remark" in kinds or "fixture" in kinds or ("header" in kinds and not self.element.in_article):
+            around = Furniture(start, around, "remark" in kinds, self.element.in_article)
             self.furniture.append(around)
-        elif tag in ("h1", "p") and tag not in self.article and not around and self.in_article():
+        elif tag in ("h1", "p") and tag not in self.article and not around and self.element.in_article:
             self.article.add(tag)
-        self.element = Element(tag, self.element, around is not None, around)
-
-    def in_article(self) -> bool:
-        """Whether a header here would be an article's own, which has its headline."""
-        at: Element | None = self.element
-        while at is not None and at.tag not in ("article", "main"):
-            at = at.parent
-        return at is not None
+        if tag == "h1" and around:
+            around.headline = True
+        self.enter(Element(tag, self.element, around is not None, around))
 
     def misnamed(self) -> frozenset[int]:
-        """Starts of the elements that are named like furniture but hold most of the page's text.
+        """Starts of the elements that are named like furniture but hold the article.
 
-        Remarks don't count as text of the page or of what is around them,
-        unless there is hardly any other. Where an article element has the
-        headline and paragraphs, nothing outside it is taken for the article.
+        Those with most of the page's text do, where remarks don't count as text
+        of the page or of what is around them. Remarks, which may be longer than
+        the article, only do if the page's headline is in them. Where an article
+        element has the headline and paragraphs, nothing outside it is taken for
+        the article.
         """
-        rest, remarks = self.chars, 0
+        rest = self.chars
         for item in reversed(self.furniture):
+            if item.around:
+                item.around.headline |= item.headline
             if item.around and (item.around.remark or not item.remark):
                 item.around.chars += item.chars
-            elif item.remark:
-                remarks += item.chars
-            else:
+            elif not item.around and (not item.remark or item.headline):
                 rest += item.chars
-        every = rest + remarks
         return frozenset(
             item.start
             for item in self.furniture
-            if (item.in_article or len(self.article) < 2)
-            and (2 * item.chars > every and every - item.chars < LEAST_REST if item.remark else 2 * item.chars > rest)
+            if (item.in_article or len(self.article) < 2) and (item.headline if item.remark else 2 * item.chars > rest)
         )
 
 
-def blocks_of(page: str) -> list[Block]:
-    """Text blocks of a page in order, without those in unwanted elements.
+def read_page(page: str) -> _Page:
+    """Elements of a page and its text blocks in order, without blocks in unwanted elements.
 
-    An element that is unwanted by name stays if it holds most of the text.
+    An element that is unwanted by name stays if it holds the article.
     """
     state = _read(page, frozenset())
     spared = state.misnamed() if state.furniture else None
-    return _read(page, spared).blocks if spared else state.blocks
+    return _read(page, spared) if spared else state
 
 
 def _read(page: str, spared: frozenset[int]) -> _Page:
     state, position = _Page(Element("", None), spared), 0
+    state.elements.append(state.element)
     while match := _MARKUP.search(page, position):
         state.add(page[position : match.start()])
         position = match.end()
@@ -231,7 +247,7 @@ def _read(page: str, spared: frozenset[int]) -> _Page:
         elif tag in RAW:
             end = _RAW_END[tag].search(page, position)
             position = end.start() if end else len(page)
-            state.element = Element(tag, state.element, True)
+            state.enter(Element(tag, state.element, True))
         elif tag not in VOID:
             state.open(tag, match[3], match.start())
     state.add(page[position:])
@@ -240,42 +256,54 @@ def _read(page: str, spared: frozenset[int]) -> _Page:
 
 
 def main_text(page: str | None) -> str:
-    """The article of a page as one line of text; empty if there is none, or for a null page."""
-    blocks = blocks_of(page or "")
-    scored: dict[int, Element] = {}
-    for block in blocks:
+    """The article of a page as one line of text; empty if there is none, or for a null page.
+
+    The time taken grows with the length of the page, however deep its elements lie.
+    """
+    found = read_page(page or "")
+    if not found.blocks:
+        return ""
+    for block in found.blocks:
         points = 1 + block.text.count(",") + min(len(block.text) / 100, 3.0) if len(block.text) >= 25 else 0.2
-        at, level = block.element, 0
+        at = block.element
         if at.tag in ("p", "pre", "blockquote", "li", *HEADINGS):
             at = at.parent or at
-        while at is not None:
-            at.chars += len(block.text)
-            at.linked += block.linked
-            if level < 5:
-                at.points += points / (1, 2, 6, 9, 12)[level]
-            scored[id(at)] = at
-            at, level = at.parent, level + 1
-    if not scored:
-        return ""
-    best = max(scored.values(), key=lambda e: (e.score() * (1.5 if e.tag in ("article", "main") else 1), e.chars))
-    at = best
-    while at is not None and at.tag != "article":
+        at.chars += len(block.text)
+        at.linked += block.linked
+        for share in (1, 2, 6, 9, 12):
+            at.points += points / share
+            at = at.parent
+            if at is None:
+                break
+    for element in reversed(found.elements):  # parents come before what is in them
+        if element.parent:
+            element.parent.chars += element.chars
+            element.parent.linked += element.linked
+    scored = [element for element in found.elements if element.chars]
+    best = max(scored, key=lambda e: (e.score() * (1.5 if e.tag in ("article", "main") else 1), e.chars))
+    around = {}
+    at: Element | None = best
+    while at is not None:
+        around.setdefault(at.tag, at)
         at = at.parent
-    best = at or best
+    best = around.get("article") or around.get("main") or best
     least = max(10.0, best.score() * 0.2)
+    for element in found.elements:
+        element.kept = element is best or (element.parent is not None and element.parent.kept)
+        apart = element.parent is None or element.parent is best.parent or (best.tag == "main" and element.parent is best)
+        element.branch = element if apart else element.parent.branch
 
     def kept(block: Block) -> bool:
-        if block.element.within(best):
-            return True
-        at = block.element
-        while at.parent is not None and at.parent is not best.parent:
-            at = at.parent
+        at = block.element.branch
+        if block.element.kept:
+            # Lists of links stand in the main part of a page too, beside the article.
+            return best.tag != "main" or at is best or at.tag in HEADINGS or 2 * at.linked <= at.chars
         if at.parent is None or best.tag in ("article", "body", "html", "", "main"):
             return False
         reads = at.tag in ("p", *HEADINGS) and block.linked < 0.25 * len(block.text) and (at.tag != "p" or len(block.text) > 80)
         return reads or (at.tag == best.tag and at.score() >= least)
 
-    return " ".join(block.text for block in blocks if kept(block))
+    return " ".join(block.text for block in found.blocks if kept(block))
 
 
 def extracted_text(page: str | Column) -> Column:

@@ -99,8 +99,9 @@ class QualityModel:
 def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-decreasing fit of labels on scores by pooling adjacent violators.
 
-    Returns the pools' mean scores and levels, to interpolate between. Levels
-    are shrunk by one row towards the mean label, so that no score is exactly 0 or 1.
+    Returns the pools' mean scores and levels, to interpolate between. All levels
+    are drawn towards the mean label by the same small share, so that they never
+    fall and no score is exactly 0 or 1.
     """
     order = np.argsort(scores, kind="stable")
     pools: list[list[float]] = []
@@ -112,7 +113,7 @@ def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nda
     prior = float(labels.mean())
     return (
         np.array([position / count for _, count, position in pools]),
-        np.array([(total + prior) / (count + 1) for total, count, _ in pools]),
+        np.array([(total / count * len(labels) + prior) / (len(labels) + 1) for total, count, _ in pools]),
     )
 
 
