@@ -98,9 +98,21 @@ def extract_status(line: Column | str) -> Column:
     return F.regexp_extract(_col(line), STATUS_PATTERN, 1)
 
 
-def extract_content_size(line: Column | str) -> Column:
-    """The digits that end the line (the match of ``CONTENT_SIZE_PATTERN``)."""
-    return F.regexp_extract(_col(line), CONTENT_SIZE_ANCHORED, 1)
+def had_line_end(line: Column | str) -> Column:
+    """Whether :func:`strip_line_end` removes something."""
+    return _col(line).endswith("\n") | _col(line).endswith("\r")
+
+
+def extract_content_size(line: Column | str, stripped: Column | None = None) -> Column:
+    """The digits that end the line (the match of ``CONTENT_SIZE_PATTERN``).
+
+    Where no line end was ``stripped``, one of the three Unicode line ends may follow them.
+    """
+    line = _col(line)
+    if stripped is not None:
+        open_end = ~stripped & (line.endswith("\u0085") | line.endswith("\u2028") | line.endswith("\u2029"))
+        line = F.when(open_end, F.left(line, F.length(line) - 1)).otherwise(line)
+    return F.regexp_extract(line, CONTENT_SIZE_ANCHORED, 1)
 
 
 def extract_utc_offset(line: Column | str) -> Column:

@@ -41,6 +41,17 @@ def parse_payload(value: Column | str) -> Column:
 
 
 END_MARKER = "-end of payload-"
+# A JSON string inside a payload, and what Spark's JSON functions take outside strings though JSON does not.
+_INNER_STRING = r'"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+_NOT_JSON = r"['\x00-\x08\x0B\x0C\x0E-\x1F]"
+
+
+def is_object_with_repeated_keys(text: Column, parsed: Column) -> Column:
+    """Whether a payload that has no VARIANT is an object all the same: VARIANT takes no key twice."""
+    listed = F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]'))
+    alone = (F.get_json_object(listed, "$[1]") == END_MARKER) & (F.json_array_length(listed) == 2)
+    strict = ~F.regexp_replace(text, _INNER_STRING, "0").rlike(_NOT_JSON)
+    return parsed.isNull() & text.rlike(r"\A[ \t\n\r]*+\{") & F.coalesce(alone & strict, F.lit(False))
 
 
 def payload_kind(value: Column | str) -> Column:
@@ -60,6 +71,7 @@ def payload_kind(value: Column | str) -> Column:
     )
     return (
         F.when(value.isNull(), F.lit("null"))
+        .when(is_object_with_repeated_keys(text, parsed), F.lit("chat_message"))
         .when(parsed.isNull() | ~F.coalesce(single, F.lit(False)), F.lit("not_json"))
         .when(schema == "STRING", F.lit("log_line"))
         .when(schema.startswith("OBJECT"), F.lit("chat_message"))
@@ -78,22 +90,22 @@ def decode_line(value: Column | str) -> Column:
     return F.when(text.rlike(JSON_STRING_PATTERN), strip_line_end(line))
 
 
-def _typed_field(parsed: Column, path: str, type_names: tuple[str, ...], spark_type: str) -> Column:
-    field = F.try_variant_get(parsed, path, "variant")
-    return F.when(F.schema_of_variant(field).isin(*type_names), F.try_variant_get(parsed, path, spark_type))
+def _typed_field(field: Column, type_names: tuple[str, ...], spark_type: str) -> Column:
+    return F.when(F.schema_of_variant(field).isin(*type_names), F.try_variant_get(field, "$", spark_type))
 
 
 def chat_fields(value: Column | str) -> list[Column]:
     """``user_id``, ``recipient_id`` (JSON integers) and ``message`` (a JSON string).
 
     Keys are matched case-sensitively; a missing key or a value of another JSON
-    type gives NULL for that field only.
+    type gives NULL for that field only. Of a repeated key the last value counts.
     """
-    parsed = parse_payload(value)
+    # Only these three become a VARIANT, so that keys may repeat elsewhere in the object.
+    parsed = F.from_json(payload_text(value), "user_id variant, recipient_id variant, message variant")
     return [
-        _typed_field(parsed, "$.user_id", _INTEGER_TYPES, "int").alias("user_id"),
-        _typed_field(parsed, "$.recipient_id", _INTEGER_TYPES, "int").alias("recipient_id"),
-        _typed_field(parsed, "$.message", ("STRING",), "string").alias("message"),
+        _typed_field(parsed["user_id"], _INTEGER_TYPES, "int").alias("user_id"),
+        _typed_field(parsed["recipient_id"], _INTEGER_TYPES, "int").alias("recipient_id"),
+        _typed_field(parsed["message"], ("STRING",), "string").alias("message"),
     ]
 
 

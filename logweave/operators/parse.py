@@ -19,12 +19,12 @@ from logweave.functions import extract as X
 from logweave.schema import FIELDS
 
 
-def _field_columns(line: Column, lenient: bool) -> list[Column]:
+def _field_columns(line: Column, stripped: Column, lenient: bool) -> list[Column]:
     method, endpoint, protocol = X.extract_request(line)
     host = X.extract_host(line, lenient)
     timestamp = X.extract_timestamp(line, lenient)
     status = X.extract_status(line)
-    size = X.extract_content_size(line)
+    size = X.extract_content_size(line, stripped)
     if lenient:
         protocol = F.when((protocol == "") & (method != ""), F.lit("-")).otherwise(protocol)
         size = F.when((size == "") & X.ends_with_dash(line), F.lit("0")).otherwise(size)
@@ -48,8 +48,8 @@ def parse_logs(
     (``'-'``) and a dash size (``'0'``) are accepted. ``raw_alias`` appends the
     stored line under that name.
     """
-    stripped = raw.select(*keep, X.strip_line_end(F.col(col)).alias("_line"), *([F.col(col).alias(raw_alias)] if raw_alias else []))
-    fields = _field_columns(F.col("_line"), lenient)
+    stripped = raw.select(*keep, X.strip_line_end(col).alias("_line"), X.had_line_end(col).alias("_stripped"), *([F.col(col).alias(raw_alias)] if raw_alias else []))
+    fields = _field_columns(F.col("_line"), F.col("_stripped"), lenient)
     return stripped.select(*keep, F.inline(F.array(F.struct(*fields))), *([raw_alias] if raw_alias else []))
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.operators.stage import materialize
+from logweave.operators.traffic import bytes_total, exact_bytes
 
 
 def mark_session_starts(
@@ -113,7 +114,7 @@ def sessions(
     per_endpoint = materialize(
         marked.groupBy(*part_key, "endpoint").agg(
             F.count(F.lit(1)).alias("_n"),
-            F.sum("content_size").alias("_bytes"),
+            exact_bytes().alias("_bytes"),
             F.min(time_col).alias("_start"),
             F.max(time_col).alias("_end"),
         )
@@ -123,12 +124,12 @@ def sessions(
     w = Window.partitionBy(key).orderBy("bucket", "local_session").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ids = partials.select(*part_key, F.last(opens, ignorenulls=True).over(w).alias("session_start"))
     per_session_endpoint = per_endpoint.join(ids, part_key).groupBy(key, "session_start", "endpoint").agg(
-        F.sum("_n").alias("_n"), F.sum("_bytes").alias("_bytes"), F.max("_end").alias("_end")
+        F.sum("_n").alias("_n"), exact_bytes("_bytes").alias("_bytes"), F.max("_end").alias("_end")
     )
     return per_session_endpoint.groupBy(key, "session_start").agg(
         F.max("_end").alias("session_end"),
         F.sum("_n").cast("bigint").alias("requests"),
-        F.sum("_bytes").alias("bytes"),
+        bytes_total(exact_bytes("_bytes")).alias("bytes"),
         F.count(F.lit(1)).alias("endpoints"),
     )
 

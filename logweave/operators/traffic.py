@@ -21,6 +21,16 @@ def requests_and_bytes() -> list[Column]:
     return [F.count(F.lit(1)).alias("requests"), F.try_sum("content_size").alias("bytes")]
 
 
+def exact_bytes(sizes: str | Column = "content_size") -> Column:
+    """Sum of sizes as a decimal, which no number of valid sizes makes too large."""
+    return F.sum((F.col(sizes) if isinstance(sizes, str) else sizes).cast("decimal(28,0)"))
+
+
+def bytes_total(total: str | Column) -> Column:
+    """An :func:`exact_bytes` sum as BIGINT; NULL if it is too large for one."""
+    return (F.col(total) if isinstance(total, str) else total).try_cast("bigint")
+
+
 def errors(threshold: int = 400) -> Column:
     """Rows whose status is at least ``threshold`` (0 when there are none)."""
     return F.count_if(F.col("status") >= threshold)
@@ -61,7 +71,7 @@ def traffic_summary(logs: DataFrame, approx: bool = False, rsd: float = 0.01) ->
         F.count(F.lit(1)).alias("requests"),
         hosts.alias("distinct_hosts"),
         errors().alias("errors"),
-        F.sum("content_size").alias("total_bytes"),
+        exact_bytes().alias("total_bytes"),
         F.min("content_size").alias("min_bytes"),
         F.max("content_size").alias("max_bytes"),
     )
@@ -69,7 +79,7 @@ def traffic_summary(logs: DataFrame, approx: bool = False, rsd: float = 0.01) ->
         "requests",
         F.col("distinct_hosts").cast("bigint").alias("distinct_hosts"),
         F.col("errors").cast("bigint").alias("errors"),
-        "total_bytes",
+        bytes_total("total_bytes").alias("total_bytes"),
         "min_bytes",
         "max_bytes",
         F.try_divide(F.col("total_bytes").cast("double"), F.col("requests")).alias("mean_bytes"),

@@ -9,6 +9,7 @@ from logweave.operators import forecast as FC
 from logweave.operators import sessions as SE
 from logweave.operators.rank import heavy_hitters
 from logweave.operators.stage import materialize
+from logweave.operators.traffic import exact_bytes
 from logweave.operators.walk import stationary_rank
 from logweave.plans.common import clean_with_time
 from logweave.streaming.live import is_ahead
@@ -67,7 +68,7 @@ def host_features(logs: DataFrame) -> DataFrame:
     return logs.groupBy("host").agg(
         F.count(F.lit(1)).alias("requests"),
         (F.count_if(F.col("status") >= 400) / F.count(F.lit(1))).alias("error_share"),
-        (F.sum("content_size") / F.count(F.lit(1))).cast("double").alias("mean_bytes"),
+        (exact_bytes().cast("double") / F.count(F.lit(1))).alias("mean_bytes"),
         F.count_distinct(F.window("event_time", "1 hour").start).alias("active_hours"),
         F.count_distinct("endpoint").alias("endpoints"),
     )
@@ -92,6 +93,9 @@ def host_behavior_clusters(spark: SparkSession, folder: str, k: int = 4, seed: i
         F.log1p("active_hours").alias("f_hours"),
         F.log1p(F.col("endpoints") / F.col("requests")).alias("f_spread"),
     ).checkpoint()
+    columns = ["host", "cluster", "requests", "error_share", "mean_bytes", "active_hours", "endpoints"]
+    if feats.select("f_requests", "f_errors", "f_bytes", "f_hours", "f_spread").distinct().limit(2).count() < 2:
+        return feats.withColumn("cluster", F.lit(0)).select(*columns)  # k-means needs two points
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["f_requests", "f_errors", "f_bytes", "f_hours", "f_spread"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -100,10 +104,7 @@ def host_behavior_clusters(spark: SparkSession, folder: str, k: int = 4, seed: i
     assigned = pipeline.fit(feats).transform(feats)
     order = assigned.groupBy("cluster_raw").agg(F.avg("requests").alias("_mean"))
     ids = order.select("cluster_raw", (F.row_number().over(Window.orderBy("_mean", "cluster_raw")) - 1).alias("cluster"))
-    return assigned.join(F.broadcast(ids), "cluster_raw").select(
-        "host", F.col("cluster").cast("int").alias("cluster"), "requests", "error_share", "mean_bytes",
-        "active_hours", "endpoints",
-    )
+    return assigned.join(F.broadcast(ids), "cluster_raw").withColumn("cluster", F.col("cluster").cast("int")).select(*columns)
 
 
 def hourly_traffic_forecast(spark: SparkSession, folder: str, horizon_hours: int = 24) -> DataFrame:

@@ -75,9 +75,11 @@ def daily_bytes_running_total(spark: SparkSession, folder: str) -> DataFrame:
 
     The running sum is over the per-day aggregate (one row per day).
     """
-    per_day = clean_with_time(spark, folder).groupBy("log_date").agg(F.sum("content_size").alias("bytes"))
+    per_day = clean_with_time(spark, folder).groupBy("log_date").agg(TR.exact_bytes().alias("bytes"))
     w = Window.orderBy("log_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_day.select("log_date", "bytes", F.sum("bytes").over(w).alias("cumulative_bytes")).orderBy("log_date")
+    return per_day.select(
+        "log_date", TR.bytes_total("bytes").alias("bytes"), TR.bytes_total(TR.exact_bytes("bytes").over(w)).alias("cumulative_bytes")
+    ).orderBy("log_date")
 
 
 def distinct_endpoints_per_day_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:

@@ -103,9 +103,10 @@ def top_error_hosts(spark: SparkSession, folder: str) -> DataFrame:
 def top_hosts_by_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten client hosts that downloaded the most bytes."""
     agg = clean_with_time(spark, folder).groupBy("host").agg(
-        F.sum("content_size").alias("bytes"), F.count(F.lit(1)).alias("requests")
+        TR.exact_bytes().alias("bytes"), F.count(F.lit(1)).alias("requests")
     )
-    return with_rank(agg, [F.col("bytes").desc(), F.col("host").asc()], k=10)
+    ranked = with_rank(agg, [F.col("bytes").desc(), F.col("host").asc()], k=10)
+    return ranked.withColumn("bytes", TR.bytes_total("bytes"))
 
 
 def error_rate_per_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,10 +152,10 @@ def endpoint_size_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per endpoint: requests and total, min, max and mean response size."""
     return clean_with_time(spark, folder).groupBy("endpoint").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.sum("content_size").alias("total_bytes"),
+        TR.bytes_total(TR.exact_bytes()).alias("total_bytes"),
         F.min("content_size").alias("min_bytes"),
         F.max("content_size").alias("max_bytes"),
-        (F.sum("content_size") / F.count(F.lit(1))).cast("double").alias("mean_bytes"),
+        (TR.exact_bytes().cast("double") / F.count(F.lit(1))).alias("mean_bytes"),
     )
 
 
@@ -178,7 +179,7 @@ def host_domain_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return logs.groupBy(D.host_domain("host").alias("domain")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("host").alias("hosts"),
-        F.sum("content_size").alias("bytes"),
+        TR.bytes_total(TR.exact_bytes()).alias("bytes"),
     )
 
 
@@ -200,7 +201,7 @@ def crawler_candidates(spark: SparkSession, folder: str) -> DataFrame:
     per_host = logs.groupBy("host").agg(
         F.count_if(D.request_path("endpoint") == "/robots.txt").alias("robots_requests"),
         F.count(F.lit(1)).alias("requests"),
-        F.sum("content_size").alias("bytes"),
+        TR.bytes_total(TR.exact_bytes()).alias("bytes"),
         F.count_distinct("endpoint").alias("distinct_endpoints"),
     )
     return per_host.filter(F.col("robots_requests") > 0).select(

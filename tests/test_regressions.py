@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweave.functions.extract import extract_timestamp
-from logweave.functions.messages import payload_kind
+from logweave.functions.messages import chat_fields, payload_kind
 from logweave.operators.clean import clean_logs
+from logweave.operators.parse import parse_logs
 from logweave.operators.traffic import requests_and_bytes, search_logs
-from logweave.plans import live
+
+from logweave.plans import behaviour, daily, dashboard, live
 
 
 def line(time: str, size: str = "5", status: str = "404") -> str:
@@ -30,6 +32,34 @@ def test_byte_totals_beyond_a_bigint_are_null(spark):
     assert {r.k: (r.requests, r.bytes) for r in rows.groupBy("k").agg(*requests_and_bytes()).collect()} == {1: (2, None), 2: (1, 7)}
 
 
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [
+        (dashboard.traffic_summary, "total_bytes"), (dashboard.traffic_summary_approx, "total_bytes"), (dashboard.top_hosts_by_bytes, "bytes"),
+        (dashboard.endpoint_size_stats, "total_bytes"), (dashboard.host_domain_rollup, "bytes"), (dashboard.crawler_candidates, "bytes"),
+        (behaviour.host_sessions, "bytes"), (behaviour.session_length_histogram, None), (behaviour.host_behavior_clusters, None),
+        (daily.daily_bytes_running_total, "cumulative_bytes"),
+    ],
+)
+def test_huge_sizes_fail_no_job(spark, tmp_path, job, column):
+    lines = [(i, "/landing/access.log-20240305.gz", i, line("05/Mar/2024:10:00:00 -0000", str(9 * 10**18)).replace("/x", "/robots.txt")) for i in range(2)]
+    rows = spark.createDataFrame(lines, "line_id long, file_name string, line_no long, value string")
+    rows.write.parquet(f"{tmp_path}/access_lines.parquet")
+    got = job(spark, str(tmp_path)).collect()
+    assert len(got) == 1 and (column is None or got[0][column] is None)
+
+
+@pytest.mark.parametrize(("end", "size"), [("", "5"), ("\n", "5"), ("\r\n", "5"), ("\u0085", "5"), ("\u2028", "5"), ("\u2029\n", ""), ("\n\n", ""), ("\u0085\u0085", "")])
+def test_line_ends_after_the_size(spark, end, size):
+    text = line("05/Mar/2024:10:00:00 -0000") + end
+    assert parse_logs(spark.createDataFrame([(text,)], "value string")).first().content_size == size
+
+
+def test_objects_may_repeat_keys(spark):
+    payload = F.lit('{"message":"a","x":{"k":1,"k":2},"user_id":1,"user_id":7}').cast("binary")
+    assert tuple(spark.range(1).select(payload_kind(payload), *chat_fields(payload)).first()) == ("chat_message", 7, None, "a")
+
+
 def test_lenient_time_is_the_strict_one_if_there_is_one(spark):
     text = "[01/Mar/2024:00:00:00 +0100] [02/Mar/2024:00:00:00 -0400]"
     row = spark.range(1).select(extract_timestamp(F.lit(text), lenient=True).alias("t")).first()
@@ -38,7 +68,8 @@ def test_lenient_time_is_the_strict_one_if_there_is_one(spark):
 
 @pytest.mark.parametrize(
     ("payload", "kind"),
-    [("{} {}", "not_json"), ('{"user_id":1} junk }', "not_json"), (' {"user_id":1} ', "chat_message"), ("[1] [2]", "not_json"), ("[1, 2]", "other_json")],
+    [("{} {}", "not_json"), ('{"user_id":1} junk }', "not_json"), (' {"user_id":1} ', "chat_message"), ("[1] [2]", "not_json"), ("[1, 2]", "other_json"),
+     ('{"k":1,"k":2} {}', "not_json"), ('{"k":1,"k":2}, {}', "not_json"), ("{'k':1,'k':2}", "not_json"), ('{"k":1,"k":2', "not_json")],
 )
 def test_payload_is_one_value_as_a_whole(spark, payload, kind):
     assert spark.range(1).select(payload_kind(F.lit(payload).cast("binary")).alias("k")).first().k == kind
