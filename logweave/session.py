@@ -38,3 +38,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in any store that Spark reads."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def names_below(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files and folders that match a glob, in any store that Spark reads."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(where)
+    return [status.getPath().toString() for status in found or ()]

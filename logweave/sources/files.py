@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,13 @@ def read_log_files(spark: SparkSession, paths: str | Sequence[str], with_file: b
     return spread(df)
 
 
+def name_below(file_path: str | Column, folder: str) -> Column:
+    """A file's path below ``folder``, with a leading slash, from the path that Spark gives, in which some characters are escaped."""
+    root = urlsplit(folder).path.rstrip("/")
+    path = F.url_decode(F.replace(F.col(file_path) if isinstance(file_path, str) else file_path, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.instr(path, root) + F.lit(len(root)))
+
+
 def load_log_folder(spark: SparkSession, folder: str, glob: str = "*.gz") -> DataFrame:
     """Every line of the log files below ``folder``: file_name, line_no, value.
 
@@ -38,10 +45,7 @@ def load_log_folder(spark: SparkSession, folder: str, glob: str = "*.gz") -> Dat
     lines = reader.text(folder, lineSep="\n").select("_metadata.file_path", F.monotonically_increasing_id().alias("id"), "value")
     # One row per file, joined back instead of a window, which would sort all lines of a file.
     starts = lines.groupBy("file_path").agg(F.min("id").alias("first"))
-    root = urlsplit(folder).path.rstrip("/")
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    name = F.substr(path, F.instr(path, root) + F.lit(len(root)))
-    return lines.join(starts, "file_path").select(name.alias("file_name"), (F.col("id") - F.col("first") + 1).alias("line_no"), "value")
+    return lines.join(starts, "file_path").select(name_below("file_path", folder).alias("file_name"), (F.col("id") - F.col("first") + 1).alias("line_no"), "value")
 
 
 def stream_log_files(
@@ -50,17 +54,23 @@ def stream_log_files(
     glob: str | None = None,
     max_files: int | None = None,
     with_file: bool = False,
+    archive: str | None = None,
 ) -> DataFrame:
-    """New text log files arriving in ``folder`` as a stream of lines."""
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    """New text log files arriving in or below ``folder`` as a stream of lines.
+
+    ``with_file`` adds each line's ``file_name``, as :func:`load_log_folder`
+    does. Files whose lines are stored move to the folder ``archive``, if given,
+    while later batches are planned.
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if archive:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     df = reader.load(folder)
-    if with_file:
-        df = df.withColumn("file_name", F.input_file_name())
-    return df
+    return df.select("value", name_below("_metadata.file_path", folder).alias("file_name")) if with_file else df
 
 
 def stream_table(
