@@ -44,7 +44,7 @@ def endpoint_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def endpoint_stationary_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Long-run visit share of each endpoint under a random walk over session transitions."""
-    edges = endpoint_transitions(spark, folder)
+    edges = materialize(endpoint_transitions(spark, folder))
     return stationary_rank(edges).select(F.col("node").alias("endpoint"), "score")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from logweave.functions import extract as X
 from logweave.operators import clean as CL
 from logweave.operators import parse as P
-from logweave.operators.quality import quality_counts
+from logweave.operators.quality import cached_parse, quality_counts
 from logweave.plans.common import classified, clean_records, clean_with_time
 from logweave.schema import FIELDS
 from logweave.session import fresh_dir
@@ -212,25 +212,23 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(path).select(*CLEAN_TABLE_SCHEMA.fieldNames())
 
 
-def backfill_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean records keyed by the decimal text of their line id."""
-    clean = clean_records(spark, folder)
-    return clean.select(F.col("line_id").cast("string").alias("doc_id"), *FIELDS)
-
-
 def backfill_index_from_files(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
     """Load archived lines into an id-keyed index (rerun-safe); quarantine rejects.
 
-    Documents go to a :class:`FolderIndex` keyed by ``doc_id`` as batch 0, so
-    running it again replaces the same batch; rejected lines go to
-    ``<index>/_quarantine``. The two outputs live in different systems, so the
-    lines are parsed once per output rather than staged in between. Returns
-    the index content.
+    Documents are keyed by the decimal text of their line id and go to a
+    :class:`FolderIndex` as batch 0, so running it again replaces the same
+    batch; rejected lines go to ``<index>/_quarantine``. The lines are parsed
+    once for both. Returns the index content.
     """
     index_path = index_path or fresh_dir(spark, "backfill-index")
     index = FolderIndex(f"{index_path}/docs", id_col="doc_id")
-    index.write_batch(backfill_documents(spark, folder), 0)
-    FS.write_quarantine(rejected_lines(spark, folder), f"{index_path}/_quarantine")
+    lines = cached_parse(classified(spark, folder))
+    try:
+        documents = CL.clean_part(lines, keep=KEY)
+        index.write_batch(documents.select(F.col("line_id").cast("string").alias("doc_id"), *FIELDS), 0)
+        FS.write_quarantine(CL.rejected_part(lines, keep=KEY), f"{index_path}/_quarantine")
+    finally:
+        lines.unpersist()
     return index.read(spark)
 
 

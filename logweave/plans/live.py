@@ -61,16 +61,19 @@ def _complete_result(stream: DataFrame, spark: SparkSession, purpose: str) -> Da
     return spark.read.parquet(out)
 
 
-def _append_result(stream: DataFrame, spark: SparkSession, purpose: str, schema, show: bool = False) -> DataFrame:
-    """Run an append-mode stream; each batch lands in its own folder (rewritten on retry) and is printed if wanted."""
-    base = fresh_dir(spark, purpose)
+def _append_result(stream: DataFrame, spark: SparkSession, purpose: str, schema, show: bool = False, state: str | None = None) -> DataFrame:
+    """Run an append-mode stream; each batch lands in its own folder (rewritten on retry) and is printed if wanted.
+
+    Returns this run's rows. With ``state``, a folder, the next run goes on from there.
+    """
+    base = state or fresh_dir(spark, purpose)
     out = f"{base}/result"
     written = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{out}/batch={int(batch_id)}"
         batch.write.mode("overwrite").parquet(path)
-        written.append(batch_id)
+        written.append(path)
         if show:
             spark.read.schema(schema).parquet(path).show(truncate=False)
 
@@ -80,7 +83,7 @@ def _append_result(stream: DataFrame, spark: SparkSession, purpose: str, schema,
     q.awaitTermination()
     if not written:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(out).drop("batch")
+    return spark.read.schema(schema).parquet(*dict.fromkeys(written)).drop("batch")
 
 
 def live_traffic_per_hour(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -214,13 +217,15 @@ def topic_logs_to_index(spark: SparkSession, folder: str, max_files: int | None
     return index.read(spark).select("doc_id", "partition", "offset", *FIELDS)
 
 
-def topic_logs_to_console(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Read the topic as a stream from its start and print each batch's extracted fields; return every row.
+def topic_logs_to_console(spark: SparkSession, folder: str, max_files: int | None = None, state: str | None = None) -> DataFrame:
+    """Read the topic as a stream and print each batch's extracted fields; return every row that this run read.
 
-    As on any console, the first 20 rows of a batch are printed.
+    As on any console, the first 20 rows of a batch are printed. ``state`` is
+    the folder that keeps the progress: a rerun with it reads only messages
+    that arrived since, one without it the whole topic.
     """
     stream = TP.extracted_fields(_messages(spark, folder, max_files))
-    return _append_result(stream, spark, "topic-console", stream.schema, show=True)
+    return _append_result(stream, spark, "topic-console", stream.schema, show=True, state=state)
 
 
 def topic_to_console(spark: SparkSession, folder: str, checkpoint: str, max_files: int | None = None) -> int:

@@ -4,7 +4,7 @@ import gzip
 
 from pyspark.sql import functions as F
 
-from logweave.plans import resume
+from logweave.plans import live, resume
 from logweave.sources.files import load_log_folder
 from logweave.sources.socket import read_socket
 
@@ -65,3 +65,10 @@ def test_log_folder_keeps_lines_and_places(spark, tmp_path):
 def test_socket_source_gives_text_lines(spark):
     lines = read_socket(spark, "localhost", 9999)  # connects only once a query starts
     assert lines.isStreaming and lines.columns == ["value"]
+
+
+def test_console_goes_on_where_it_stopped(spark, data_dir, tmp_path, capsys):
+    folder, state = f"{data_dir}/sf0.001", str(tmp_path / "state")
+    assert live.topic_logs_to_console(spark, folder, state=state).count() == spark.read.parquet(f"{folder}/topic_messages.parquet").count()
+    assert "endpoint" in capsys.readouterr().out
+    assert live.topic_logs_to_console(spark, folder, state=state).count() == 0 and not capsys.readouterr().out
