@@ -29,8 +29,8 @@ from logweave.operators.stage import materialize, scratch_folder
 
 #: Pairs whose counts are held in memory at a time, 8 bytes each for key and count.
 BLOCK_PAIRS = 4_000_000
-#: Texts of so many bytes are aligned together.
-TOGETHER = 8_000_000
+#: Texts or token ids of so many bytes are aligned together.
+TOGETHER = 2_000_000
 #: So many parts of texts are encoded as one text.
 JOINED = 2_000
 #: No token reaches over a blank or line end that stands alone between other characters.
