@@ -102,7 +102,7 @@ def count(data: np.ndarray, code: ByteCode, counts: np.ndarray) -> None:
         slots &= np.uint32(2**SLOT_BITS - 1)
         slots <<= np.uint32(1)
         slots |= bits
-        own += np.bincount(slots, minlength=2 << SLOT_BITS)
+        np.add.at(own, slots, np.int32(1))
 
 
 def logits(counts: np.ndarray) -> np.ndarray:
