@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators.stage import materialize
+from logweave.operators.stage import materialize, scratch_folder
 
 #: Bits of the address that come from the key; rows that share a key part by the others.
 KEY_BITS, BITS = 40, 62
@@ -26,21 +26,28 @@ def _prefix(bits: int) -> Column:
 
 
 def assign_shards(docs: DataFrame, limit: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Shard of every row as (key, n_bytes, shard, shard_bytes), each shard holding at most ``limit`` bytes.
+    """The rows of ``docs`` with ``n_bytes`` of text and their ``shard``, which holds ``shard_bytes``, at most ``limit``.
 
     ``shard`` is the hash prefix in bits, ``all`` if there is one shard. A row
     that alone exceeds the limit can't fit and has a shard of its own, named
-    after its key and row; so have rows that share a whole address but not a
-    shard. Null texts count as empty. Repeated and null keys are no problem.
+    after its number; so have rows that share a whole address but not a shard.
+    Null texts count as empty. Repeated and null keys are no problem. Columns
+    of ``docs`` that are named like the three new ones are left out.
     """
-    sized = docs.select(F.col(key), F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint").alias("n_bytes"), F.monotonically_increasing_id().alias("row"))
-    # Row numbers must not change once they are part of the address.
+    spark, new = docs.sparkSession, ("n_bytes", "shard", "shard_bytes")
+    kept = [F.col(f"content.`{name}`") for name in docs.columns if name.lower() not in new]
+    sized = docs.select(
+        F.struct("*").alias("content"), F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint").alias("n_bytes"),
+        F.monotonically_increasing_id().alias("row"), F.shiftrightunsigned(F.xxhash64(key), 64 - KEY_BITS).alias("high"),
+    )
     low = F.shiftrightunsigned(F.xxhash64("row"), 64 - (BITS - KEY_BITS))
-    high = F.shiftrightunsigned(F.xxhash64(key), 64 - KEY_BITS)
-    rows = materialize(sized.withColumn("address", F.shiftleft(high, BITS - KEY_BITS) + low))
+    # Row numbers must not change once they are part of the address. The directory then reads sizes and addresses alone.
+    path = f"{scratch_folder(spark)}/addressed"
+    sized.withColumn("address", F.shiftleft("high", BITS - KEY_BITS) + low).drop("high").write.parquet(path)
+    rows = spark.read.parquet(path)
 
     def apart(rows: DataFrame, why: str) -> DataFrame:
-        return rows.select(key, "n_bytes", F.concat_ws("-", F.lit(why), key, "row").alias("shard"), F.col("n_bytes").alias("shard_bytes"))
+        return rows.select(*kept, "n_bytes", F.concat_ws("-", F.lit(why), "row").alias("shard"), F.col("n_bytes").alias("shard_bytes"))
 
     done = apart(rows.where(F.col("n_bytes") > limit), "large")
     waiting = rows.where(F.col("n_bytes") <= limit)
@@ -50,7 +57,7 @@ def assign_shards(docs: DataFrame, limit: int, key: str = "doc_id", text: str =
         directory = materialize(_directory(waiting, limit, known, bits))
         placed = waiting.withColumn("cell", _prefix(bits)).join(directory, "cell", "left")
         name = F.when(F.col("depth") == 0, "all").otherwise(F.expr("lpad(bin(prefix), depth, '0')"))
-        done = done.unionByName(placed.where("depth is not null").select(key, "n_bytes", name.alias("shard"), "shard_bytes"))
+        done = done.unionByName(placed.where("depth is not null").select(*kept, "n_bytes", name.alias("shard"), "shard_bytes"))
         if not directory.where("depth is null").limit(1).count():
             return done
         waiting = placed.where("depth is null").select(waiting.columns)
@@ -71,11 +78,14 @@ def _directory(rows: DataFrame, limit: int, known: int, bits: int) -> DataFrame:
     return best.select("cell", "best.depth", "best.prefix", "best.shard_bytes")
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, path: str, key: str = "doc_id") -> None:
-    """Write ``docs``, whose keys are unique, as one folder per shard of :func:`assign_shards`."""
-    docs.join(shards.select(key, "shard"), key).repartition("shard").write.partitionBy("shard").parquet(path)
+def write_shards(shards: DataFrame, path: str) -> DataFrame:
+    """Write the rows of :func:`assign_shards` as one folder per shard, and return them as read from there."""
+    shards.repartition("shard").write.partitionBy("shard").parquet(path)
+    # With a given schema the bits of a shard's name are not taken for a number.
+    return shards.sparkSession.read.schema(shards.schema).parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str, limit: int = 64 << 20) -> DataFrame:
-    """Shards of at most 64 MiB of text for the whole corpus."""
-    return assign_shards(spark.read.parquet(f"{folder}/documents.parquet"), limit)
+    """Write the whole corpus in shards of at most 64 MiB of text; where each document is."""
+    shards = assign_shards(spark.read.parquet(f"{folder}/documents.parquet"), limit)
+    return write_shards(shards, f"{scratch_folder(spark)}/shards").select("doc_id", "n_bytes", "shard", "shard_bytes")
