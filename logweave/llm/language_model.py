@@ -23,7 +23,7 @@ from logweave.llm.vectors import PARTS, SLICE, as_parts, collected, summed
 from logweave.operators.stage import materialize
 
 #: Bytes of text that are handled together. Each takes about 300 bytes of memory while it is scored.
-TOGETHER = 500_000
+TOGETHER = 250_000
 #: Words whose counts are sent to every task; those of rarer words are joined.
 FREQUENT = 1_000_000
 #: Partitions of the input that one task counts, so that it sends one vector for all.

@@ -95,14 +95,19 @@ def no_counts() -> np.ndarray:
 
 def count(data: np.ndarray, code: ByteCode, counts: np.ndarray) -> None:
     """Add to ``counts`` how often each decision went either way in every context."""
-    sizes, nodes, bits = code.decisions(data)
+    following = data.astype(np.uint32)
     for hashes, own in zip(hashed_contexts(data), counts, strict=True):
-        slots = np.repeat(hashes, sizes)
+        # A byte that often follows the same context is counted at once.
+        pairs = np.sort(hashes << np.uint32(8) | following)
+        firsts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
+        pairs, times = pairs[firsts], np.diff(firsts, append=len(pairs)).astype(np.int32)
+        sizes, nodes, bits = code.decisions(pairs & np.uint32(255))
+        slots = np.repeat(pairs >> np.uint32(8), sizes)
         slots += nodes
         slots &= np.uint32(2**SLOT_BITS - 1)
         slots <<= np.uint32(1)
         slots |= bits
-        np.add.at(own, slots, np.int32(1))
+        np.add.at(own, slots, np.repeat(times, sizes))
 
 
 def logits(counts: np.ndarray) -> np.ndarray:
@@ -129,8 +134,8 @@ class MixingModel:
         ends = np.cumsum([len(text) for text in texts])
         starts = np.append(0, ends[:-1])
         hashes, gates = hashed_contexts(data), CONTEXTS + 1
-        known = sum((self.tables[k][hashes[k]] != 0).astype(np.int64) for k in range(CONTEXTS))
-        weights = np.full((len(texts) * gates, CONTEXTS), weight / STEP, np.float32)
+        known = sum((self.tables[k].take(hashes[k]) != 0).astype(np.int64) for k in range(CONTEXTS))
+        weights = np.full((CONTEXTS, len(texts) * gates), weight / STEP, np.float32)
         total = np.zeros(len(texts))
         active = np.arange(len(texts))
         while len(active):
@@ -138,23 +143,24 @@ class MixingModel:
             own = stops - starts[active]
             rows = spread(starts[active], own)
             sizes, nodes, bits = self.code.decisions(data[rows])
-            group = np.repeat(np.repeat(active, own) * gates + known[rows], sizes)
+            byte = np.repeat(np.arange(len(rows)), sizes)
+            group = (np.repeat(active, own) * gates + known[rows]).take(byte)
             inputs, mixed = [], np.zeros(len(group), np.float32)
             for k in range(CONTEXTS):
-                slots = np.repeat(hashes[k][rows], sizes)
+                slots = hashes[k].take(rows).take(byte)
                 slots += nodes
                 slots &= np.uint32(2**SLOT_BITS - 1)
-                inputs.append(self.tables[k][slots].astype(np.float32))
-                mixed += weights[:, k][group] * inputs[-1]
+                inputs.append(self.tables[k].take(slots).astype(np.float32))
+                mixed += weights[k].take(group) * inputs[-1]
             sign = bits.astype(np.float32) * 2 - 1
             place = (np.clip(mixed * sign, -15.9, 15.9) * FINE + (16 * FINE + 0.5)).astype(np.int32)
             decisions = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(own))]
-            total[active] += np.diff(np.append(0, np.cumsum(_COST[place]))[decisions])
+            total[active] += np.diff(np.append(0, np.cumsum(_COST.take(place)))[decisions])
             if (stops < ends[active]).any():
-                missed = _MISS[place] * sign
-                share = rate / np.maximum(1, np.sqrt(np.bincount(group, minlength=len(weights))))
+                missed = _MISS.take(place) * sign
+                share = rate / np.maximum(1, np.sqrt(np.bincount(group, minlength=weights.shape[1])))
                 for k in range(CONTEXTS):
-                    weights[:, k] += share * np.bincount(group, missed * inputs[k], len(weights)) / STEP**2
+                    weights[k] += share * np.bincount(group, missed * inputs[k], weights.shape[1]) / STEP**2
             starts[active] = stops
             active = active[stops < ends[active]]
         return total
