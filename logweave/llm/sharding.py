@@ -18,6 +18,8 @@ from logweave.operators.stage import materialize, scratch_folder
 KEY_BITS, BITS = 40, 62
 #: Bits looked at beyond those needed if all rows were of one size, and in each later turn.
 MORE_BITS = 5
+#: Rows of a directory, of about 40 bytes each, that are sent to every task; a larger one is joined by a shuffle.
+SENT_CELLS = 1_000_000
 
 
 def _prefix(bits: int) -> Column:
@@ -55,7 +57,8 @@ def assign_shards(docs: DataFrame, limit: int, key: str = "doc_id", text: str =
     known, bits = 0, min(BITS, math.ceil(math.log2(max(1.0, total / limit))) + MORE_BITS)
     while True:
         directory = materialize(_directory(waiting, limit, known, bits))
-        placed = waiting.withColumn("cell", _prefix(bits)).join(directory, "cell", "left")
+        looked_up = F.broadcast(directory) if directory.count() <= SENT_CELLS else directory
+        placed = waiting.withColumn("cell", _prefix(bits)).join(looked_up, "cell", "left")
         name = F.when(F.col("depth") == 0, "all").otherwise(F.expr("lpad(bin(prefix), depth, '0')"))
         done = done.unionByName(placed.where("depth is not null").select(*kept, "n_bytes", name.alias("shard"), "shard_bytes"))
         if not directory.where("depth is null").limit(1).count():
