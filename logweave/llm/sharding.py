@@ -45,7 +45,7 @@ def assign_shards(docs: DataFrame, limit: int, key: str = "doc_id", text: str =
     low = F.shiftrightunsigned(F.xxhash64("row"), 64 - (BITS - KEY_BITS))
     # Row numbers must not change once they are part of the address. The directory then reads sizes and addresses alone.
     path = f"{scratch_folder(spark)}/addressed"
-    sized.withColumn("address", F.shiftleft("high", BITS - KEY_BITS) + low).drop("high").write.parquet(path)
+    sized.withColumn("address", F.shiftleft("high", BITS - KEY_BITS) + low).drop("high").write.option("compression", "zstd").parquet(path)
     rows = spark.read.parquet(path)
 
     def apart(rows: DataFrame, why: str) -> DataFrame:
@@ -83,7 +83,7 @@ def _directory(rows: DataFrame, limit: int, known: int, bits: int) -> DataFrame:
 
 def write_shards(shards: DataFrame, path: str) -> DataFrame:
     """Write the rows of :func:`assign_shards` as one folder per shard, and return them as read from there."""
-    shards.repartition("shard").write.partitionBy("shard").parquet(path)
+    shards.repartition("shard").write.partitionBy("shard").option("compression", "zstd").parquet(path)
     # With a given schema the bits of a shard's name are not taken for a number.
     return shards.sparkSession.read.schema(shards.schema).parquet(path)
 
