@@ -134,6 +134,35 @@ def sessions(
     )
 
 
+def entries_and_exits(
+    logs: DataFrame,
+    key: str = "host",
+    time_col: str = "event_time",
+    tie: str = "line_id",
+    gap_seconds: int = 1800,
+    bucket_seconds: int = 600,
+) -> DataFrame:
+    """Sessions that begin (``entries``) and end (``exits``) at each endpoint, and those of a single row (``bounces``).
+
+    A session ends at the row before the key's next session start, or at the
+    key's last row. Only these first and last rows leave their time bucket. A
+    session's row is told by ``tie``, which no two rows share.
+    """
+    slim = materialize(logs.select(key, time_col, tie, "endpoint", F.col(tie).alias("row")))
+    marked = mark_session_starts(slim, key, time_col, tie, ("endpoint", "row"), gap_seconds, bucket_seconds)
+    starts = materialize(marked.where("new_session").select("endpoint", "row", "prev_endpoint", "prev_row"))
+    last = slim.groupBy(key).agg(F.max_by(F.struct("endpoint", "row"), F.struct(time_col, tie)).alias("last")).select("last.*")
+    ends = starts.where("prev_row IS NOT NULL").select(F.col("prev_endpoint").alias("endpoint"), F.col("prev_row").alias("row")).unionByName(last)
+    one, none = F.lit(1), F.lit(0)
+    edges = starts.select("endpoint", "row", one.alias("entry"), none.alias("exit")).unionByName(
+        ends.select("endpoint", "row", none.alias("entry"), one.alias("exit"))
+    )
+    rows = edges.groupBy("row", "endpoint").agg(F.sum("entry").alias("entry"), F.sum("exit").alias("exit"))
+    return rows.groupBy("endpoint").agg(
+        F.sum("entry").alias("entries"), F.sum("exit").alias("exits"), F.sum(F.least("entry", "exit")).alias("bounces")
+    )
+
+
 def transitions(
     logs: DataFrame,
     key: str = "host",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import messages as M
@@ -140,6 +140,41 @@ def replay_from_time(envelope: DataFrame, moment: datetime) -> DataFrame:
     return joined.filter(F.col("offset") >= F.col("start_offset")).drop("start_offset")
 
 
+def indexing_delays(envelope: DataFrame, commits: DataFrame, bucket: int = 4096) -> DataFrame:
+    """Per UTC hour of the requests, how long their documents took to be indexed.
+
+    A document is indexed at the first commit of a batch that holds its offset,
+    and ``pending`` without one. Delays count from the request, in seconds; a
+    wrong clock can make them negative. Equal delays of an hour are counted
+    first: request times are whole seconds, so that at most 3,600 for each batch
+    are left to find the median among, however busy the hour is.
+    """
+    lines = decode_messages(envelope).filter(F.col("line").isNotNull())
+    docs = clean_logs(lines, col="line", keep=MESSAGE_KEY, with_time=True).select(
+        *MESSAGE_KEY, F.unix_micros("event_time").alias("requested"), F.floor(F.col("offset") / bucket).alias("bucket")
+    )
+    done = commits.where("committed_at IS NOT NULL AND end_offset > start_offset").select(
+        "topic", "partition", "start_offset", "end_offset", F.unix_micros("committed_at").alias("committed"),
+        F.explode(F.sequence(F.floor(F.col("start_offset") / bucket), F.floor((F.col("end_offset") - 1) / bucket))).alias("bucket"),
+    )
+    keys = ("topic", "partition", "bucket")
+    held = docs.alias("d").join(
+        done.alias("c"),
+        [F.col(f"d.{key}") == F.col(f"c.{key}") for key in keys] + [F.col("offset") >= F.col("start_offset"), F.col("offset") < F.col("end_offset")],
+        "left",
+    )
+    # Several batches can hold an offset, and copies of a message are one document.
+    indexed = held.groupBy("d.topic", "d.partition", "offset").agg(F.min("requested").alias("requested"), F.min("committed").alias("committed"))
+    hour = F.floor(F.col("requested") / 3_600_000_000).alias("hour")
+    counts = indexed.groupBy(hour, (F.col("committed") - F.col("requested")).alias("delay")).agg(F.count("*").alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("hour").orderBy(F.col("delay").asc_nulls_last()))
+    known = F.sum(F.when(F.col("delay").isNotNull(), F.col("n"))).over(Window.partitionBy("hour"))
+    return counts.select("*", (2 * upto >= known).alias("half")).groupBy("hour").agg(
+        F.sum("n").alias("documents"), F.sum(F.when(F.col("delay").isNull(), F.col("n")).otherwise(0)).alias("pending"),
+        (F.min(F.when(F.col("half"), F.col("delay"))) / 1e6).alias("median_delay_seconds"), (F.max("delay") / 1e6).alias("max_delay_seconds"),
+    ).withColumn("hour", F.timestamp_seconds(F.col("hour") * 3600)).withColumnRenamed("hour", "window_start")
+
+
 def offsets_in_batches(envelope: DataFrame, commits: DataFrame, bucket: int = 4096) -> DataFrame:
     """Messages tagged with the checkpoint batch whose [start, end) range holds their offset.
 

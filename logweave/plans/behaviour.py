@@ -42,6 +42,11 @@ def endpoint_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return SE.transitions(clean_with_time(spark, folder), gap_seconds=SESSION_GAP_SECONDS)
 
 
+def entry_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Where visits begin and end, and where they do both with a single request."""
+    return SE.entries_and_exits(clean_with_time(spark, folder), gap_seconds=SESSION_GAP_SECONDS)
+
+
 def endpoint_stationary_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Long-run visit share of each endpoint under a random walk over session transitions."""
     edges = materialize(endpoint_transitions(spark, folder))

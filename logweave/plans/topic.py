@@ -78,6 +78,11 @@ def checkpoint_batch_sizes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def indexing_delay_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """How fresh the search index is: per hour, the time from a request to the commit that indexed it."""
+    return TP.indexing_delays(tables.topic_messages(spark, folder), tables.offset_commits(spark, folder))
+
+
 def repeated_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads published more than once: copies, partitions, first and last time."""
     msgs = tables.topic_messages(spark, folder).filter(F.col("value").isNotNull())

@@ -67,6 +67,7 @@ JOBS = {
     "file_ingest_latency": cleaning.file_ingest_latency,
     "host_sessions": behaviour.host_sessions,
     "endpoint_transitions": behaviour.endpoint_transitions,
+    "entry_exit_pages": behaviour.entry_exit_pages,
     "decode_topic_lines": topic.decode_topic_lines,
     "decode_chat_messages": topic.decode_chat_messages,
     "topic_logs_to_console": live.topic_logs_to_console,
@@ -76,6 +77,7 @@ JOBS = {
     "topic_payload_kinds": topic.topic_payload_kinds,
     "topic_backlog_per_partition": topic.topic_backlog_per_partition,
     "checkpoint_batch_sizes": topic.checkpoint_batch_sizes,
+    "indexing_delay_per_hour": topic.indexing_delay_per_hour,
     "repeated_payloads": topic.repeated_payloads,
     "quarantine_rejected_messages": topic.quarantine_rejected_messages,
 }
