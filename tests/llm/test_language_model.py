@@ -56,3 +56,15 @@ def test_weights_follow_a_text():
 def test_model_beats_the_baseline_on_held_out_documents(spark, data_dir):
     held_out = document_scores(spark, f"{data_dir}/sf0.1").where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert held_out[0] > held_out[1]
+
+
+def test_repeated_bytes_count_like_single_ones():
+    data = np.frombuffer("the cat, the hat é\n\nthe cat\n".encode() * 3, np.uint8)
+    code, counts = mixing.ByteCode.of(np.bincount(data, minlength=256)), mixing.no_counts()
+    mixing.count(data, code, counts)
+    direct = mixing.no_counts()
+    for own, hashes in zip(direct, mixing.hashed_contexts(data).tolist(), strict=True):
+        for context, byte in zip(hashes, data.tolist(), strict=True):
+            for step in range(code.starts[byte], code.starts[byte] + code.sizes[byte]):
+                own[2 * ((context + int(code.nodes[step])) % 2**mixing.SLOT_BITS) + int(code.bits[step])] += 1
+    assert (counts == direct).all()
