@@ -2,30 +2,37 @@
 
 Both learn from every document outside the held-out part: the baseline counts
 words, the model (see :mod:`logweave.llm.mixing`) counts decisions after hashed
-contexts. All counts are summed by Spark; only tables of bounded size are sent
-to the tasks.
+contexts. It decides from word to word; words outside its vocabulary are spelled,
+and what it knows of spelling it learns from the distinct rare words. All counts
+are summed by Spark; only tables of bounded size are sent to the tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm import mixing
 from logweave.llm.alignment import in_pieces
 from logweave.llm.labels import id_remainder
-from logweave.llm.vectors import PARTS, SLICE, as_parts, collected, summed
+from logweave.llm.vectors import PARTS, SLICE, as_parts, collected, summed, unpacked
 from logweave.operators.stage import materialize
 
-#: Bytes of text that are handled together. Each takes about 300 bytes of memory while it is scored.
-TOGETHER = 250_000
+#: Bytes of text that are handled together.
+TOGETHER = 4_000_000
 #: Words whose counts are sent to every task; those of rarer words are joined.
 FREQUENT = 1_000_000
+#: Words that the model has decisions for; others are spelled.
+VOCABULARY = 65_536
+#: Table slots of each context of a word, as powers of two: one slot for so many learned words, within bounds.
+LEAST_BITS, MOST_BITS, WORDS_A_SLOT = 20, 23, 16
 #: Partitions of the input that one task counts, so that it sends one vector for all.
 SHARED = 16
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -46,7 +53,10 @@ def token_counts(docs: DataFrame) -> DataFrame:
 
 
 def frequent_tokens(counts: DataFrame, most: int) -> tuple[pa.Array, np.ndarray, int]:
-    """At most ``most`` of the most frequent tokens, how often each was learned, and from which count on they are."""
+    """At most ``most`` of the most frequent tokens, how often each was learned, and from which count on they are.
+
+    Those learned most often come first.
+    """
     least, held = 1, 0
     for row in counts.groupBy("n").agg(F.count("*").alias("tokens")).orderBy(F.desc("n")).toLocalIterator():
         held += row.tokens
@@ -54,49 +64,119 @@ def frequent_tokens(counts: DataFrame, most: int) -> tuple[pa.Array, np.ndarray,
             least = row.n + 1
             break
     chosen = counts.where(F.col("n") >= least).select(F.col("token").cast("binary").alias("token"), "learned").toArrow()
+    chosen = chosen.sort_by([("learned", "descending"), ("token", "ascending")])
     return chosen["token"].combine_chunks(), chosen["learned"].to_numpy(), least
 
 
-def fit(docs: DataFrame, counts: DataFrame) -> mixing.MixingModel:
-    """The mixing model of all documents (text, held_out) that are not held out."""
+@dataclass(slots=True)
+class Words:
+    """The words and ends of some texts: ``names`` are the distinct ones, ``order`` tells which stands where."""
 
-    def bytes_of_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, np.int64)
-        for batch in batches:
-            tokens, times = batch["token"].to_pylist(), batch["learned"].to_numpy()
-            sizes = [len(token) for token in tokens]
-            total += np.bincount(np.frombuffer(b"".join(tokens), np.uint8), np.repeat(times, sizes), 256).astype(np.int64)
-            total[mixing.SPACE] += times.sum()
-        yield from as_parts(total)
+    texts: list[list[bytes]]
+    sizes: np.ndarray
+    names: pa.Array
+    order: np.ndarray
+    numbers: np.ndarray
 
-    learned = counts.where("learned > 0").select(F.col("token").cast("binary").alias("token"), "learned")
-    code = mixing.ByteCode.of(collected(summed(learned.mapInArrow(bytes_of_tokens, PARTS)), 256))
-    shared = docs.sparkSession.sparkContext.broadcast(code)
+    @classmethod
+    def of(cls, texts: pa.Array, tokens: pa.Array) -> Words:
+        """The words of texts. ``numbers`` are the places of the distinct ones in ``tokens``, -1 for others."""
+        words = [(text or b"").lower().split() for text in texts.to_pylist()]
+        numbered = pa.array([word for own in words for word in (*own, END)], pa.binary()).dictionary_encode()
+        numbers = pc.fill_null(pc.index_in(numbered.dictionary, value_set=tokens), -1).to_numpy()
+        return cls(words, np.array([len(own) + 1 for own in words], np.int64), numbered.dictionary, numbered.indices.to_numpy(), numbers)
 
-    def decisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = mixing.no_counts()
-        for batch in in_pieces(batches, "text", TOGETHER):
-            texts = [b" ".join((text or b"").lower().split()) for text in batch["text"].to_pylist()]
-            mixing.count(np.frombuffer(END.join([*texts, b""]), np.uint8), shared.value, total)
-        yield from as_parts(total.reshape(-1))
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum over each text of a value for each distinct word."""
+        return np.add.reduceat(values[self.order], np.cumsum(self.sizes) - self.sizes)
 
-    own = docs.where("NOT held_out").select(F.col("text").cast("binary").alias("text"))
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, own.rdd.getNumPartitions() // SHARED)
-    sums = summed(own.coalesce(tasks).mapInArrow(decisions, PARTS))
+
+@dataclass(slots=True)
+class TextModel:
+    """The model of word after word, for the first ``known`` tokens, and the one that spells the others."""
+
+    known: int
+    words: mixing.MixingModel
+    letters: mixing.MixingModel
+
+    def costs(self, words: Words) -> np.ndarray:
+        """Bits that each text takes."""
+        symbols, hashes = followed(words, self.known, self.words.tables.shape[1].bit_length() - 1)
+        rare = np.flatnonzero((words.numbers < 0) | (words.numbers >= self.known))
+        spelled = np.zeros(len(words.names))
+        spelled[rare] = self.letters.costs([name.strip(END) + END for name in words.names.take(pa.array(rare)).to_pylist()])
+        return self.words.costs_after(hashes, symbols, words.sizes, mixing.WORD_BLOCK) + words.sums(spelled)
+
+
+def followed(words: Words, known: int, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of texts, ``known`` for every word to be spelled, and their hashed contexts."""
+    numbers = words.numbers[words.order].astype(np.int64)
+    symbols = np.where((numbers < 0) | (numbers >= known), known, numbers)
+    return symbols, mixing.hashed_words(numbers, np.cumsum(words.sizes) - words.sizes, slot_bits)
+
+
+def _fitted(code: mixing.ByteCode, parts: DataFrame, slot_bits: int) -> mixing.MixingModel:
+    """The model whose counts are the sum of all tasks' ``parts``."""
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            logits = [mixing.logits(np.frombuffer(counts, "<i8")).tobytes() for counts in batch["counts"].to_pylist()]
+            logits = [mixing.logits(unpacked(counts)).tobytes() for counts in batch["counts"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["slot"], pa.array(logits, pa.binary())], names=["slot", "logits"])
 
-    table = np.zeros(mixing.no_counts().size // 2, np.int8)
-    for row in sums.mapInArrow(tables, "slot int, logits binary").toLocalIterator():
+    table = np.zeros(mixing.CONTEXTS << slot_bits, np.int8)
+    for row in summed(parts).mapInArrow(tables, "slot int, logits binary").toLocalIterator():
         own_size = len(row.logits)
         start = row.slot * (SLICE // 2)
         table[start : start + own_size] = np.frombuffer(row.logits, np.int8)
     return mixing.MixingModel(code, table.reshape(mixing.CONTEXTS, -1))
 
 
+def fit(docs: DataFrame, counts: DataFrame, tokens: Broadcast, times: np.ndarray, least: int, learned: int) -> TextModel:
+    """The model of all documents (text, held_out) that are not held out.
+
+    ``tokens`` and ``times`` are the frequent tokens and how often each was
+    learned, from the count ``least`` on; ``learned`` is the number of all.
+    """
+    context = docs.sparkSession.sparkContext
+    # A word seen once is spelled, so that new words are expected and spelled like it.
+    floor = max(2, least, int(times[VOCABULARY]) + 1 if len(times) > VOCABULARY else 0)
+    known = int((times >= floor).sum())
+    slot_bits = min(max((learned // WORDS_A_SLOT).bit_length(), LEAST_BITS), MOST_BITS)
+    word_code = mixing.ByteCode.of(np.append(times[:known], max(learned - int(times[:known].sum()), 0)) if known else np.zeros(2, np.int64))
+
+    def bytes_of_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(256, np.int64)
+        for batch in batches:
+            total += np.bincount(np.frombuffer(END.join([*batch["token"].to_pylist(), b""]), np.uint8), minlength=256)
+        yield from as_parts(total)
+
+    rare = counts.where((F.col("learned") > 0) & (F.col("learned") < floor) & (F.col("token") != END.decode())).select(F.col("token").cast("binary").alias("token"))
+    letter_code = mixing.ByteCode.of(collected(summed(rare.mapInArrow(bytes_of_tokens, PARTS)), 256))
+    codes = context.broadcast((word_code, letter_code))
+
+    def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = mixing.no_counts()
+        for batch in batches:
+            mixing.count(np.frombuffer(END.join([*batch["token"].to_pylist(), b""]), np.uint8), codes.value[1], total)
+        yield from as_parts(total.reshape(-1))
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = mixing.no_counts(slot_bits)
+        for batch in in_pieces(batches, "text", TOGETHER):
+            symbols, hashes = followed(Words.of(batch["text"], tokens.value), known, slot_bits)
+            mixing.count_after(hashes, symbols, codes.value[0], total)
+        yield from as_parts(total.reshape(-1))
+
+    def shared(rows: DataFrame) -> DataFrame:
+        return rows.coalesce(max(context.defaultParallelism, rows.rdd.getNumPartitions() // SHARED))
+
+    own = docs.where("NOT held_out").select(F.col("text").cast("binary").alias("text"))
+    return TextModel(
+        known, _fitted(word_code, shared(own).mapInArrow(words, PARTS), slot_bits),
+        _fitted(letter_code, shared(rare).mapInArrow(letters, PARTS), mixing.SLOT_BITS),
+    )
+
+
 def scored_documents(docs: DataFrame, held_out: Column, frequent: int = FREQUENT) -> DataFrame:
     """Documents (doc_id, text) with log10 probabilities under the model and the baseline.
 
@@ -112,24 +192,19 @@ def scored_documents(docs: DataFrame, held_out: Column, frequent: int = FREQUENT
     counts = materialize(token_counts(docs))
     learned, distinct = counts.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0)).first()
     tokens, times, least = frequent_tokens(counts, frequent)
-    shared = spark.sparkContext.broadcast((tokens, times, fit(docs, counts)))
+    names = spark.sparkContext.broadcast(tokens)
+    shared = spark.sparkContext.broadcast((times, fit(docs, counts, names, times, least, learned)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, times, model = shared.value
-        gains = np.append(np.log10(times + 1), 0)
+        times, model = shared.value
+        gains, known = np.append(np.log10(times + 1), 0), np.append(times > 0, False).astype(np.int64)
         for batch in in_pieces(batches, "text", TOGETHER):
-            texts = [(text or b"").lower().split() for text in batch["text"].to_pylist()]
-            sizes = np.array([len(words) + 1 for words in texts])
-            joined = [b" ".join(words) + END for words in texts]
-            numbered = pa.array([word for words in texts for word in (*words, END)], pa.binary()).dictionary_encode()
-            places = pc.fill_null(pc.index_in(numbered.dictionary, value_set=tokens), -1).to_numpy()[numbered.indices.to_numpy()]
-            ends = np.cumsum(sizes)
-            gain, known = (np.diff(np.append(0, np.cumsum(values[places]))[np.append(0, ends)]) for values in (gains, np.append(times > 0, False).astype(np.int64)))
-            rare = [[] for _ in texts]
-            names, owners = numbered.dictionary.to_pylist(), np.repeat(np.arange(len(texts)), sizes)
-            for at in np.flatnonzero(places < 0).tolist():
-                rare[owners[at]].append(names[numbered.indices[at].as_py()])
-            columns = [batch["doc_id"], batch["held_out"], sizes, known, gain, model.costs(joined), np.array([len(text) for text in joined]), pa.array(rare, pa.list_(pa.binary()))]
+            words = Words.of(batch["text"], names.value)
+            lengths = words.sums(pc.binary_length(words.names).to_numpy().astype(np.int64)) + np.maximum(words.sizes - 2, 0)
+            rare = words.numbers[words.order] < 0
+            ends = np.append(0, np.cumsum(words.sums((words.numbers < 0).astype(np.int64))))
+            rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.names.take(pa.array(words.order[rare])))
+            columns = [batch["doc_id"], batch["held_out"], words.sizes, words.sums(known[words.numbers]), words.sums(gains[words.numbers]), model.costs(words), lengths, rare]
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=["doc_id", "held_out", "n_tokens", "n_known", "gain", "bits", "n_bytes", "rare"])
 
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, gain double, bits double, n_bytes bigint, rare array<binary>"

@@ -1,11 +1,11 @@
 """A compression-style language model: bit predictors from hashed contexts, mixed online.
 
-A text is a sequence of bytes and each byte a path of yes-no decisions, short
-for frequent bytes. For every decision several contexts, hashed into tables,
-tell how the decision went after them in the corpus. Their logits are summed
-under weights that are chosen by how many of the contexts are known, and that
-follow each text as it is read: a block of bytes is scored with the weights
-learned before it.
+A text is a sequence of symbols, bytes or numbered words, and each symbol a path
+of yes-no decisions, short for frequent symbols. For every decision several
+contexts, hashed into tables, tell how the decision went after them in the
+corpus. Their logits are summed under weights that are chosen by how many of the
+contexts are known, and that follow each text as it is read: a block of symbols
+is scored with the weights learned before it.
 """
 
 from __future__ import annotations
@@ -17,13 +17,15 @@ import numpy as np
 
 from logweave.llm.alignment import spread
 
-#: Table slots of each context, as a power of two.
+#: Table slots of each context of a byte, as a power of two.
 SLOT_BITS = 22
 #: The contexts: the last bytes, or the current word so far with some words before it.
 LAST, WORDS = (3, 5), (0, 1)
 CONTEXTS = len(LAST) + len(WORDS)
-#: Bytes that are scored before the weights are refined.
-BLOCK = 1024
+#: Bytes, or words, that are scored before the weights are refined.
+BLOCK, WORD_BLOCK = 1024, 128
+#: Texts that are scored together, so that what is computed for them stays in the processor's cache.
+TEXTS = 32
 #: Steps of a stored logit per unit, and of the table of costs.
 STEP, FINE = 16, 64
 SPACE, END = 32, 10
@@ -32,7 +34,7 @@ FACTOR = 0x9E3779B97F4A7C15
 
 @dataclass(slots=True)
 class ByteCode:
-    """The decisions for each byte: ``nodes`` and ``bits`` from ``starts`` on, ``sizes`` of them."""
+    """The decisions for each byte or other symbol: ``nodes`` and ``bits`` from ``starts`` on, ``sizes`` of them."""
 
     starts: np.ndarray
     sizes: np.ndarray
@@ -41,7 +43,7 @@ class ByteCode:
 
     @classmethod
     def of(cls, counts: np.ndarray) -> ByteCode:
-        """The code with the fewest decisions for bytes that occur so often. Each of the 256 bytes has one."""
+        """The code with the fewest decisions for symbols that occur so often. Each of them, two at least, has one."""
         heap = [(int(n) + 1, byte) for byte, n in enumerate(counts)]
         heapq.heapify(heap)
         children = {}
@@ -88,23 +90,46 @@ def hashed_contexts(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def no_counts() -> np.ndarray:
+def hashed_words(words: np.ndarray, firsts: np.ndarray, slot_bits: int) -> np.ndarray:
+    """A hash of every context at each word: nothing, the last word, the last two, and the one before the last.
+
+    ``words`` are numbers from -1 on; ``firsts`` are the places where texts start.
+    """
+    last = np.append(0, words[:-1] + 2).astype(np.uint64)
+    last[firsts] = 0
+    older = np.append(np.uint64(0), last[:-1])
+    older[firsts] = 0
+    hashes = np.empty((CONTEXTS, len(words)), np.uint32)
+    for k, context in enumerate((np.zeros_like(last), last << np.uint64(2) | np.uint64(1), (last << np.uint64(32) | older) << np.uint64(2) | np.uint64(2), older << np.uint64(2) | np.uint64(3))):
+        context *= np.uint64(FACTOR)
+        hashes[k] = (context ^ (context >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - slot_bits)
+    return hashes
+
+
+def no_counts(slot_bits: int = SLOT_BITS) -> np.ndarray:
     """Two counts for every slot of every context."""
-    return np.zeros((CONTEXTS, 2 << SLOT_BITS), np.int32)
+    return np.zeros((CONTEXTS, 2 << slot_bits), np.int32)
 
 
 def count(data: np.ndarray, code: ByteCode, counts: np.ndarray) -> None:
-    """Add to ``counts`` how often each decision went either way in every context."""
-    following = data.astype(np.uint32)
-    for hashes, own in zip(hashed_contexts(data), counts, strict=True):
-        # A byte that often follows the same context is counted at once.
-        pairs = np.sort(hashes << np.uint32(8) | following)
+    """Add to ``counts`` how often each decision for a byte went either way in every context."""
+    count_after(hashed_contexts(data), data, code, counts)
+
+
+def count_after(contexts: np.ndarray, symbols: np.ndarray, code: ByteCode, counts: np.ndarray) -> None:
+    """Add to ``counts`` how often each decision for a symbol went either way after its hashed contexts."""
+    width, slots_of_context = (len(code.sizes) - 1).bit_length(), counts.shape[1] // 2
+    kind = np.uint32 if slots_of_context << width <= 2**32 else np.uint64
+    following = symbols.astype(kind)
+    for hashes, own in zip(contexts, counts, strict=True):
+        # A symbol that often follows the same context is counted at once.
+        pairs = np.sort(hashes.astype(kind) << kind(width) | following)
         firsts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
         pairs, times = pairs[firsts], np.diff(firsts, append=len(pairs)).astype(np.int32)
-        sizes, nodes, bits = code.decisions(pairs & np.uint32(255))
-        slots = np.repeat(pairs >> np.uint32(8), sizes)
+        sizes, nodes, bits = code.decisions(pairs & kind(2**width - 1))
+        slots = np.repeat((pairs >> kind(width)).astype(np.uint32), sizes)
         slots += nodes
-        slots &= np.uint32(2**SLOT_BITS - 1)
+        slots &= np.uint32(slots_of_context - 1)
         slots <<= np.uint32(1)
         slots |= bits
         np.add.at(own, slots, np.repeat(times, sizes))
@@ -129,38 +154,48 @@ class MixingModel:
     tables: np.ndarray
 
     def costs(self, texts: list[bytes], weight: float = 0.4, rate: float = 0.03) -> np.ndarray:
-        """Bits that each text takes. Each text ends in a line end and has no other."""
+        """Bits that each text takes, byte by byte. Each text ends in a line end and has no other."""
         data = np.frombuffer(b"".join(texts), np.uint8)
-        ends = np.cumsum([len(text) for text in texts])
-        starts = np.append(0, ends[:-1])
-        hashes, gates = hashed_contexts(data), CONTEXTS + 1
-        known = sum((self.tables[k].take(hashes[k]) != 0).astype(np.int64) for k in range(CONTEXTS))
-        weights = np.full((CONTEXTS, len(texts) * gates), weight / STEP, np.float32)
-        total = np.zeros(len(texts))
-        active = np.arange(len(texts))
-        while len(active):
-            stops = np.minimum(starts[active] + BLOCK, ends[active])
-            own = stops - starts[active]
-            rows = spread(starts[active], own)
-            sizes, nodes, bits = self.code.decisions(data[rows])
-            byte = np.repeat(np.arange(len(rows)), sizes)
-            group = (np.repeat(active, own) * gates + known[rows]).take(byte)
-            inputs, mixed = [], np.zeros(len(group), np.float32)
-            for k in range(CONTEXTS):
-                slots = hashes[k].take(rows).take(byte)
-                slots += nodes
-                slots &= np.uint32(2**SLOT_BITS - 1)
-                inputs.append(self.tables[k].take(slots).astype(np.float32))
-                mixed += weights[k].take(group) * inputs[-1]
-            sign = bits.astype(np.float32) * 2 - 1
-            place = (np.clip(mixed * sign, -15.9, 15.9) * FINE + (16 * FINE + 0.5)).astype(np.int32)
-            decisions = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(own))]
-            total[active] += np.diff(np.append(0, np.cumsum(_COST.take(place)))[decisions])
-            if (stops < ends[active]).any():
-                missed = _MISS.take(place) * sign
-                share = rate / np.maximum(1, np.sqrt(np.bincount(group, minlength=weights.shape[1])))
+        return self.costs_after(hashed_contexts(data), data, np.array([len(text) for text in texts], np.int64), BLOCK, weight, rate)
+
+    def costs_after(self, hashes: np.ndarray, symbols: np.ndarray, lengths: np.ndarray, block: int, weight: float = 0.4, rate: float = 0.03) -> np.ndarray:
+        """Bits that texts of so many symbols take after their hashed contexts."""
+        ends, gates, last_slot = np.cumsum(lengths), CONTEXTS + 1, np.uint32(self.tables.shape[1] - 1)
+        starts = ends - lengths
+        known = np.zeros(len(symbols), np.uint8)
+        for table, own in zip(self.tables, hashes, strict=True):
+            known += table.take(own) != 0
+        weights = np.full((CONTEXTS, gates, len(lengths)), weight / STEP, np.float32)
+        total = np.zeros(len(lengths))
+        waiting = np.flatnonzero(lengths)
+        while len(waiting):
+            for at in range(0, len(waiting), TEXTS):
+                active = waiting[at : at + TEXTS]
+                stops = np.minimum(starts[active] + block, ends[active])
+                own = stops - starts[active]
+                rows = spread(starts[active], own)
+                # Symbols under the same weights stand together: by how many contexts are known, then by text.
+                gate = known[rows]
+                found = np.bincount(gate * np.int64(len(active)) + np.repeat(np.arange(len(active)), own), minlength=gates * len(active))
+                rows = rows[np.argsort(gate, kind="stable")]
+                groups = np.flatnonzero(found)
+                gate, text = groups // len(active), active[groups % len(active)]
+                sizes, nodes, bits = self.code.decisions(symbols[rows])
+                decisions = np.add.reduceat(sizes, np.cumsum(found[groups]) - found[groups])
+                firsts = np.cumsum(decisions) - decisions
+                inputs, mixed = np.empty((CONTEXTS, len(nodes)), np.float32), np.zeros(len(nodes), np.float32)
                 for k in range(CONTEXTS):
-                    weights[k] += share * np.bincount(group, missed * inputs[k], weights.shape[1]) / STEP**2
-            starts[active] = stops
-            active = active[stops < ends[active]]
+                    slots = np.repeat(hashes[k].take(rows), sizes)
+                    slots += nodes
+                    slots &= last_slot
+                    inputs[k] = self.tables[k].take(slots)
+                    mixed += np.repeat(weights[k, gate, text], decisions) * inputs[k]
+                sign = bits.astype(np.float32) * 2 - 1
+                place = (np.clip(mixed * sign, -15.9, 15.9) * FINE + (16 * FINE + 0.5)).astype(np.int64)
+                total += np.bincount(text, np.add.reduceat(_COST.take(place), firsts), len(total))
+                if (stops < ends[active]).any():
+                    inputs *= _MISS.take(place) * sign
+                    weights[:, gate, text] += rate / STEP**2 / np.sqrt(decisions) * np.add.reduceat(inputs, firsts, axis=1)
+                starts[active] = stops
+            waiting = waiting[starts[waiting] < ends[waiting]]
         return total

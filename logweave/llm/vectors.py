@@ -20,13 +20,24 @@ def as_parts(vector: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A task's vector as rows of :data:`PARTS`; slices without counts are left out."""
     branch = TaskContext.get().partitionId() // BRANCH
     for slot, start in enumerate(range(0, len(vector), SLICE)):
-        part = vector[start : start + SLICE].astype("<i8")
+        part = vector[start : start + SLICE]
         if part.any():
             yield _row(slot, branch, part)
 
 
+def packed(part: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs, after a byte that tells how many."""
+    width = next(size for size in (1, 2, 4, 8) if part.min() >= 0 and part.max() < 256**size or size == 8)
+    return bytes([width]) + part.astype(f"<i{width}" if width == 8 else f"<u{width}").tobytes()
+
+
+def unpacked(counts: bytes) -> np.ndarray:
+    """The counts that :func:`packed` made bytes of."""
+    return np.frombuffer(counts, "<i8" if counts[0] == 8 else f"<u{counts[0]}", offset=1).astype(np.int64)
+
+
 def _row(slot: int, branch: int, part: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array([slot], pa.int32()), pa.array([branch], pa.int32()), pa.array([part.tobytes()], pa.binary())]
+    columns = [pa.array([slot], pa.int32()), pa.array([branch], pa.int32()), pa.array([packed(part)], pa.binary())]
     return pa.RecordBatch.from_arrays(columns, names=["slot", "branch", "counts"])
 
 
@@ -37,7 +48,7 @@ def summed(parts: DataFrame) -> DataFrame:
         sums: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
             for slot, branch, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                part, key = np.frombuffer(counts, "<i8"), (slot, branch)
+                part, key = unpacked(counts), (slot, branch)
                 sums[key] = sums[key] + part if key in sums else part
         for (slot, branch), total in sums.items():
             yield _row(slot, branch, total)
@@ -50,6 +61,6 @@ def collected(sums: DataFrame, length: int) -> np.ndarray:
     """The vector of ``length`` numbers that :func:`summed` rows hold, on the driver."""
     vector = np.zeros(length, np.int64)
     for row in sums.toLocalIterator():
-        part = np.frombuffer(row.counts, "<i8")
+        part = unpacked(row.counts)
         vector[row.slot * SLICE : row.slot * SLICE + len(part)] = part
     return vector

@@ -4,11 +4,13 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from logweave.llm import mixing
-from logweave.llm.language_model import document_scores, scored_documents
+from logweave.llm.language_model import TextModel, Words, document_scores, followed, scored_documents
+from logweave.llm.vectors import packed, unpacked
 
 
 @pytest.mark.parametrize("frequent", [1_000_000, 3])
@@ -68,3 +70,23 @@ def test_repeated_bytes_count_like_single_ones():
             for step in range(code.starts[byte], code.starts[byte] + code.sizes[byte]):
                 own[2 * ((context + int(code.nodes[step])) % 2**mixing.SLOT_BITS) + int(code.bits[step])] += 1
     assert (counts == direct).all()
+
+
+def test_known_words_take_few_decisions_and_others_are_spelled():
+    """A text costs what its words and the spelling of those outside the vocabulary cost, however long the known words are."""
+    tokens, times = pa.array([b"\n", b"internationalization", b"the"], pa.binary()), np.array([50, 40, 30, 5])
+    code, counts = mixing.ByteCode.of(times), mixing.no_counts()
+    words = Words.of(pa.array([b"The internationalization", b"the xyz", None], pa.binary()), tokens)
+    symbols, hashes = followed(words, 3, mixing.SLOT_BITS)
+    assert symbols.tolist() == [2, 1, 0, 2, 3, 0, 0] and code.sizes.max() == 3
+    mixing.count_after(hashes, symbols, code, counts)
+    assert counts.sum() == mixing.CONTEXTS * code.sizes[symbols].sum()
+    blank = [mixing.MixingModel(own, np.zeros((mixing.CONTEXTS, 2**mixing.SLOT_BITS), np.int8)) for own in (code, mixing.ByteCode.of(np.zeros(256)))]
+    spelled = 8 * len(b"xyz\n")
+    assert TextModel(3, *blank).costs(words) == pytest.approx([code.sizes[symbols[:3]].sum(), code.sizes[symbols[3:6]].sum() + spelled, code.sizes[0]], abs=0.01)
+
+
+@pytest.mark.parametrize(("most", "width"), [(255, 1), (256, 2), (65_536, 4), (2**32, 8)])
+def test_summed_counts_take_no_more_bytes_than_they_need(most, width):
+    part = np.array([0, 1, most])
+    assert len(packed(part)) == 1 + 3 * width and (unpacked(packed(part)) == part).all()
