@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.operators.stage import materialize
+
 
 def hourly_series(logs: DataFrame, time_col: str = "event_time") -> DataFrame:
     """``h`` (UTC hour start) and ``y`` (requests), one row per hour with requests."""
@@ -31,7 +33,8 @@ def seasonal_forecast(series: DataFrame, horizon_hours: int = 24, recent_days: i
     of the day over the last ``recent_days`` days. Hours that ``series`` leaves
     out between its first and last count as 0.
     """
-    hours = series.select(F.floor(F.unix_seconds("h") / 3600).alias("hour"), "y")
+    # Stored, since it is read several times: otherwise each time would parse all log lines again.
+    hours = materialize(series.select(F.floor(F.unix_seconds("h") / 3600).alias("hour"), "y"))
     # One row per hour with requests: a window over all of them is small.
     hours = hours.withColumn("recent", F.col("hour") > F.max("hour").over(Window.partitionBy()) - 24 * recent_days)
     weekly = hours.groupBy(F.pmod("hour", F.lit(168)).alias("of_week")).agg(F.sum("y").alias("week_sum"))

@@ -2,7 +2,7 @@
 
 from logweave.operators.clean import clean_logs
 from logweave.operators.topic import resume_from_commits
-from logweave.plans import daily, dashboard
+from logweave.plans import behaviour, daily, dashboard
 from logweave.sources import tables
 
 
@@ -48,3 +48,8 @@ def test_search_prunes_date_partitions_of_the_clean_table(spark, data_dir, tmp_p
     raw = cleaning.clean_logs_with_time(spark, f"{data_dir}/sf0.01")
     want = search_logs(raw, datetime(2024, 3, 10), datetime(2024, 3, 12), where=F.col("status") == 404)
     assert sorted(r.line_id for r in found.collect()) == sorted(r.line_id for r in want.collect())
+
+
+def test_forecast_does_not_read_the_lines_again(spark, data_dir):
+    """What is left to compute starts from the stored hourly series, not from the log lines."""
+    assert not behaviour.hourly_traffic_forecast(spark, f"{data_dir}/sf0.001").inputFiles()
