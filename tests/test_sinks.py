@@ -69,3 +69,10 @@ def test_search_index_stream_wiring_with_a_file_format(spark, tmp_folder, data_d
     written = spark.read.parquet(f"{tmp_folder}/index")
     want = clean_logs(spark.read.parquet(f"{data_dir}/sf0.001/access_lines.parquet"), keep=("line_id",))
     assert written.count() == want.count()
+
+
+def test_csv_files_hold_so_many_rows_at_most(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FS, "CSV_ROWS", 10)
+    FS.write_csv(spark.range(0, 95, 1, 1), f"{tmp_path}/csv")
+    assert len(list(tmp_path.glob("csv/part-*"))) == 10
+    assert sorted(row.id for row in FS.read_csv(spark, f"{tmp_path}/csv", "id long").collect()) == list(range(95))
