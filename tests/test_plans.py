@@ -1,5 +1,7 @@
 """Physical plans: cleaning stays in generated code, scans are pruned, cuts happen early."""
 
+import re
+
 from logweave.operators.clean import clean_logs
 from logweave.operators.topic import resume_from_commits
 from logweave.plans import behaviour, daily, dashboard
@@ -53,3 +55,11 @@ def test_search_prunes_date_partitions_of_the_clean_table(spark, data_dir, tmp_p
 def test_forecast_does_not_read_the_lines_again(spark, data_dir):
     """What is left to compute starts from the stored hourly series, not from the log lines."""
     assert not behaviour.hourly_traffic_forecast(spark, f"{data_dir}/sf0.001").inputFiles()
+
+
+def test_java_compiles_the_cleaning(spark, data_dir):
+    cleaned = clean_logs(tables.access_lines(spark, f"{data_dir}/sf0.001", parallel=False), keep=("line_id",), with_time=True)
+    debug = spark._jvm.org.apache.spark.sql.execution.debug
+    code = getattr(debug, "package").codegenString(cleaned._jdf.queryExecution().executedPlan())
+    # Java interprets methods of more than 8,000 bytes for good.
+    assert max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)) <= 8000
