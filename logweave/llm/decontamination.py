@@ -4,7 +4,7 @@ Everything here is DataFrame operations. A window is a run of consecutive words
 of a benchmark item. The corpus frequencies of the benchmark's terms tell which
 two terms of each window are rarest; only their postings are stored, each with
 the words around it. Shifted by the terms' places in the window, the two lists
-are intersected, and what is left is compared word by word.
+are intersected. Each place in them is compared word by word with its window.
 """
 
 from __future__ import annotations
@@ -99,20 +99,21 @@ def _passages_of(docs: DataFrame, windows: DataFrame, size: int, slop: int) -> D
     terms = rare.select("first.term").union(rare.select("second.term")).distinct()
     index = materialize(postings(docs, terms, size))
 
+    same = F.slice("around", F.greatest(F.col("lead") - F.col("shift"), F.lit(0)) + 1, F.size("words")) == F.col("words")
+
     def starts(which: str, *columns: str) -> DataFrame:
-        asked = rare.select("window_id", F.col(f"{which}.term").alias("term"), F.col(f"{which}.shift").alias("shift"), *[c for c in ("words", "items") if c in columns])
-        hits = index.join(F.broadcast(asked), "term")
-        return hits.select("doc_id", "window_id", (F.col("position") - F.col("shift")).alias("start"), "shift", *columns)
+        asked = rare.select("window_id", F.col(f"{which}.term").alias("term"), F.col(f"{which}.shift").alias("shift"), "words", "items")
+        hits = index.join(F.broadcast(asked), "term").withColumn("start", F.col("position") - F.col("shift"))
+        hits = hits.withColumn("exact", same & (F.col("start") >= 0))
+        # Words are compared before the lists meet, so that only places of whole windows are exchanged.
+        return (hits if slop else hits.where("exact")).select("doc_id", "window_id", "start", *columns)
 
-    first, second = starts("first", "lead", "around", "words", "items"), starts("second").drop("shift")
-    exact = F.slice("around", F.greatest(F.col("lead") - F.col("shift"), F.lit(0)) + 1, F.size("words")) == F.col("words")
+    first, second = starts("first", "words", "items", "exact"), starts("second")
     if slop:
         near = second.select("doc_id", "window_id", F.explode(F.sequence(F.col("start") - slop, F.col("start") + slop)).alias("start")).distinct()
     else:
         near = second.distinct()
-    both = first.join(near, ["doc_id", "window_id", "start"]).withColumn("exact", exact & (F.col("start") >= 0))
-    if not slop:
-        both = both.where("exact")
+    both = first.join(near, ["doc_id", "window_id", "start"])
     return both.select("doc_id", "window_id", F.col("start").cast("bigint").alias("start"), F.size("words").alias("length"), "items", "exact")
 
 

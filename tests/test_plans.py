@@ -2,6 +2,7 @@
 
 import re
 
+from logweave.llm.decontamination import passages
 from logweave.operators.clean import clean_logs
 from logweave.operators.topic import resume_from_commits
 from logweave.plans import behaviour, daily, dashboard
@@ -63,3 +64,12 @@ def test_java_compiles_the_cleaning(spark, data_dir):
     code = getattr(debug, "package").codegenString(cleaned._jdf.queryExecution().executedPlan())
     # Java interprets methods of more than 8,000 bytes for good.
     assert max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)) <= 8000
+
+
+def test_words_are_compared_before_places_are_exchanged(spark):
+    text = " ".join(f"w{n}" for n in range(12))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = passages(docs, spark.createDataFrame([("a", text)], "item_id string, text string"))
+    # Once on each side of the join, and once in the result.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 3 and plan.count("slice(around") == 3
