@@ -26,6 +26,8 @@ CONTEXTS = len(LAST) + len(WORDS)
 BLOCK, WORD_BLOCK = 1024, 128
 #: Texts that are scored together, so that what is computed for them stays in the processor's cache.
 TEXTS = 32
+#: Symbols after a context whose decisions are counted together; each has up to dozens of them.
+PAIRS = 32_768
 #: Steps of a stored logit per unit, and of the table of costs.
 STEP, FINE = 16, 64
 SPACE, END = 32, 10
@@ -126,13 +128,15 @@ def count_after(contexts: np.ndarray, symbols: np.ndarray, code: ByteCode, count
         pairs = np.sort(hashes.astype(kind) << kind(width) | following)
         firsts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
         pairs, times = pairs[firsts], np.diff(firsts, append=len(pairs)).astype(np.int32)
-        sizes, nodes, bits = code.decisions(pairs & kind(2**width - 1))
-        slots = np.repeat((pairs >> kind(width)).astype(np.uint32), sizes)
-        slots += nodes
-        slots &= np.uint32(slots_of_context - 1)
-        slots <<= np.uint32(1)
-        slots |= bits
-        np.add.at(own, slots, np.repeat(times, sizes))
+        for at in range(0, len(pairs), PAIRS):
+            some = pairs[at : at + PAIRS]
+            sizes, nodes, bits = code.decisions(some & kind(2**width - 1))
+            slots = np.repeat((some >> kind(width)).astype(np.uint32), sizes)
+            slots += nodes
+            slots &= np.uint32(slots_of_context - 1)
+            slots <<= np.uint32(1)
+            slots |= bits
+            np.add.at(own, slots, np.repeat(times[at : at + PAIRS], sizes))
 
 
 def logits(counts: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """The baseline against direct counting; the model against what a model must do."""
 
+import tracemalloc
 from collections import Counter
 from math import log10
 
@@ -90,3 +91,16 @@ def test_known_words_take_few_decisions_and_others_are_spelled():
 def test_summed_counts_take_no_more_bytes_than_they_need(most, width):
     part = np.array([0, 1, most])
     assert len(packed(part)) == 1 + 3 * width and (unpacked(packed(part)) == part).all()
+
+
+def test_counting_holds_few_decisions_at_once():
+    rng = np.random.default_rng(1)
+    code = mixing.ByteCode.of(np.ones(60_000, np.int64))
+    symbols, total = rng.integers(0, 60_000, 400_000), mixing.no_counts(20)
+    hashes = rng.integers(0, 2**20, (mixing.CONTEXTS, len(symbols))).astype(np.uint32)
+    tracemalloc.start()
+    mixing.count_after(hashes, symbols, code, total)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # All decisions of the symbols together take 4 bytes each at least.
+    assert total.sum() == mixing.CONTEXTS * code.sizes[symbols].sum() and most < 2 * 4 * code.sizes[symbols].sum()
