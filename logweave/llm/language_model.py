@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -22,11 +23,11 @@ from pyspark.sql import functions as F
 from logweave.llm import mixing
 from logweave.llm.alignment import in_pieces
 from logweave.llm.labels import id_remainder
-from logweave.llm.vectors import PARTS, SLICE, as_parts, collected, summed, unpacked
+from logweave.llm.vectors import PARTS, SLICE, as_parts, collected, slices_as_parts, summed, unpacked
 from logweave.operators.stage import materialize
 
 #: Bytes of text that are handled together.
-TOGETHER = 4_000_000
+TOGETHER = 2_000_000
 #: Words whose counts are sent to every task; those of rarer words are joined.
 FREQUENT = 1_000_000
 #: Words that the model has decisions for; others are spelled.
@@ -68,23 +69,62 @@ def frequent_tokens(counts: DataFrame, most: int) -> tuple[pa.Array, np.ndarray,
     return chosen["token"].combine_chunks(), chosen["learned"].to_numpy(), least
 
 
+def _hashed(words: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+
+
+@dataclass(slots=True)
+class TokenNumbers:
+    """The places of distinct tokens, found by their sorted hashes, which are made once for all texts."""
+
+    tokens: pa.Array
+    hashes: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: pa.Array) -> TokenNumbers:
+        """The places of the tokens of an array."""
+        hashes = _hashed(tokens)
+        places = np.argsort(hashes).astype(np.int32)
+        return cls(tokens, hashes[places], places)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The place of each word, -1 where it is no token."""
+        if not len(self.tokens):
+            return np.full(len(words), -1, np.int32)
+        hashes = _hashed(words)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        numbers = np.where(self.hashes[at] == hashes, self.places[at], np.int32(-1))
+        # Different words can have the same hash.
+        hits = np.flatnonzero(numbers >= 0)
+        equal = pc.equal(self.tokens.take(pa.array(numbers[hits])), words.take(pa.array(hits)))
+        doubtful = hits[~equal.to_numpy(zero_copy_only=False)]
+        if len(doubtful):
+            numbers[doubtful] = pc.fill_null(pc.index_in(words.take(pa.array(doubtful)), value_set=self.tokens), -1).to_numpy()
+        return numbers
+
+
 @dataclass(slots=True)
 class Words:
     """The words and ends of some texts: ``names`` are the distinct ones, ``order`` tells which stands where."""
 
-    texts: list[list[bytes]]
     sizes: np.ndarray
     names: pa.Array
     order: np.ndarray
     numbers: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, tokens: pa.Array) -> Words:
+    def of(cls, texts: pa.Array, tokens: pa.Array | TokenNumbers) -> Words:
         """The words of texts. ``numbers`` are the places of the distinct ones in ``tokens``, -1 for others."""
-        words = [(text or b"").lower().split() for text in texts.to_pylist()]
-        numbered = pa.array([word for own in words for word in (*own, END)], pa.binary()).dictionary_encode()
-        numbers = pc.fill_null(pc.index_in(numbered.dictionary, value_set=tokens), -1).to_numpy()
-        return cls(words, np.array([len(own) + 1 for own in words], np.int64), numbered.dictionary, numbered.indices.to_numpy(), numbers)
+        words, sizes = [], []
+        for text in texts:
+            own = (text.as_py() or b"").lower().split()
+            words += own
+            words.append(END)
+            sizes.append(len(own) + 1)
+        numbered = pa.array(words, pa.binary()).dictionary_encode()
+        numbers = (tokens if isinstance(tokens, TokenNumbers) else TokenNumbers.of(tokens)).find(numbered.dictionary)
+        return cls(np.array(sizes, np.int64), numbered.dictionary, numbered.indices.to_numpy(), numbers)
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """The sum over each text of a value for each distinct word."""
@@ -155,17 +195,17 @@ def fit(docs: DataFrame, counts: DataFrame, tokens: Broadcast, times: np.ndarray
     codes = context.broadcast((word_code, letter_code))
 
     def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = mixing.no_counts()
+        total = mixing.Totals.none()
         for batch in batches:
             mixing.count(np.frombuffer(END.join([*batch["token"].to_pylist(), b""]), np.uint8), codes.value[1], total)
-        yield from as_parts(total.reshape(-1))
+        yield from slices_as_parts(total.slices(SLICE))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = mixing.no_counts(slot_bits)
+        total = mixing.Totals.none(slot_bits)
         for batch in in_pieces(batches, "text", TOGETHER):
             symbols, hashes = followed(Words.of(batch["text"], tokens.value), known, slot_bits)
             mixing.count_after(hashes, symbols, codes.value[0], total)
-        yield from as_parts(total.reshape(-1))
+        yield from slices_as_parts(total.slices(SLICE))
 
     def shared(rows: DataFrame) -> DataFrame:
         return rows.coalesce(max(context.defaultParallelism, rows.rdd.getNumPartitions() // SHARED))
@@ -192,7 +232,7 @@ def scored_documents(docs: DataFrame, held_out: Column, frequent: int = FREQUENT
     counts = materialize(token_counts(docs))
     learned, distinct = counts.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0)).first()
     tokens, times, least = frequent_tokens(counts, frequent)
-    names = spark.sparkContext.broadcast(tokens)
+    names = spark.sparkContext.broadcast(TokenNumbers.of(tokens))
     shared = spark.sparkContext.broadcast((times, fit(docs, counts, names, times, least, learned)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,8 @@ is scored with the weights learned before it.
 from __future__ import annotations
 
 import heapq
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,8 +28,10 @@ CONTEXTS = len(LAST) + len(WORDS)
 BLOCK, WORD_BLOCK = 1024, 128
 #: Texts that are scored together, so that what is computed for them stays in the processor's cache.
 TEXTS = 32
-#: Symbols after a context whose decisions are counted together; each has up to dozens of them.
-PAIRS = 32_768
+#: A 16-bit count that is so high is emptied; see :class:`Totals`.
+HALF = 2**15
+#: Symbols after a context whose decisions are counted together, less than half of what a count holds. Each has up to dozens of them.
+PAIRS = HALF - 1
 #: Steps of a stored logit per unit, and of the table of costs.
 STEP, FINE = 16, 64
 SPACE, END = 32, 10
@@ -108,35 +112,74 @@ def hashed_words(words: np.ndarray, firsts: np.ndarray, slot_bits: int) -> np.nd
     return hashes
 
 
-def no_counts(slot_bits: int = SLOT_BITS) -> np.ndarray:
+def no_counts(slot_bits: int = SLOT_BITS, kind: type[np.integer] = np.int32) -> np.ndarray:
     """Two counts for every slot of every context."""
-    return np.zeros((CONTEXTS, 2 << slot_bits), np.int32)
+    return np.zeros((CONTEXTS, 2 << slot_bits), kind)
 
 
-def count(data: np.ndarray, code: ByteCode, counts: np.ndarray) -> None:
+@dataclass(slots=True)
+class Totals:
+    """Counts of a whole task in half the memory: 16 bits each, and ``halves`` tells how often one was half full and emptied."""
+
+    counts: np.ndarray
+    halves: Counter[int]
+
+    @classmethod
+    def none(cls, slot_bits: int = SLOT_BITS) -> Totals:
+        """Two counts for every slot of every context, all 0."""
+        return cls(no_counts(slot_bits, np.uint16), Counter())
+
+    def empty(self, context: int, slots: np.ndarray) -> None:
+        """Empty those of the slots, just counted up by less than half, that are half full."""
+        own = self.counts[context]
+        full = np.unique(slots[own[slots] >= HALF])
+        own[full] -= np.uint16(HALF)
+        self.halves.update((full + context * len(own)).tolist())
+
+    def slices(self, size: int) -> Iterator[np.ndarray]:
+        """The counts of all contexts, one after the other, in slices of ``size``."""
+        flat, halves = self.counts.reshape(-1), np.array(sorted(self.halves.items()), np.int64).reshape(-1, 2)
+        for start in range(0, len(flat), size):
+            own = flat[start : start + size]
+            first, stop = np.searchsorted(halves[:, 0], (start, start + size))
+            if first < stop:
+                own = own.astype(np.int64)
+                own[halves[first:stop, 0] - start] += HALF * halves[first:stop, 1]
+            yield own
+
+
+def count(data: np.ndarray, code: ByteCode, counts: np.ndarray | Totals) -> None:
     """Add to ``counts`` how often each decision for a byte went either way in every context."""
     count_after(hashed_contexts(data), data, code, counts)
 
 
-def count_after(contexts: np.ndarray, symbols: np.ndarray, code: ByteCode, counts: np.ndarray) -> None:
+def count_after(contexts: np.ndarray, symbols: np.ndarray, code: ByteCode, counts: np.ndarray | Totals) -> None:
     """Add to ``counts`` how often each decision for a symbol went either way after its hashed contexts."""
-    width, slots_of_context = (len(code.sizes) - 1).bit_length(), counts.shape[1] // 2
+    totals = counts if isinstance(counts, Totals) else None
+    tables = totals.counts if totals else counts
+    width, slots_of_context = (len(code.sizes) - 1).bit_length(), tables.shape[1] // 2
     kind = np.uint32 if slots_of_context << width <= 2**32 else np.uint64
     following = symbols.astype(kind)
-    for hashes, own in zip(contexts, counts, strict=True):
-        # A symbol that often follows the same context is counted at once.
-        pairs = np.sort(hashes.astype(kind) << kind(width) | following)
-        firsts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
-        pairs, times = pairs[firsts], np.diff(firsts, append=len(pairs)).astype(np.int32)
+    for context, (hashes, own) in enumerate(zip(contexts, tables, strict=True)):
+        pairs = hashes.astype(kind)
+        pairs <<= kind(width)
+        pairs |= following
+        pairs.sort()
         for at in range(0, len(pairs), PAIRS):
+            # A symbol that often follows the same context is counted at once.
             some = pairs[at : at + PAIRS]
+            firsts = np.flatnonzero(np.append(True, some[1:] != some[:-1]))
+            times = np.diff(firsts, append=len(some)).astype(own.dtype)
+            some = some[firsts]
             sizes, nodes, bits = code.decisions(some & kind(2**width - 1))
             slots = np.repeat((some >> kind(width)).astype(np.uint32), sizes)
             slots += nodes
             slots &= np.uint32(slots_of_context - 1)
             slots <<= np.uint32(1)
             slots |= bits
-            np.add.at(own, slots, np.repeat(times[at : at + PAIRS], sizes))
+            np.add.at(own, slots, np.repeat(times, sizes))
+            if totals:
+                totals.empty(context, slots)
 
 
 def logits(counts: np.ndarray) -> np.ndarray:

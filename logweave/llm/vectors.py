@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,13 @@ PARTS = "slot int, branch int, counts binary"
 
 def as_parts(vector: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A task's vector as rows of :data:`PARTS`; slices without counts are left out."""
+    return slices_as_parts(vector[start : start + SLICE] for start in range(0, len(vector), SLICE))
+
+
+def slices_as_parts(slices: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The same for a vector that comes in its slices."""
     branch = TaskContext.get().partitionId() // BRANCH
-    for slot, start in enumerate(range(0, len(vector), SLICE)):
-        part = vector[start : start + SLICE]
+    for slot, part in enumerate(slices):
         if part.any():
             yield _row(slot, branch, part)
 

@@ -9,8 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.llm import mixing
-from logweave.llm.language_model import TextModel, Words, document_scores, followed, scored_documents
+from logweave.llm import language_model, mixing
+from logweave.llm.language_model import TextModel, TokenNumbers, Words, document_scores, followed, scored_documents
 from logweave.llm.vectors import packed, unpacked
 
 
@@ -104,3 +104,24 @@ def test_counting_holds_few_decisions_at_once():
     tracemalloc.stop()
     # All decisions of the symbols together take 4 bytes each at least.
     assert total.sum() == mixing.CONTEXTS * code.sizes[symbols].sum() and most < 2 * 4 * code.sizes[symbols].sum()
+
+
+def test_compact_totals_equal_plain_counts():
+    """Counts in 16 bits stay right beyond what 16 bits hold, for contexts and symbols that are very frequent."""
+    rng = np.random.default_rng(2)
+    code = mixing.ByteCode.of(np.ones(50, np.int64))
+    symbols = np.append(np.zeros(200_000, np.int64), rng.integers(0, 50, 100_000))
+    hashes = np.minimum(rng.integers(0, 2**10, (mixing.CONTEXTS, len(symbols))), 500).astype(np.uint32)
+    hashes[0] = 0
+    plain, totals = mixing.no_counts(10), mixing.Totals.none(10)
+    for _ in range(2):
+        mixing.count_after(hashes, symbols, code, plain)
+        mixing.count_after(hashes, symbols, code, totals)
+    assert plain.max() > 2**16 and 2 * totals.counts.nbytes == plain.nbytes
+    assert (np.concatenate(list(totals.slices(1000))) == plain.reshape(-1)).all()
+
+
+def test_words_are_numbered_also_when_hashes_are_equal(monkeypatch):
+    monkeypatch.setattr(language_model, "_hashed", lambda words: np.array([len(word.as_py()) for word in words], np.uint64))
+    numbers = TokenNumbers.of(pa.array([b"cat", b"dog", b"\n", b"mouse"], pa.binary()))
+    assert numbers.find(pa.array([b"dog", b"cat", b"owl", b"mouse", b"\n", b"ab"], pa.binary())).tolist() == [1, 0, -1, 3, 2, -1]
