@@ -2,10 +2,11 @@
 
 import gzip
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from logweave.plans import live, resume
-from logweave.sources.files import load_log_folder
+from logweave.sources.files import load_log_folder, number_lines
 from logweave.sources.socket import read_socket
 
 
@@ -72,3 +73,15 @@ def test_console_goes_on_where_it_stopped(spark, data_dir, tmp_path, capsys):
     assert live.topic_logs_to_console(spark, folder, state=state).count() == spark.read.parquet(f"{folder}/topic_messages.parquet").count()
     assert "endpoint" in capsys.readouterr().out
     assert live.topic_logs_to_console(spark, folder, state=state).count() == 0 and not capsys.readouterr().out
+
+
+def test_lines_are_numbered_from_batch_to_batch():
+    batches = [["a", "a", "b"], [], ["b", "b"], ["b", "c", "d", "d"]]
+    rows = [pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(["line"] * len(paths), pa.string())], names=["file_path", "value"]) for paths in batches]
+    assert [batch["line_no"].to_pylist() for batch in number_lines(iter(rows))] == [[1, 2, 1], [2, 3], [4, 1, 1, 2]]
+
+
+def test_log_folder_is_read_once_and_not_shuffled(spark, tmp_path):
+    (tmp_path / "a.gz").write_bytes(gzip.compress(b"x\ny\n"))
+    plan = load_log_folder(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
