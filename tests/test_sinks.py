@@ -1,8 +1,11 @@
 """Sinks round-trip their rows and replace, rather than add to, their output on rerun."""
 
+import re
+
 import pytest
 from pyspark.sql import types as T
 
+from logweave.operators.clean import classify_lines
 from logweave.sinks import files as FS
 from logweave.sinks.index import FolderIndex, IndexConnection, index_writer_options
 
@@ -76,3 +79,11 @@ def test_csv_files_hold_so_many_rows_at_most(spark, tmp_path, monkeypatch):
     FS.write_csv(spark.range(0, 95, 1, 1), f"{tmp_path}/csv")
     assert len(list(tmp_path.glob("csv/part-*"))) == 10
     assert sorted(row.id for row in FS.read_csv(spark, f"{tmp_path}/csv", "id long").collect()) == list(range(95))
+
+
+def test_code_for_outcomes_is_short_enough_to_be_compiled(spark, capsys):
+    """Java interprets methods beyond 8,000 bytes, several times slower."""
+    lines = spark.range(1).selectExpr("id AS line_id", "string(id) AS value")
+    FS.outcome_rows(classify_lines(lines, keep=("line_id",))).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

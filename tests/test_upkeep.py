@@ -17,6 +17,7 @@ from logweave.operators.combined import split_combined
 from logweave.plans import behaviour, cleaning, upkeep
 from logweave.plans.common import clean_with_time
 from logweave.sinks.dated import DatedTable, merge_small_files
+from logweave.streaming import folder as landing_folder
 from logweave.streaming.folder import ingest_log_folder, ingested_files
 
 LINES = "line_id long, file_name string, line_no long, value string"
@@ -213,6 +214,16 @@ def test_landing_folder_is_read_once_and_archived(spark, tmp_path):
     assert list((tmp_path / "archive").rglob("d.gz")), "a stored file is archived once a later batch is planned"
 
 
+def test_new_files_are_looked_up_by_few_tasks(spark, tmp_path, monkeypatch):
+    tasks, write = [], landing_folder.write_outcomes
+    monkeypatch.setattr(landing_folder, "write_outcomes", lambda *rows, **how: tasks.append(int(spark.conf.get(landing_folder.LOOKUP_TASKS))) or write(*rows, **how))
+    before = spark.conf.get(landing_folder.LOOKUP_TASKS)
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/a.gz").write_bytes(gzip.compress(b"junk\n"))
+    ingest_log_folder(spark, f"{tmp_path}/landing", f"{tmp_path}/state", f"{tmp_path}/archive")
+    assert tasks == [4 * spark.sparkContext.defaultParallelism] and spark.conf.get(landing_folder.LOOKUP_TASKS) == before
+
+
 def test_peak_job_reads_the_sessions(spark, data_dir):
     folder = f"{data_dir}/odd"
     days = upkeep.peak_concurrent_sessions(spark, folder).collect()
