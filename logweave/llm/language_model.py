@@ -40,17 +40,19 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 END = b"\n"
 
 
-def tokens_of(text: str | Column) -> Column:
-    """Words of a text, A-Z in lower case, and one end."""
-    text = F.col(text) if isinstance(text, str) else text
-    words = F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower()), r"[\x20\x09-\x0D]+")
-    return F.concat(F.filter(words, lambda word: word != ""), F.array(F.lit(END.decode())))
+def lowered(word: str) -> Column:
+    """A word with A-Z in lower case. One of ASCII alone has no other letters to lower, which is faster than to translate each character."""
+    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(F.translate(word, UPPER, UPPER.lower()))
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
-    """How often each token of the documents (text, held_out) occurs, as (token, n, learned): in all and in those to learn from."""
-    tokens = docs.select(F.explode(tokens_of("text")).alias("token"), (~F.col("held_out")).cast("int").alias("own"))
-    return tokens.groupBy("token").agg(F.count("*").alias("n"), F.sum("own").alias("learned"))
+    """How often each token of the documents (text, held_out) occurs, as (token, n, learned): in all and in those to learn from.
+
+    Tokens are the words of a text, A-Z in lower case, and one end.
+    """
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    tokens = docs.select(F.explode(F.concat(words, F.array(F.lit(END.decode())))).alias("word"), (~F.col("held_out")).cast("int").alias("own"))
+    return tokens.groupBy(lowered("word").alias("token")).agg(F.count("*").alias("n"), F.sum("own").alias("learned"))
 
 
 def frequent_tokens(counts: DataFrame, most: int) -> tuple[pa.Array, np.ndarray, int]:

@@ -125,3 +125,11 @@ def test_words_are_numbered_also_when_hashes_are_equal(monkeypatch):
     monkeypatch.setattr(language_model, "_hashed", lambda words: np.array([len(word.as_py()) for word in words], np.uint64))
     numbers = TokenNumbers.of(pa.array([b"cat", b"dog", b"\n", b"mouse"], pa.binary()))
     assert numbers.find(pa.array([b"dog", b"cat", b"owl", b"mouse", b"\n", b"ab"], pa.binary())).tolist() == [1, 0, -1, 3, 2, -1]
+
+
+def test_only_a_to_z_are_lowered_without_a_function_call_per_word(spark, capsys):
+    docs = spark.createDataFrame([("Ab AB É\tÉa İ  K", False), ("ab é", True), (None, False), ("", False)], "text string, held_out boolean")
+    counts = language_model.token_counts(docs)
+    assert {tuple(r) for r in counts.collect()} == {("ab", 3, 2), ("É", 1, 1), ("Éa", 1, 1), ("İ", 1, 1), ("k", 1, 1), ("é", 1, 0), ("\n", 4, 3)}
+    counts.explain(True)
+    assert "lambda" not in capsys.readouterr().out
